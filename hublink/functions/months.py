@@ -8,6 +8,7 @@ the test is a ``startswith`` that Parquet can use for row-group pruning.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +40,8 @@ def in_month(time_col: Column | str, month: str) -> Column:
     """True when the time text begins with the (validated) month."""
     c = F.col(time_col) if isinstance(time_col, str) else time_col
     return c.startswith(validate_month(month))
+
+
+def in_months(time_col: Column | str, months: list[str]) -> Column:
+    """True when the time text begins with any of the (validated) months; pushable to Parquet."""
+    return reduce(lambda a, b: a | b, [in_month(time_col, m) for m in months])

@@ -403,3 +403,10 @@ JOIN (SELECT policy_num, max(updated_on) AS m FROM auto_policy_hist
       WHERE updated_on < '{REFERENCE_CUTOFF}' AND policy_num IS NOT NULL GROUP BY policy_num) g
   ON t.policy_num = g.policy_num AND t.updated_on = g.m
 """
+
+POLICY_CURRENT_STATE_SQL = """
+SELECT DISTINCT t.* FROM auto_policy_hist t
+LEFT JOIN (SELECT policy_num, max(updated_on) AS m FROM auto_policy_hist GROUP BY policy_num) g
+  ON t.policy_num = g.policy_num
+WHERE t.policy_num IS NOT NULL AND (g.m IS NULL OR t.updated_on = g.m)
+"""

@@ -9,10 +9,10 @@ growing result is written once, never reshuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hublink.functions.months import in_month, validate_month
+from hublink.functions.months import in_month, in_months, valid_month_key, validate_month
 from hublink.operators.joins import small_key_set
 from hublink.operators.links import ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, attach, resolve_link
 from hublink.sources.tables import Tables
@@ -28,18 +28,27 @@ PERSON_BRIDGE_COLUMNS = ["Customer_create_date", "person_id", "Party_id", "house
 EXAMPLE_MONTH = "2010-05"
 
 
-def _party_anchor(tables: Tables, month: str | None) -> DataFrame:
+def _party_anchor(tables: Tables, party_filter: Column | None) -> DataFrame:
     party = tables.party
-    if month is not None:
-        party = party.where(in_month("create_date", month))
+    if party_filter is not None:
+        party = party.where(party_filter)
     return party.select(F.col("create_date").alias("Customer_create_date"),
                         F.col("rowid_object").alias("People_id"))
 
 
 def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
-            month: str | None = None, distinct: bool = False) -> DataFrame:
-    anchor = _party_anchor(tables, month)
-    party_keys = small_key_set(anchor, "People_id") if month is not None else None
+            month: str | list[str] | None = None, distinct: bool = False) -> DataFrame:
+    """Party rows (optionally of some creation months) left-joined to each link's branch.
+
+    With months, the party filter reaches the Parquet scan, and when the
+    selected parties are few their keys are broadcast to drop other parties'
+    link rows before the entity joins.
+    """
+    party_filter = None
+    if month is not None:
+        party_filter = in_months("create_date", [month] if isinstance(month, str) else month)
+    anchor = _party_anchor(tables, party_filter)
+    party_keys = small_key_set(anchor, "People_id") if party_filter is not None else None
     if distinct:
         # Distinct inputs make every combination distinct already: a party
         # row's tuples are the product of its distinct branch value sets.
@@ -71,6 +80,22 @@ def monthly_snapshot(tables: Tables, month: str) -> DataFrame:
     return contact_bridge(tables, month)
 
 
+def snapshot_bridge(tables: Tables, months: list[str] | None = None) -> DataFrame:
+    """Bridge rows whose creation time begins with a valid month, with that ``snapshot_month``.
+
+    With ``months``, only those months (each validated) are built.  For
+    every month the rows equal ``monthly_snapshot`` of that month.
+    """
+    if months is not None:
+        for m in months:
+            validate_month(m)
+        if not months:
+            raise ValueError("months must not be empty")
+    rows = _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, months)
+    month = valid_month_key("Customer_create_date")
+    return rows.withColumn("snapshot_month", month).where(F.col("snapshot_month").isNotNull())
+
+
 def distinct_bridge(tables: Tables) -> DataFrame:
     """The contact bridge without repeated rows (NULL equal to NULL)."""
     return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, distinct=True)
@@ -138,6 +163,10 @@ def run_monthly_snapshot(spark: SparkSession, path: str, month: str = EXAMPLE_MO
     return monthly_snapshot(Tables(spark, path), month)
 
 
+def run_snapshot_backfill_rows(spark: SparkSession, path: str) -> DataFrame:
+    return snapshot_bridge(Tables(spark, path))
+
+
 def run_distinct_bridge(spark: SparkSession, path: str) -> DataFrame:
     return distinct_bridge(Tables(spark, path))
 
@@ -198,6 +227,11 @@ LEFT JOIN prty_email f ON f.party_id = a.rowid_object
 LEFT JOIN email g ON g.rowid_object = f.email_id
 """
 
+SNAPSHOT_BACKFILL_SQL = f"""
+SELECT *, substr(Customer_create_date, 1, 7) AS snapshot_month FROM ({CONTACT_BRIDGE_SQL}) bridge
+WHERE regexp_full_match(substr(Customer_create_date, 1, 7), '[0-9]{{4}}-(0[1-9]|1[0-2])')
+"""
+
 PERSON_BRIDGE_SQL = """
 SELECT a.create_date AS Customer_create_date, f.rowid_object AS person_id,
        a.rowid_object AS Party_id, c.rowid_object AS household_id,
