@@ -371,6 +371,11 @@ SELECT rowid_cdh_household, 1 AS rank, count(rowid_cdh_party) AS ct
 FROM ({LATEST_HOUSEHOLD_LINKS_SQL}) l GROUP BY rowid_cdh_household
 """
 
+LARGEST_HOUSEHOLDS_TOP20_SQL = f"""
+SELECT * FROM ({HOUSEHOLD_SIZE_AS_OF_SQL}) s
+ORDER BY ct DESC, rowid_cdh_household ASC NULLS FIRST LIMIT 20
+"""
+
 HOUSEHOLD_PAIR_MULTIPLICITY_SQL = f"""
 SELECT rowid_cdh_party, rowid_cdh_household,
        count(*) FILTER (WHERE rowid_cdh_party IS NOT NULL AND rowid_cdh_household IS NOT NULL) AS cnt

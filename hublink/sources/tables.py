@@ -10,82 +10,94 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DataType, DecimalType, IntegerType, StringType, StructField,
+                               StructType)
 
 # Declared column lists of the ten hub tables, in stored order.  Keys and
 # times are strings, flags are ints, money is decimal.
-DECLARED_DDL: dict[str, str] = {
+_FLAGS = ["cm_dirty_ind", "consolidation_ind", "deleted_ind", "dirty_ind", "hub_state_ind",
+          "interaction_id"]
+_AUDIT = ["deleted_by", "updated_by", "creator"]
+
+
+def _cols(spec: str, *names: str) -> list[tuple[str, str]]:
+    return [(n, spec) for n in names]
+
+
+DECLARED_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "party": (
-        "rowid_object STRING, cm_dirty_ind INT, consolidation_ind INT, deleted_ind INT, "
-        "dirty_ind INT, hub_state_ind INT, interaction_id INT, edeliv_pref_ind STRING, "
-        "gender_cd STRING, prty_type_cd STRING, birth_dt STRING, tpi_num STRING, "
-        "prefered_cntct_pref_cd STRING, form_of_bus_cd STRING, lender_sts_type_cd STRING, "
-        "primary_lang_type_cd STRING, secondary_lang_type_cd STRING, suffix_type_cd STRING, "
-        "written_lang_cd STRING, eff_dt STRING, form_of_bus_comment STRING, "
-        "other_pri_lang_type_nm STRING, other_sec_lang_type_nm STRING, sqished_org_nm STRING, "
-        "bo_class_code STRING, update_row_userid STRING, last_rowid_system STRING, "
-        "create_date STRING, last_update_date STRING, deleted_date STRING, deleted_by STRING, "
-        "updated_by STRING, creator STRING"
+        _cols("string", "rowid_object") + _cols("int", *_FLAGS)
+        + _cols("string", "edeliv_pref_ind", "gender_cd", "prty_type_cd", "birth_dt", "tpi_num",
+                "prefered_cntct_pref_cd", "form_of_bus_cd", "lender_sts_type_cd",
+                "primary_lang_type_cd", "secondary_lang_type_cd", "suffix_type_cd",
+                "written_lang_cd", "eff_dt", "form_of_bus_comment", "other_pri_lang_type_nm",
+                "other_sec_lang_type_nm", "sqished_org_nm", "bo_class_code", "update_row_userid",
+                "last_rowid_system", "create_date", "last_update_date", "deleted_date", *_AUDIT)
     ),
     "household": (
-        "rowid_object STRING, cm_dirty_ind INT, consolidation_ind INT, deleted_ind INT, "
-        "dirty_ind INT, hub_state_ind INT, interaction_id INT, eff_dt STRING, end_dt STRING, "
-        "bo_class_code STRING, update_row_userid STRING, last_rowid_system STRING, "
-        "create_date STRING, last_update_date STRING, deleted_date STRING, deleted_by STRING, "
-        "updated_by STRING, creator STRING"
+        _cols("string", "rowid_object") + _cols("int", *_FLAGS)
+        + _cols("string", "eff_dt", "end_dt", "bo_class_code", "update_row_userid",
+                "last_rowid_system", "create_date", "last_update_date", "deleted_date", *_AUDIT)
     ),
     "household_prty_rel": (
-        "rowid_object STRING, cm_dirty_ind INT, consolidation_ind INT, deleted_ind INT, "
-        "dirty_ind INT, hub_state_ind INT, interaction_id INT, update_row_userid STRING, "
-        "last_rowid_system STRING, rowid_cdh_household STRING, rowid_cdh_party STRING, "
-        "prty_role_cd_1 STRING, prty_role_cd_2 STRING, deleted_date STRING, "
-        "last_update_date STRING, create_date STRING, rel_end_date STRING, "
-        "rel_start_date STRING, deleted_by STRING, updated_by STRING, creator STRING, "
-        "hierarchy_code STRING, rbo_rel_type_code STRING"
+        _cols("string", "rowid_object") + _cols("int", *_FLAGS)
+        + _cols("string", "update_row_userid", "last_rowid_system", "rowid_cdh_household",
+                "rowid_cdh_party", "prty_role_cd_1", "prty_role_cd_2", "deleted_date",
+                "last_update_date", "create_date", "rel_end_date", "rel_start_date", *_AUDIT,
+                "hierarchy_code", "rbo_rel_type_code")
     ),
     "prty_phone_contact": (
-        "rowid_object STRING, party_id STRING, phone_contact_id STRING, create_date STRING, "
-        "last_update_date STRING, deleted_ind INT, phone_usage_cd STRING"
-    ),
-    "phone_contact": (
-        "rowid_object STRING, phone_area_cd STRING, phone_num STRING, phone_ext_num STRING, "
-        "phone_type_cd STRING, create_date STRING, last_update_date STRING, "
-        "update_row_userid STRING"
+        _cols("string", "rowid_object", "party_id", "phone_contact_id", "create_date",
+              "last_update_date") + _cols("int", "deleted_ind") + _cols("string", "phone_usage_cd")
     ),
+    "phone_contact": _cols("string", "rowid_object", "phone_area_cd", "phone_num", "phone_ext_num",
+                           "phone_type_cd", "create_date", "last_update_date", "update_row_userid"),
     "prty_email": (
-        "rowid_object STRING, party_id STRING, email_id STRING, create_date STRING, "
-        "last_update_date STRING, deleted_ind INT, primary_ind STRING"
-    ),
-    "email": (
-        "rowid_object STRING, email_addr_nm STRING, email_type_cd STRING, create_date STRING, "
-        "last_update_date STRING, update_row_userid STRING"
+        _cols("string", "rowid_object", "party_id", "email_id", "create_date", "last_update_date")
+        + _cols("int", "deleted_ind") + _cols("string", "primary_ind")
     ),
+    "email": _cols("string", "rowid_object", "email_addr_nm", "email_type_cd", "create_date",
+                   "last_update_date", "update_row_userid"),
     "person": (
-        "rowid_object STRING, party_id STRING, person_type_cd STRING, create_date STRING, "
-        "last_update_date STRING, deleted_ind INT"
-    ),
-    "party_addr": (
-        "rowid_object STRING, party_id STRING, addr_id STRING, addr_type_cd STRING, "
-        "create_date STRING, last_update_date STRING"
+        _cols("string", "rowid_object", "party_id", "person_type_cd", "create_date",
+              "last_update_date") + _cols("int", "deleted_ind")
     ),
+    "party_addr": _cols("string", "rowid_object", "party_id", "addr_id", "addr_type_cd",
+                        "create_date", "last_update_date"),
     "auto_policy_hist": (
-        "policy_num STRING, updated_on STRING, term_prem_amt DECIMAL(18,2), ap_actv_time INT, "
-        "ap_actv_date INT, comp_ap_actv_date INT, comp_ap_actv_time INT, "
-        "comp_cov_chg_date INT, amplan_acct_num DECIMAL(18,8), two_pay_amt_due DECIMAL(18,8), "
-        "move_to_offline_date INT, reas_oth_canc_endrs_termin_date STRING, "
-        "reas_oth_canc_lien_termin_date STRING, boat_model_yr1 INT, "
-        "crn_credit_rps_timestamp STRING"
+        _cols("string", "policy_num", "updated_on") + _cols("decimal(18,2)", "term_prem_amt")
+        + _cols("int", "ap_actv_time", "ap_actv_date", "comp_ap_actv_date", "comp_ap_actv_time",
+                "comp_cov_chg_date")
+        + _cols("decimal(18,8)", "amplan_acct_num", "two_pay_amt_due")
+        + _cols("int", "move_to_offline_date")
+        + _cols("string", "reas_oth_canc_endrs_termin_date", "reas_oth_canc_lien_termin_date")
+        + _cols("int", "boat_model_yr1") + _cols("string", "crn_credit_rps_timestamp")
     ),
 }
+# The same schemas as DDL text, for ``createDataFrame`` and readers.
+DECLARED_DDL: dict[str, str] = {
+    name: ", ".join(f"{c} {t}" for c, t in cols) for name, cols in DECLARED_COLUMNS.items()
+}
 
-HUB_TABLES: tuple[str, ...] = tuple(DECLARED_DDL)
+HUB_TABLES: tuple[str, ...] = tuple(DECLARED_COLUMNS)
 ENTITY_TABLES: tuple[str, ...] = ("party", "household", "phone_contact", "email")
 LINK_TABLES: tuple[str, ...] = ("household_prty_rel", "prty_phone_contact", "prty_email", "party_addr")
 
 
+def _data_type(spec: str) -> DataType:
+    if spec == "string":
+        return StringType()
+    if spec == "int":
+        return IntegerType()
+    if spec.startswith("decimal(") and spec.endswith(")"):
+        precision, scale = (int(x) for x in spec[len("decimal("):-1].split(","))
+        return DecimalType(precision, scale)
+    raise ValueError(f"unsupported declared type {spec!r}")
+
+
 def declared_schema(name: str) -> StructType:
     """The declared ``StructType`` of a hub table (every field nullable)."""
-    return StructType.fromDDL(DECLARED_DDL[name])
+    return StructType([StructField(c, _data_type(t), True) for c, t in DECLARED_COLUMNS[name]])
 
 
 def table_path(path: str, name: str) -> str:
