@@ -66,7 +66,7 @@ def link_rows(tables: Tables, link: Link) -> DataFrame:
 
 
 def resolve_link(tables: Tables, link: Link, how: str = "left",
-                 party_keys: DataFrame | None = None) -> DataFrame:
+                 party_keys: DataFrame | None = None, row_ids: bool = False) -> DataFrame:
     """A party's branch rows: ``(party_key, *attributes)``, one per link row x matching entity row.
 
     With ``how='left'`` a link whose target matches no entity row yields one
@@ -76,15 +76,21 @@ def resolve_link(tables: Tables, link: Link, how: str = "left",
     dropped before the entity join.
     """
     links = semi_join_keys(link_rows(tables, link), link.party_key, party_keys)
+    extra = []
+    if row_ids:
+        # A per-row number fixed at the scan (file split and position), so
+        # even exact repeats can be told apart when spreading a hot key.
+        links = links.withColumn("_row_id", F.monotonically_increasing_id())
+        extra = ["_row_id"]
     if link.entity_table is None:
-        return links.select(link.party_key,
+        return links.select(link.party_key, *extra,
                             *[F.col("_target").alias(out) for _, out in link.attributes])
     entity = tables[link.entity_table].select(
         F.col("rowid_object").alias("_entity_id"),
         *[F.col(src).alias(out) for src, out in link.attributes],
     )
     joined = links.join(entity, F.col("_target") == F.col("_entity_id"), how)
-    return joined.select(link.party_key, *[out for _, out in link.attributes])
+    return joined.select(link.party_key, *extra, *[out for _, out in link.attributes])
 
 
 def attach(anchor: DataFrame, anchor_key: str, branch: DataFrame, link: Link,

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublink.functions.months import in_month, in_months, valid_month_key, validate_month
-from hublink.operators.joins import small_key_set
-from hublink.operators.links import ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, attach, resolve_link
+from hublink.operators.joins import semi_join_keys, small_key_set
+from hublink.operators.links import (ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, attach, link_rows,
+                                     resolve_link)
+from hublink.operators.skew import BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
 from hublink.sources.tables import Tables
 
 BRIDGE_COLUMNS = ["Customer_create_date", "People_id", "Household_id",
@@ -37,36 +39,66 @@ def _party_anchor(tables: Tables, party_filter: Column | None) -> DataFrame:
 
 
 def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
-            month: str | list[str] | None = None, distinct: bool = False) -> DataFrame:
+            month: str | list[str] | None = None, distinct: bool = False,
+            hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Party rows (optionally of some creation months) left-joined to each link's branch.
 
     With months, the party filter reaches the Parquet scan, and when the
     selected parties are few their keys are broadcast to drop other parties'
-    link rows before the entity joins.
+    link rows before the entity joins.  Parties with more than ``hot_rows``
+    household links are salted (see ``operators.skew``) so their fan-out is
+    built by several tasks; ``hot_rows=None`` turns the check off.
     """
     party_filter = None
     if month is not None:
         party_filter = in_months("create_date", [month] if isinstance(month, str) else month)
     anchor = _party_anchor(tables, party_filter)
     party_keys = small_key_set(anchor, "People_id") if party_filter is not None else None
+    spread_at = links.index(HOUSEHOLD) if HOUSEHOLD in links else 0
+    hot = None
+    if hot_rows is not None:
+        counted = semi_join_keys(link_rows(tables, links[spread_at]), links[spread_at].party_key,
+                                 party_keys)
+        hot = hot_keys(counted, links[spread_at].party_key, hot_rows)
+    salted_ids = hot is not None and not distinct
+    branches = [resolve_link(tables, link, "left", party_keys, row_ids=salted_ids and i == spread_at)
+                for i, link in enumerate(links)]
     if distinct:
         # Distinct inputs make every combination distinct already: a party
         # row's tuples are the product of its distinct branch value sets.
         # Shuffle on the party key once; the dedup then needs no exchange.
         anchor = anchor.repartition("People_id").distinct()
-    for link in links:
-        branch = resolve_link(tables, link, "left", party_keys)
-        if distinct:
-            branch = branch.repartition(link.party_key).distinct()
-        anchor = attach(anchor, "People_id", branch, link, "left")
+        branches = [b.repartition(link.party_key).distinct() for link, b in zip(links, branches)]
+    if hot is None:
+        for link, branch in zip(links, branches):
+            anchor = attach(anchor, "People_id", branch, link, "left")
+        return anchor.select(*columns)
+    # Salted plan: every join is on (party key, salt).
+    anchor = replicate(anchor, "People_id", hot, keep_buckets=True)
+    for i, (link, branch) in enumerate(zip(links, branches)):
+        if i == spread_at:
+            salted = spread(branch.withColumn("_present", F.lit(True)), link.party_key, hot,
+                            branch.columns)
+            if salted_ids:
+                salted = salted.drop("_row_id")
+        else:
+            salted = replicate(branch, link.party_key, hot)
+        salted = salted.withColumnRenamed(SALT, "_branch_salt")
+        cond = (F.col("People_id") == F.col(link.party_key)) & (F.col(SALT) == F.col("_branch_salt"))
+        anchor = anchor.join(salted, cond, "left").drop(link.party_key, "_branch_salt")
+        if i == spread_at:
+            # A hot party's salt bucket may hold none of its rows; the other
+            # buckets carry them, so such a bucket contributes nothing.
+            anchor = anchor.where(F.col("_present").isNotNull() | (F.col(BUCKETS) == 1)).drop("_present")
     return anchor.select(*columns)
 
 
-def contact_bridge(tables: Tables, month: str | None = None) -> DataFrame:
+def contact_bridge(tables: Tables, month: str | None = None,
+                   hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every party row x its household, phone and email branches (left joins, repeats kept)."""
     if month is not None:
         validate_month(month)
-    return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, month)
+    return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, month, hot_rows=hot_rows)
 
 
 def monthly_snapshot(tables: Tables, month: str) -> DataFrame:
@@ -96,16 +128,19 @@ def snapshot_bridge(tables: Tables, months: list[str] | None = None) -> DataFram
     return rows.withColumn("snapshot_month", month).where(F.col("snapshot_month").isNotNull())
 
 
-def distinct_bridge(tables: Tables) -> DataFrame:
+def distinct_bridge(tables: Tables, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """The contact bridge without repeated rows (NULL equal to NULL)."""
-    return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, distinct=True)
+    return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, distinct=True,
+                   hot_rows=hot_rows)
 
 
-def address_bridge(tables: Tables, month: str | None = None) -> DataFrame:
+def address_bridge(tables: Tables, month: str | None = None,
+                   hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """The contact bridge with the party's address ids as a fourth multiplying branch."""
     if month is not None:
         validate_month(month)
-    return _bridge(tables, (HOUSEHOLD, PHONE, ADDRESS, EMAIL), ADDRESS_BRIDGE_COLUMNS, month)
+    return _bridge(tables, (HOUSEHOLD, PHONE, ADDRESS, EMAIL), ADDRESS_BRIDGE_COLUMNS, month,
+                   hot_rows=hot_rows)
 
 
 def person_bridge(tables: Tables, month: str | None = None) -> DataFrame:

@@ -80,6 +80,11 @@ def test_bridge_equals_brute_force_and_fanout_predicts_it(spark, d):
     want = _brute_bridge(d)
     got = Counter(tuple(r) for r in bridges.contact_bridge(tables).collect())
     assert got == want
+    # Salting every party with more than one household link changes nothing.
+    salted = Counter(tuple(r) for r in bridges.contact_bridge(tables, hot_rows=1).collect())
+    assert salted == want
+    salted_distinct = bridges.distinct_bridge(tables, hot_rows=1)
+    assert Counter(tuple(r) for r in salted_distinct.collect()) == Counter(set(want))
     stages = [r.n_rows for r in audit.join_fanout(tables).orderBy("stage_no").collect()]
     assert stages[-1] == sum(want.values())
     assert stages == sorted(stages)
