@@ -12,10 +12,15 @@ every round to cut lineage; the checkpoint folder is the session's
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROUNDS = 64
+# Rounds between reliable checkpoints.  Every round: a persisted round keeps
+# its un-coalesced shuffle partitioning, which measured slower than writing
+# the (small) edge set out.
+CHECKPOINT_EVERY = 1
 
 
 class CheckpointDirMissing(RuntimeError):
@@ -32,6 +37,20 @@ def require_checkpoint_dir(df: DataFrame) -> str:
     return folder
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint one round's edges, computing them once.
+
+    A reliable checkpoint re-runs its input after the job that computed it
+    unless the input is persisted, so the round is persisted (memory and
+    disk) while the checkpoint is written; the convergence check then reads
+    the checkpointed copy.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = df.checkpoint(eager=True)
+    df.unpersist()
+    return done
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     """Distinct edges as ``(hi, lo)`` with hi > lo; self-loops dropped."""
     return (edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
@@ -57,13 +76,15 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when each ``hi`` has one ``lo`` and no ``lo`` is also a ``hi``: each component is a star."""
-    multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
-    if multi:
-        return False
-    centres = e.select(F.col("lo").alias("node")).distinct()
-    leaves = e.select(F.col("hi").alias("node"))
-    return centres.join(leaves, "node", "left_semi").limit(1).count() == 0
+    """True when each ``hi`` has one ``lo`` and no ``lo`` is also a ``hi``: each component is a star.
+
+    One grouped pass over the edge ends answers both conditions.
+    """
+    ends = e.select(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        e.select(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo")))
+    per_node = ends.groupBy("node").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+    broken = per_node.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") == 1)))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
@@ -73,11 +94,17 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     no edge are not returned; callers add them as their own components.
     """
     require_checkpoint_dir(edges)
-    e = _oriented(edges).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    e = _materialize(_oriented(edges))
+    for round_no in range(1, max_rounds + 1):
+        previous = e
+        e = _small_star(_large_star(e))
+        if round_no % CHECKPOINT_EVERY == 0:
+            e = _materialize(e)
+        else:
+            e = e.persist(StorageLevel.MEMORY_AND_DISK)
         if _is_star_forest(e):
             break
+        previous.unpersist()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

@@ -29,13 +29,19 @@ _HOT_KEY = "_hot_key"
 _BUCKETS = "_buckets"
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame | None:
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
+             source: DataFrame | None = None) -> DataFrame | None:
     """``(_hot_key, _buckets)`` for keys of ``df`` with more than ``hot_rows`` rows, or None.
 
     ``_buckets`` is ceil(rows / hot_rows), so each salt gets at most about
     ``hot_rows`` rows of the key.  The table is broadcast when its counted
-    size is within ``MAX_BROADCAST_HOT_KEYS``.
+    size is within ``MAX_BROADCAST_HOT_KEYS``.  When ``source`` (the unfiltered
+    table behind ``df``) has no more than ``hot_rows`` rows in total, no key
+    can be hot; that count needs no column data, so Parquet answers it from
+    file footers and the grouped count is skipped.
     """
+    if source is not None and source.count() <= hot_rows:
+        return None
     counts = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT_KEY))
               .agg(F.count(F.lit(1)).alias("_n")))
     hot = counts.where(F.col("_n") > F.lit(hot_rows)).select(
@@ -69,4 +75,36 @@ def replicate(df: DataFrame, key: str, hot: DataFrame, keep_buckets: bool = Fals
     return salted if keep_buckets else salted.drop(_BUCKETS)
 
 
-BUCKETS = _BUCKETS
+def join_branches(anchor: DataFrame, anchor_key: str, branches: list[tuple[DataFrame, str]],
+                  how: str, hot: DataFrame | None = None, spread_at: int = 0,
+                  drop_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Join each ``(branch, branch_key)`` to ``anchor`` on the key, in order, with ``how``.
+
+    Without hot keys this is a plain chain of joins that all share the
+    anchor key's partitioning.  With hot keys every join is on (key, salt):
+    the branch at ``spread_at`` is spread over its key's salts, the anchor
+    and the other branches are copied per salt.  For an outer join, a salt
+    of a hot key that holds none of the spread branch's rows contributes
+    nothing (the key has rows in other salts).  ``drop_cols`` are removed
+    from the spread branch after salting (for example a row number used only
+    by the hash).
+    """
+    if hot is None:
+        for branch, key in branches:
+            anchor = anchor.join(branch, F.col(anchor_key) == F.col(key), how).drop(key)
+        return anchor
+    anchor = replicate(anchor, anchor_key, hot, keep_buckets=True)
+    for i, (branch, key) in enumerate(branches):
+        if i == spread_at:
+            salted = spread(branch.withColumn("_present", F.lit(True)), key, hot, branch.columns)
+            salted = salted.drop(*drop_cols)
+        else:
+            salted = replicate(branch, key, hot)
+        salted = salted.withColumnRenamed(SALT, "_branch_salt")
+        cond = (F.col(anchor_key) == F.col(key)) & (F.col(SALT) == F.col("_branch_salt"))
+        anchor = anchor.join(salted, cond, how).drop(key, "_branch_salt")
+        if i == spread_at:
+            if how != "inner":
+                anchor = anchor.where(F.col("_present").isNotNull() | (F.col(_BUCKETS) == 1))
+            anchor = anchor.drop("_present")
+    return anchor.drop(SALT, _BUCKETS)

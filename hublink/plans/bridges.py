@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from hublink.functions.months import in_month, in_months, valid_month_key, validate_month
 from hublink.operators.joins import semi_join_keys, small_key_set
-from hublink.operators.links import (ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, attach, link_rows,
-                                     resolve_link)
-from hublink.operators.skew import BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
+from hublink.operators.links import ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, link_rows, resolve_link
+from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
 from hublink.sources.tables import Tables
 
 BRIDGE_COLUMNS = ["Customer_create_date", "People_id", "Household_id",
@@ -59,7 +58,8 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
     if hot_rows is not None:
         counted = semi_join_keys(link_rows(tables, links[spread_at]), links[spread_at].party_key,
                                  party_keys)
-        hot = hot_keys(counted, links[spread_at].party_key, hot_rows)
+        hot = hot_keys(counted, links[spread_at].party_key, hot_rows,
+                       source=tables[links[spread_at].link_table])
     salted_ids = hot is not None and not distinct
     branches = [resolve_link(tables, link, "left", party_keys, row_ids=salted_ids and i == spread_at)
                 for i, link in enumerate(links)]
@@ -69,28 +69,9 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
         # Shuffle on the party key once; the dedup then needs no exchange.
         anchor = anchor.repartition("People_id").distinct()
         branches = [b.repartition(link.party_key).distinct() for link, b in zip(links, branches)]
-    if hot is None:
-        for link, branch in zip(links, branches):
-            anchor = attach(anchor, "People_id", branch, link, "left")
-        return anchor.select(*columns)
-    # Salted plan: every join is on (party key, salt).
-    anchor = replicate(anchor, "People_id", hot, keep_buckets=True)
-    for i, (link, branch) in enumerate(zip(links, branches)):
-        if i == spread_at:
-            salted = spread(branch.withColumn("_present", F.lit(True)), link.party_key, hot,
-                            branch.columns)
-            if salted_ids:
-                salted = salted.drop("_row_id")
-        else:
-            salted = replicate(branch, link.party_key, hot)
-        salted = salted.withColumnRenamed(SALT, "_branch_salt")
-        cond = (F.col("People_id") == F.col(link.party_key)) & (F.col(SALT) == F.col("_branch_salt"))
-        anchor = anchor.join(salted, cond, "left").drop(link.party_key, "_branch_salt")
-        if i == spread_at:
-            # A hot party's salt bucket may hold none of its rows; the other
-            # buckets carry them, so such a bucket contributes nothing.
-            anchor = anchor.where(F.col("_present").isNotNull() | (F.col(BUCKETS) == 1)).drop("_present")
-    return anchor.select(*columns)
+    joined = join_branches(anchor, "People_id", [(b, link.party_key) for link, b in zip(links, branches)],
+                           "left", hot, spread_at, drop_cols=("_row_id",) if salted_ids else ())
+    return joined.select(*columns)
 
 
 def contact_bridge(tables: Tables, month: str | None = None,
@@ -143,13 +124,8 @@ def address_bridge(tables: Tables, month: str | None = None,
                    hot_rows=hot_rows)
 
 
-def person_bridge(tables: Tables, month: str | None = None) -> DataFrame:
-    """Parties with a household, a phone and a person row; inner matches only.
-
-    Joins run from the least to the most multiplying branch (person, phone,
-    household), all on the party key, so intermediate results stay small
-    and share one partitioning.
-    """
+def _person_chain(tables: Tables, month: str | None, hot_rows: int | None,
+                  with_emails: bool) -> DataFrame:
     if month is not None:
         validate_month(month)
     party = tables.party
@@ -160,12 +136,36 @@ def person_bridge(tables: Tables, month: str | None = None) -> DataFrame:
     persons = (tables.person.where(F.col("party_id").isNotNull())
                .select(F.col("party_id").alias("_person_party"),
                        F.col("rowid_object").alias("person_id")))
-    joined = anchor.join(persons, F.col("Party_id") == F.col("_person_party"), "inner")
-    joined = attach(joined, "Party_id", resolve_link(tables, PHONE, "inner"), PHONE, "inner")
-    households = resolve_link(tables, HOUSEHOLD, "inner").withColumnRenamed(
+    hot = None
+    if hot_rows is not None:
+        hot = hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, hot_rows,
+                       source=tables[HOUSEHOLD.link_table])
+    households = resolve_link(tables, HOUSEHOLD, "inner", row_ids=hot is not None).withColumnRenamed(
         "Household_id", "household_id")
-    joined = attach(joined, "Party_id", households, HOUSEHOLD, "inner")
-    return joined.select(*PERSON_BRIDGE_COLUMNS)
+    branches = [(persons, "_person_party"), (resolve_link(tables, PHONE, "inner"), PHONE.party_key),
+                (households, HOUSEHOLD.party_key)]
+    columns = list(PERSON_BRIDGE_COLUMNS)
+    if with_emails:
+        # party_emails repeats an address once per version of its party,
+        # and that multiplicity is part of the result.
+        emails = party_emails(tables).withColumnRenamed("rowid_object", "_email_party")
+        branches.append((emails, "_email_party"))
+        columns.append("email_addr_nm")
+    joined = join_branches(anchor, "Party_id", branches, "inner", hot, spread_at=2,
+                           drop_cols=("_row_id",) if hot is not None else ())
+    return joined.select(*columns)
+
+
+def person_bridge(tables: Tables, month: str | None = None,
+                  hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Parties with a household, a phone and a person row; inner matches only.
+
+    Joins run from the least to the most multiplying branch (person, phone,
+    household), all on the party key, so intermediate results stay small
+    and share one partitioning.  Parties with more than ``hot_rows``
+    household links are salted, as in the contact bridge.
+    """
+    return _person_chain(tables, month, hot_rows, with_emails=False)
 
 
 def party_emails(tables: Tables) -> DataFrame:
@@ -176,13 +176,19 @@ def party_emails(tables: Tables) -> DataFrame:
         "email_addr_nm", "rowid_object")
 
 
-def person_email_bridge(tables: Tables, month: str | None = None, on: str = "Party_id") -> DataFrame:
+def person_email_bridge(tables: Tables, month: str | None = None, on: str = "Party_id",
+                        hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Person bridge rows paired with the party's known email addresses.
 
-    ``on`` names the person-bridge column matched to the email's party key:
-    the party key by default; ``person_id`` gives the person-keyed variant.
+    Matching on the party key (the default), ``party_emails`` joins as one
+    more party-keyed branch of the same (salted) chain, so a hot party is not
+    gathered again by a separate join.  ``on='person_id'``
+    matches the email's party key to the person key instead, as a separate
+    join.
     """
-    people = person_bridge(tables, month)
+    if on == "Party_id":
+        return _person_chain(tables, month, hot_rows, with_emails=True)
+    people = person_bridge(tables, month, hot_rows)
     emails = party_emails(tables).withColumnRenamed("rowid_object", "_email_party")
     return (people.join(emails, F.col(on) == F.col("_email_party"), "inner")
             .select(*PERSON_BRIDGE_COLUMNS, "email_addr_nm"))
