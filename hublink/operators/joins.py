@@ -45,16 +45,21 @@ def semi_join_keys(df: DataFrame, key_col: str, key_set: DataFrame | None) -> Da
     return df.join(key_set, F.col(key_col) == F.col(KEY_COL), "left_semi")
 
 
-def full_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+def full_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
+              left_salt: str | None = None, right_salt: str | None = None) -> DataFrame:
     """Full outer equi-join where NULL keys match nothing.
 
     Rows with a NULL key can only come out unmatched, so they bypass the
     join: a shuffle would send every one of them to the single task that
     owns the NULL hash.  The result equals ``left.join(right, l == r, 'full')``.
+    With salt columns the join is on (key, salt) (see ``operators.skew``).
     """
     left_nn = left.where(F.col(left_key).isNotNull())
     right_nn = right.where(F.col(right_key).isNotNull())
-    joined = left_nn.join(right_nn, F.col(left_key) == F.col(right_key), "full")
+    cond = F.col(left_key) == F.col(right_key)
+    if left_salt is not None and right_salt is not None:
+        cond = cond & (F.col(left_salt) == F.col(right_salt))
+    joined = left_nn.join(right_nn, cond, "full")
     left_null = left.where(F.col(left_key).isNull())
     right_null = right.where(F.col(right_key).isNull())
     return joined.unionByName(left_null, allowMissingColumns=True).unionByName(

@@ -25,8 +25,9 @@ DEFAULT_HOT_ROWS = 1_000_000
 # Hot-key tables up to this size are broadcast; their size is counted first.
 MAX_BROADCAST_HOT_KEYS = 100_000
 SALT = "_salt"
+BUCKETS = "_buckets"
 _HOT_KEY = "_hot_key"
-_BUCKETS = "_buckets"
+_BUCKETS = BUCKETS
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,

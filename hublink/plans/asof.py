@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hublink.functions.values import before
 from hublink.operators.joins import full_join
+from hublink.operators.skew import BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
 from hublink.operators.recency import current_version, latest_distinct, latest_rows, recency_rank
 from hublink.sources.tables import Tables
 
@@ -71,9 +72,26 @@ def tied_latest_phones(tables: Tables, cutoff: str) -> DataFrame:
 
 # -- bridges over latest links ------------------------------------------------------
 
-def _fold(left: DataFrame, right: DataFrame, right_party: str, key: str) -> DataFrame:
-    """Full-join ``right`` onto ``left`` by party; the party column per ``key`` mode."""
-    joined = full_join(left, "_party", right, right_party)
+def _fold(left: DataFrame, right: DataFrame, right_party: str, key: str,
+          hot: DataFrame | None = None) -> DataFrame:
+    """Full-join ``right`` onto ``left`` by party; the party column per ``key`` mode.
+
+    With hot parties, ``left`` carries a salt per row (``_salt``) and
+    ``right`` is copied once per salt of its party.  A copy landing in a salt
+    that holds none of the party's ``left`` rows would look unmatched; since
+    a hot party has ``left`` rows in other salts, such copies are dropped.
+    """
+    if hot is None:
+        joined = full_join(left, "_party", right, right_party)
+    else:
+        right = replicate(right, right_party, hot, keep_buckets=True).withColumnRenamed(
+            SALT, "_right_salt").withColumnRenamed(BUCKETS, "_right_buckets")
+        left = left.withColumn("_left_present", F.lit(True))
+        joined = full_join(left, "_party", right, right_party, SALT, "_right_salt")
+        orphan_copy = F.col("_left_present").isNull() & (F.coalesce(F.col("_right_buckets"), F.lit(1)) > 1)
+        joined = (joined.where(~orphan_copy)
+                  .withColumn(SALT, F.coalesce(F.col(SALT), F.col("_right_salt"), F.lit(0)))
+                  .drop("_right_salt", "_right_buckets", "_left_present"))
     party = F.coalesce(F.col("_party"), F.col(right_party)) if key == "coalesce" else F.col("_party")
     return joined.withColumn("_party", party).drop(right_party)
 
@@ -83,28 +101,45 @@ def _check_key_mode(key: str) -> None:
         raise ValueError(f"key must be 'coalesce' or 'anchor', got {key!r}")
 
 
-def household_phone_as_of(tables: Tables, cutoff: str, key: str = "coalesce") -> DataFrame:
+def _latest_households(tables: Tables, cutoff: str, hot_rows: int | None
+                       ) -> tuple[DataFrame, DataFrame | None]:
+    households = latest_households_as_of(tables, cutoff).select(
+        F.col("rowid_cdh_party").alias("_party"), F.col("rowid_cdh_household").alias("Household_id"))
+    hot = None
+    if hot_rows is not None:
+        hot = hot_keys(households, "_party", hot_rows, source=tables.household_prty_rel)
+    if hot is not None:
+        households = spread(households, "_party", hot, households.columns)
+    return households, hot
+
+
+def household_phone_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
+                          hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Latest households beside latest phones, keeping parties that have only one of them.
 
     ``key='coalesce'`` keys a phone-only row by the phone's party;
-    ``key='anchor'`` keeps only the household side's party id.
+    ``key='anchor'`` keeps only the household side's party id.  Parties with
+    more than ``hot_rows`` latest household rows are salted.
     """
     _check_key_mode(key)
-    households = latest_households_as_of(tables, cutoff).select(
-        F.col("rowid_cdh_party").alias("_party"), F.col("rowid_cdh_household").alias("Household_id"))
+    households, hot = _latest_households(tables, cutoff, hot_rows)
     phones = latest_phones_as_of(tables, cutoff).select(
         F.col("party_id").alias("_phone_party"), "phone_contact_id")
-    return _fold(households, phones, "_phone_party", key).select(
+    return _fold(households, phones, "_phone_party", key, hot).select(
         F.col("_party").alias("rowid_cdh_party"), "Household_id", "phone_contact_id")
 
 
-def bridge_as_of(tables: Tables, cutoff: str, key: str = "coalesce") -> DataFrame:
+def bridge_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
+                 hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Point-in-time contact bridge: latest households, phones and emails, full-joined by party."""
     _check_key_mode(key)
-    base = household_phone_as_of(tables, cutoff, key).withColumnRenamed("rowid_cdh_party", "_party")
+    households, hot = _latest_households(tables, cutoff, hot_rows)
+    phones = latest_phones_as_of(tables, cutoff).select(
+        F.col("party_id").alias("_phone_party"), "phone_contact_id")
+    base = _fold(households, phones, "_phone_party", key, hot)
     emails = latest_emails_as_of(tables, cutoff).select(
         F.col("party_id").alias("_email_party"), "email_id")
-    return _fold(base, emails, "_email_party", key).select(
+    return _fold(base, emails, "_email_party", key, hot).select(
         F.col("_party").alias("rowid_cdh_party"), "Household_id", "phone_contact_id", "email_id")
 
 

@@ -51,3 +51,12 @@ def test_small_tables_skip_the_hot_check(spark, tables):
     rows = link_rows(tables, HOUSEHOLD)
     source = tables[HOUSEHOLD.link_table]
     assert hot_keys(rows, HOUSEHOLD.party_key, source.count(), source=source) is None
+
+
+@pytest.mark.parametrize("key", ["coalesce", "anchor"])
+@pytest.mark.parametrize("job", ["household_phone_as_of", "bridge_as_of"])
+def test_salted_point_in_time_bridges(tables, key, job):
+    from hublink.plans import asof
+    build = getattr(asof, job)
+    for cutoff in (asof.REFERENCE_CUTOFF, asof.LATER_CUTOFF):
+        assert _rows(build(tables, cutoff, key, hot_rows=1)) == _rows(build(tables, cutoff, key, hot_rows=None))
