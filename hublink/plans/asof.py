@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hublink.functions.values import before
 from hublink.operators.joins import full_join
-from hublink.operators.skew import BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
+from hublink.operators.skew import (BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, join_branches,
+                                    replicate, spread)
 from hublink.operators.recency import current_version, latest_distinct, latest_rows, recency_rank
 from hublink.sources.tables import Tables
 
@@ -143,18 +144,33 @@ def bridge_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
         F.col("_party").alias("rowid_cdh_party"), "Household_id", "phone_contact_id", "email_id")
 
 
-def complete_contacts(tables: Tables, cutoff: str) -> DataFrame:
-    """Parties with a latest household, phone and email at the cutoff; every combination."""
+def complete_contacts(tables: Tables, cutoff: str, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Parties with a latest household, phone and email at the cutoff; every combination.
+
+    Inner joins on the party key; parties with more than ``hot_rows`` latest
+    household rows are salted so their combinations spread over tasks.
+    """
     households = latest_households_as_of(tables, cutoff).select(
         F.col("rowid_cdh_party"), F.col("rowid_cdh_household").alias("Household_id"))
     phones = latest_phones_as_of(tables, cutoff).where(F.col("phone_contact_id").isNotNull()).select(
         F.col("party_id").alias("_phone_party"), "phone_contact_id")
     emails = latest_emails_as_of(tables, cutoff).where(F.col("email_id").isNotNull()).select(
         F.col("party_id").alias("_email_party"), "email_id")
-    return (households
-            .join(phones, F.col("rowid_cdh_party") == F.col("_phone_party"), "inner")
-            .join(emails, F.col("rowid_cdh_party") == F.col("_email_party"), "inner")
-            .select(*AS_OF_COLUMNS))
+    hot = None
+    if hot_rows is not None:
+        hot = hot_keys(households, "rowid_cdh_party", hot_rows, source=tables.household_prty_rel)
+    anchor = households.where(F.col("rowid_cdh_party").isNotNull())
+    if hot is None:
+        joined = join_branches(anchor, "rowid_cdh_party",
+                               [(phones, "_phone_party"), (emails, "_email_party")], "inner")
+    else:
+        # The household rows are the multiplying side here: salt them and
+        # copy phones and emails per salt.
+        joined = (join_branches(phones.withColumnRenamed("_phone_party", "rowid_cdh_party"),
+                                "rowid_cdh_party",
+                                [(anchor.withColumnRenamed("rowid_cdh_party", "_hh_party"), "_hh_party"),
+                                 (emails, "_email_party")], "inner", hot, spread_at=0))
+    return joined.select(*AS_OF_COLUMNS)
 
 
 def bridge_as_of_changes(tables: Tables, earlier: str, later: str) -> DataFrame:

@@ -428,6 +428,10 @@ def run_join_fanout(spark: SparkSession, path: str) -> DataFrame:
     return join_fanout(Tables(spark, path), "left")
 
 
+def run_join_fanout_inner(spark: SparkSession, path: str) -> DataFrame:
+    return join_fanout(Tables(spark, path), "inner")
+
+
 def run_bridge_fanout_per_party(spark: SparkSession, path: str) -> DataFrame:
     return bridge_fanout_per_party(Tables(spark, path))
 
@@ -528,6 +532,17 @@ SELECT stage_no, stage, n_rows,
 FROM s
 """
 
+_INNER_CHAIN = [c.replace("LEFT JOIN", "JOIN") for c in _CHAIN]
+_INNER_STAGE_COUNTS = [f"SELECT {i + 1} AS stage_no, '{FANOUT_STAGES[i]}' AS stage, "
+                       f"(SELECT count(*) {' '.join(_INNER_CHAIN[:i + 1])}) AS n_rows" for i in range(7)]
+JOIN_FANOUT_INNER_SQL = f"""
+WITH s AS ({" UNION ALL ".join(_INNER_STAGE_COUNTS)})
+SELECT stage_no, stage, n_rows,
+       CASE WHEN stage_no = 1 THEN NULL
+            ELSE CAST(n_rows AS DOUBLE) / nullif(lag(n_rows) OVER (ORDER BY stage_no), 0) END AS growth
+FROM s
+"""
+
 BRIDGE_FANOUT_PER_PARTY_SQL = f"""
 WITH bridge AS (SELECT a.rowid_object AS pid, b.rowid_object AS b_id {' '.join(_CHAIN)}),
      parties AS (SELECT rowid_object, count(*) AS n FROM party GROUP BY 1),

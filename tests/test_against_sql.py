@@ -54,6 +54,7 @@ CASES = [
     ("party_link_counts", audit.run_party_link_counts, audit.PARTY_LINK_COUNTS_SQL),
     ("monthly_link_activity", audit.run_monthly_link_activity, audit.MONTHLY_LINK_ACTIVITY_SQL),
     ("join_fanout", audit.run_join_fanout, audit.JOIN_FANOUT_SQL),
+    ("join_fanout_inner", audit.run_join_fanout_inner, audit.JOIN_FANOUT_INNER_SQL),
     ("bridge_fanout_per_party", audit.run_bridge_fanout_per_party, audit.BRIDGE_FANOUT_PER_PARTY_SQL),
     ("snapshot_month_sizes", audit.run_snapshot_month_sizes, audit.SNAPSHOT_MONTH_SIZES_SQL),
     ("contact_completeness_by_month", audit.run_contact_completeness_by_month,
