@@ -20,7 +20,7 @@ from hublink.operators.recency import current_version, latest_distinct, latest_r
 from hublink.sources.tables import Tables
 
 # Cutoffs of the documented point-in-time runs: nightly batch instants.
-REFERENCE_CUTOFF = "2012-10-09 10:10:01"
+STANDARD_CUTOFF = "2012-10-09 10:10:01"
 LATER_CUTOFF = "2014-10-09 10:10:01"
 
 AS_OF_COLUMNS = ["rowid_cdh_party", "Household_id", "phone_contact_id", "email_id"]
@@ -255,15 +255,15 @@ def policy_state_as_of(tables: Tables, as_of: str) -> DataFrame:
 # -- runnable jobs: (spark, path) -> DataFrame ------------------------------------
 
 def run_latest_households_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return latest_households_as_of(Tables(spark, path), REFERENCE_CUTOFF)
+    return latest_households_as_of(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_latest_phones_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return latest_phones_as_of(Tables(spark, path), REFERENCE_CUTOFF)
+    return latest_phones_as_of(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_latest_emails_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return latest_emails_as_of(Tables(spark, path), REFERENCE_CUTOFF)
+    return latest_emails_as_of(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_latest_household_links(spark: SparkSession, path: str) -> DataFrame:
@@ -275,27 +275,27 @@ def run_household_recency_rank(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_household_phone_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return household_phone_as_of(Tables(spark, path), REFERENCE_CUTOFF)
+    return household_phone_as_of(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_bridge_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return bridge_as_of(Tables(spark, path), REFERENCE_CUTOFF)
+    return bridge_as_of(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_bridge_as_of_anchored(spark: SparkSession, path: str) -> DataFrame:
-    return bridge_as_of(Tables(spark, path), REFERENCE_CUTOFF, key="anchor")
+    return bridge_as_of(Tables(spark, path), STANDARD_CUTOFF, key="anchor")
 
 
 def run_complete_contacts(spark: SparkSession, path: str) -> DataFrame:
-    return complete_contacts(Tables(spark, path), REFERENCE_CUTOFF)
+    return complete_contacts(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_tied_latest_phones(spark: SparkSession, path: str) -> DataFrame:
-    return tied_latest_phones(Tables(spark, path), REFERENCE_CUTOFF)
+    return tied_latest_phones(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_bridge_as_of_changes(spark: SparkSession, path: str) -> DataFrame:
-    return bridge_as_of_changes(Tables(spark, path), REFERENCE_CUTOFF, LATER_CUTOFF)
+    return bridge_as_of_changes(Tables(spark, path), STANDARD_CUTOFF, LATER_CUTOFF)
 
 
 def run_household_size_as_of(spark: SparkSession, path: str) -> DataFrame:
@@ -331,7 +331,7 @@ def run_email_current_version(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_policy_state_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return policy_state_as_of(Tables(spark, path), REFERENCE_CUTOFF)
+    return policy_state_as_of(Tables(spark, path), STANDARD_CUTOFF)
 
 
 # -- reference SQL (DuckDB) -----------------------------------------------------------
@@ -349,9 +349,9 @@ JOIN (SELECT {party}, max(last_update_date) AS m FROM {table}
 
 
 LATEST_HOUSEHOLDS_AS_OF_SQL = _latest_sql("household_prty_rel", "rowid_cdh_party",
-                                          "rowid_cdh_household", REFERENCE_CUTOFF)
-_LATEST_PHONES = _latest_sql("prty_phone_contact", "party_id", "phone_contact_id", REFERENCE_CUTOFF)
-_LATEST_EMAILS = _latest_sql("prty_email", "party_id", "email_id", REFERENCE_CUTOFF)
+                                          "rowid_cdh_household", STANDARD_CUTOFF)
+_LATEST_PHONES = _latest_sql("prty_phone_contact", "party_id", "phone_contact_id", STANDARD_CUTOFF)
+_LATEST_EMAILS = _latest_sql("prty_email", "party_id", "email_id", STANDARD_CUTOFF)
 LATEST_PHONES_AS_OF_SQL = (
     f"SELECT party_id, phone_contact_id, last_update_date FROM ({_LATEST_PHONES}) x")
 LATEST_EMAILS_AS_OF_SQL = (
@@ -408,7 +408,7 @@ FROM ({_LATEST_PHONES}) p WHERE party_id IS NOT NULL
 GROUP BY party_id HAVING count(*) > 1
 """
 
-_BRIDGE_LATER = (BRIDGE_AS_OF_SQL.replace(REFERENCE_CUTOFF, LATER_CUTOFF))
+_BRIDGE_LATER = (BRIDGE_AS_OF_SQL.replace(STANDARD_CUTOFF, LATER_CUTOFF))
 BRIDGE_AS_OF_CHANGES_SQL = f"""
 (SELECT 'added' AS change, * FROM (SELECT * FROM ({_BRIDGE_LATER}) b
                                     EXCEPT SELECT * FROM ({BRIDGE_AS_OF_SQL}) a) x)
@@ -456,7 +456,7 @@ EMAIL_CURRENT_VERSION_SQL = _current_version_sql("email", "rowid_object", "last_
 POLICY_STATE_AS_OF_SQL = f"""
 SELECT DISTINCT t.* FROM auto_policy_hist t
 JOIN (SELECT policy_num, max(updated_on) AS m FROM auto_policy_hist
-      WHERE updated_on < '{REFERENCE_CUTOFF}' AND policy_num IS NOT NULL GROUP BY policy_num) g
+      WHERE updated_on < '{STANDARD_CUTOFF}' AND policy_num IS NOT NULL GROUP BY policy_num) g
   ON t.policy_num = g.policy_num AND t.updated_on = g.m
 """
 

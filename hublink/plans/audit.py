@@ -20,7 +20,7 @@ from hublink.functions.months import month_key, valid_month_key
 from hublink.functions.values import is_blank, is_date_int, is_time_text, key_equals_digits
 from hublink.operators.fanout import key_counts, party_factors
 from hublink.operators.links import CONTACT_LINKS, EMAIL, HOUSEHOLD, PHONE, resolve_link
-from hublink.plans.asof import REFERENCE_CUTOFF, latest_households_as_of, latest_phones_as_of
+from hublink.plans.asof import STANDARD_CUTOFF, latest_households_as_of, latest_phones_as_of
 from hublink.sources.tables import HUB_TABLES, LINK_TABLES, Tables, declared_schema
 
 # Party column of each link table.
@@ -445,7 +445,7 @@ def run_contact_completeness_by_month(spark: SparkSession, path: str) -> DataFra
 
 
 def run_join_cardinality(spark: SparkSession, path: str) -> DataFrame:
-    return join_cardinality(Tables(spark, path), REFERENCE_CUTOFF)
+    return join_cardinality(Tables(spark, path), STANDARD_CUTOFF)
 
 
 def run_link_coverage(spark: SparkSession, path: str) -> DataFrame:

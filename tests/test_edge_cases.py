@@ -24,6 +24,7 @@ def _y(year: int | None) -> str | None:
 
 @pytest.fixture(scope="module")
 def tables(spark) -> Tables:
+    # Every id, phone number and address below is made up for the test.
     frames = {
         "party": spark.createDataFrame(
             [("1", "2010-05-03 09:00:00", _y(2010)), ("2", "2010-05-31 23:59:59", _y(2010)),

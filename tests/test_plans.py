@@ -23,7 +23,7 @@ def test_month_filter_is_pushed_to_the_party_scan(tables):
 
 
 def test_cutoff_filter_is_pushed_and_window_is_limited(tables):
-    plan = _plan(asof.latest_households_as_of(tables, asof.REFERENCE_CUTOFF))
+    plan = _plan(asof.latest_households_as_of(tables, asof.STANDARD_CUTOFF))
     assert "LessThan(last_update_date,2012-10-09 10:10:01)" in plan
     assert "WindowGroupLimit" in plan
 
@@ -42,7 +42,7 @@ def test_bridge_scans_only_needed_columns(tables):
 @pytest.mark.parametrize("build", [
     lambda t: bridges.contact_bridge(t),
     lambda t: bridges.distinct_bridge(t),
-    lambda t: asof.bridge_as_of(t, asof.REFERENCE_CUTOFF),
+    lambda t: asof.bridge_as_of(t, asof.STANDARD_CUTOFF),
     lambda t: audit.join_fanout(t),
     lambda t: audit.column_profile(t.auto_policy_hist),
     lambda t: quality.quarantine_bad_link_rows(t),

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from hublink.plans import asof, audit, bridges
 from hublink.sources.tables import Tables
 
-# Tiny key spaces make repeats, dangling links and NULLs likely.
+# Tiny key spaces make repeats, dangling links and NULLs likely.  All values,
+# including the example.com addresses, are made up for the test.
 PARTY_KEYS = st.sampled_from(["p1", "p2", "p3", None])
 TARGETS = st.sampled_from(["t1", "t2", "t3", None])
 TIMES = st.sampled_from(["2011-01-01 00:00:00", "2012-01-01 00:00:00", "2013-06-01 00:00:00", None])

@@ -54,7 +54,7 @@ def test_bad_month_writes_nothing(spark, small):
 
 
 def test_saved_bridge_fails_if_present_unless_overwrite(spark, small, scratch_dir):
-    df = asof.bridge_as_of(small, asof.REFERENCE_CUTOFF)
+    df = asof.bridge_as_of(small, asof.STANDARD_CUTOFF)
     target = os.path.join(scratch_dir, "bridge_as_of")
     sinks.save_table(df, "bridge_as_of_saved", path=target)
     with pytest.raises(AnalysisException):

@@ -58,12 +58,12 @@ def test_small_tables_skip_the_hot_check(spark, tables):
 def test_salted_point_in_time_bridges(tables, key, job):
     from hublink.plans import asof
     build = getattr(asof, job)
-    for cutoff in (asof.REFERENCE_CUTOFF, asof.LATER_CUTOFF):
+    for cutoff in (asof.STANDARD_CUTOFF, asof.LATER_CUTOFF):
         assert _rows(build(tables, cutoff, key, hot_rows=1)) == _rows(build(tables, cutoff, key, hot_rows=None))
 
 
 def test_salted_complete_contacts(tables):
     from hublink.plans import asof
-    for cutoff in (asof.REFERENCE_CUTOFF, asof.LATER_CUTOFF):
+    for cutoff in (asof.STANDARD_CUTOFF, asof.LATER_CUTOFF):
         assert (_rows(asof.complete_contacts(tables, cutoff, hot_rows=1))
                 == _rows(asof.complete_contacts(tables, cutoff, hot_rows=None)))

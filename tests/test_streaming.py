@@ -50,7 +50,7 @@ def _two_runs(run_dirs, name, parts, start_job):
 
 def test_latest_households_resume(spark, sf01, run_dirs):
     name = "household_prty_rel"
-    cutoff = asof.REFERENCE_CUTOFF
+    cutoff = asof.STANDARD_CUTOFF
     parts = _chunks(sf01, name, 4)
 
     def start():
