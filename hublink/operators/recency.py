@@ -1,10 +1,13 @@
 """Recency operators: rank links by update time, keep the latest as of a cutoff.
 
-All use ``rank()`` over one partition key.  A ``rank == 1`` filter lets
-Spark plan a partial ``WindowGroupLimit`` before the shuffle, so each map
-task forwards only its local newest rows per key: a key holding a large
-share of the rows (or the NULL key, which forms one group) is cut down
-before it reaches a single task.
+None of them sorts a key's rows in one task.  Each first aggregates per key
+(the newest time, or the row count per (key, time)), with partial
+aggregation on every mapper, and then joins the rows back on (key, time).
+A key holding a large share of the rows is therefore pre-aggregated before
+any shuffle, and its rows meet the small per-key table in a plain equi-join
+that adaptive execution can split.  The NULL key forms one group; it joins
+on (value, is NULL, time) like any other key, so its rows are spread by time
+instead of landing in the single task that owns the NULL hash.
 """
 
 from __future__ import annotations
@@ -15,33 +18,73 @@ from pyspark.sql import functions as F
 from hublink.functions.values import before
 
 
+def _qualifying(df: DataFrame, ts: str, cutoff: str | None) -> DataFrame:
+    return df.where(before(ts, cutoff)) if cutoff is not None else df.where(F.col(ts).isNotNull())
+
+
+def _key_parts(col: str) -> tuple[F.Column, F.Column]:
+    """A string key as (value or '', is NULL): equal pairs exactly when keys are equal or both NULL."""
+    return F.coalesce(F.col(col), F.lit("")), F.col(col).isNull()
+
+
+def _join_on_key_and_time(rows: DataFrame, key: str, ts: str, per_time: DataFrame) -> DataFrame:
+    """Join ``rows`` to ``per_time`` (``_k``, ``_t``, payload) on key and time; NULL keys match NULL.
+
+    The join keys are (value, is NULL, time), so the NULL group is spread by
+    time like any other key.  The output carries ``_kv`` and ``_kn``, the key
+    parts it is partitioned by, for a later dedup that needs no shuffle.
+    """
+    row_value, row_null = _key_parts(key)
+    agg_value, agg_null = _key_parts("_k")
+    joined = rows.join(per_time, (row_value == agg_value) & (row_null == agg_null)
+                       & (F.col(ts) == F.col("_t")), "inner")
+    return joined.withColumn("_kv", row_value).withColumn("_kn", row_null).drop("_k", "_t")
+
+
 def recency_rank(df: DataFrame, key: str, ts: str, cutoff: str | None = None,
                  rank_col: str = "rank") -> DataFrame:
     """Rank each key's rows by ``ts``, newest first; ties share a rank and leave gaps.
 
     Rows with a NULL time, or (with a cutoff) a time at or after it, are
-    dropped first: the cutoff applies before ranking.
+    dropped first: the cutoff applies before ranking.  The rank of a row is
+    1 + the number of the key's rows with a later time, computed on the
+    per-(key, time) counts, which hold one row per distinct time.
     """
-    rows = df.where(before(ts, cutoff)) if cutoff is not None else df.where(F.col(ts).isNotNull())
-    window = Window.partitionBy(key).orderBy(F.col(ts).desc())
-    return rows.withColumn(rank_col, F.rank().over(window))
+    rows = _qualifying(df, ts, cutoff)
+    per_time = rows.groupBy(F.col(key).alias("_k"), F.col(ts).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy("_k").orderBy(F.col("_t").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = per_time.withColumn(
+        rank_col, (F.coalesce(F.sum("_n").over(newer), F.lit(0)) + 1).cast("int")).drop("_n")
+    return _join_on_key_and_time(rows, key, ts, ranks).select(*rows.columns, rank_col)
 
 
 def latest_rows(df: DataFrame, key: str, ts: str, cutoff: str | None = None,
                 rank_col: str = "rank") -> DataFrame:
-    """Each key's rows at its newest time before the cutoff, ties and exact repeats kept."""
-    return recency_rank(df, key, ts, cutoff, rank_col).where(F.col(rank_col) == 1)
+    """Each key's rows at its newest time before the cutoff, ties and exact repeats kept, rank 1."""
+    rows = _qualifying(df, ts, cutoff)
+    return (_join_on_key_and_time(rows, key, ts, _newest(rows, key, ts))
+            .withColumn(rank_col, F.lit(1)).select(*rows.columns, rank_col))
+
+
+def _newest(rows: DataFrame, key: str, ts: str) -> DataFrame:
+    """The newest time per key (NULL key one group), aggregated map-side first."""
+    return rows.groupBy(F.col(key).alias("_k")).agg(F.max(ts).alias("_t"))
 
 
 def latest_distinct(df: DataFrame, key: str, target: str, ts: str, cutoff: str | None = None,
                     keep_rank: bool = False) -> DataFrame:
     """Distinct ``(key, target, ts)`` among each key's newest rows before the cutoff.
 
-    The window output is already hash-partitioned by ``key``, so the
-    ``distinct`` runs without another shuffle.
+    The join output is hash-partitioned by (key, time), which already
+    clusters every (key, target, time), so the ``distinct`` adds no shuffle.
     """
     cols = [key, target, ts] + (["rank"] if keep_rank else [])
-    return latest_rows(df.select(key, target, ts), key, ts, cutoff).select(*cols).distinct()
+    rows = _qualifying(df.select(key, target, ts), ts, cutoff)
+    joined = _join_on_key_and_time(rows, key, ts, _newest(rows, key, ts))
+    return (joined.dropDuplicates(["_kv", "_kn", ts, key, target])
+            .withColumn("rank", F.lit(1)).select(*cols))
 
 
 def current_version(df: DataFrame, key: str, ts: str) -> DataFrame:
@@ -50,6 +93,8 @@ def current_version(df: DataFrame, key: str, ts: str) -> DataFrame:
     A key whose times are all NULL keeps all its (distinct) rows.
     """
     cols = df.columns
-    window = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last())
-    ranked = df.where(F.col(key).isNotNull()).withColumn("_rank", F.rank().over(window))
-    return ranked.where(F.col("_rank") == 1).select(*cols).distinct()
+    rows = df.where(F.col(key).isNotNull())
+    newest = rows.groupBy(F.col(key).alias("_k")).agg(F.max(ts).alias("_t"))
+    joined = rows.join(newest, (F.col(key) == F.col("_k"))
+                       & ((F.col(ts) == F.col("_t")) | F.col("_t").isNull()), "inner")
+    return joined.select(*cols).distinct()

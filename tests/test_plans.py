@@ -22,10 +22,19 @@ def test_month_filter_is_pushed_to_the_party_scan(tables):
     assert "StringStartsWith(create_date,2010-05)" in plan
 
 
-def test_cutoff_filter_is_pushed_and_window_is_limited(tables):
+def test_cutoff_filter_is_pushed_and_latest_rows_need_no_window(tables):
     plan = _plan(asof.latest_households_as_of(tables, asof.STANDARD_CUTOFF))
     assert "LessThan(last_update_date,2012-10-09 10:10:01)" in plan
-    assert "WindowGroupLimit" in plan
+    # The newest time per party is an aggregate joined back, not a sort of each party's rows.
+    assert "Window" not in plan
+    assert "partial_max(last_update_date" in plan
+
+
+def test_recency_rank_windows_only_the_per_time_counts(tables):
+    plan = _plan(asof.household_recency_rank(tables, asof.LATER_CUTOFF))
+    window_at = plan.index("Window [")
+    # Below the window sits the grouped count per (party, time).
+    assert "HashAggregate" in plan[window_at:]
 
 
 def test_key_lookup_prunes_with_prefix(tables):
