@@ -1,9 +1,9 @@
 """Data-quality jobs: orphaned and dangling links, shared contacts, link validation.
 
 Existence checks are anti-joins (NOT EXISTS semantics): a NULL in the other
-table hides nothing, and the anti-join never multiplies rows, so the key side
-needs no deduplication.  Counts of distinct values are grouped counts with
-partial aggregation before the shuffle.
+table hides nothing.  The key side is deduplicated map-side first, so a hot
+key costs one row in the shuffle.  Counts of distinct values are grouped
+counts with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,8 +23,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _absent_from(df: DataFrame, col: str, keys: DataFrame, keys_col: str = "rowid_object") -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``col`` equals no ``keys_col`` value."""
-    other = keys.select(F.col(keys_col).alias("_k"))
+    """Rows of ``df`` whose non-NULL ``col`` equals no ``keys_col`` value.
+
+    The key side is reduced to distinct values first; partial aggregation
+    collapses a key repeated on many rows (a party with thousands of links)
+    before the shuffle, so the anti-join reads one row per key.
+    """
+    other = keys.select(F.col(keys_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     return df.where(F.col(col).isNotNull()).join(other, F.col(col) == F.col("_k"), "left_anti")
 
 
