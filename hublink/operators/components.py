@@ -5,22 +5,19 @@ Components in MapReduce and Beyond", SoCC 2014) converge in a logarithmic
 number of rounds.  Each step is a grouped minimum plus a join on the node
 key; no step collects a node's neighbourhood, so a hub node (a household
 linking a tenth of all parties) is aggregated map-side and its edges are
-split across tasks by adaptive skew handling.  The edge set is checkpointed
-every round to cut lineage; the checkpoint folder is the session's
-``spark.checkpoint.dir``.
+split across tasks by adaptive skew handling.  Each round's edge set is
+written as a table under the session's ``spark.checkpoint.dir`` (a shared
+folder) and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROUNDS = 64
-# Rounds between reliable checkpoints.  Every round: a persisted round keeps
-# its un-coalesced shuffle partitioning, which measured slower than writing
-# the (small) edge set out.
-CHECKPOINT_EVERY = 1
 
 
 class CheckpointDirMissing(RuntimeError):
@@ -37,18 +34,14 @@ def require_checkpoint_dir(df: DataFrame) -> str:
     return folder
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint one round's edges, computing them once.
+def _materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write one round's edges to ``folder`` and read them back, cutting the lineage.
 
-    A reliable checkpoint re-runs its input after the job that computed it
-    unless the input is persisted, so the round is persisted (memory and
-    disk) while the checkpoint is written; the convergence check then reads
-    the checkpointed copy.
+    A written table is computed once, and reading it back sizes partitions
+    by bytes, so later rounds do not inherit the shuffle's partition count.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    done = df.checkpoint(eager=True)
-    df.unpersist()
-    return done
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -92,19 +85,15 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
 
     ``edges`` has string columns ``src`` and ``dst`` (no NULLs).  Nodes on
     no edge are not returned; callers add them as their own components.
+    Each round's edge set is written under a fresh folder of the session's
+    checkpoint directory.
     """
-    require_checkpoint_dir(edges)
-    e = _materialize(_oriented(edges))
+    work = f"{require_checkpoint_dir(edges).rstrip('/')}/components-{uuid.uuid4().hex}"
+    e = _materialize(_oriented(edges), f"{work}/round-0")
     for round_no in range(1, max_rounds + 1):
-        previous = e
-        e = _small_star(_large_star(e))
-        if round_no % CHECKPOINT_EVERY == 0:
-            e = _materialize(e)
-        else:
-            e = e.persist(StorageLevel.MEMORY_AND_DISK)
+        e = _materialize(_small_star(_large_star(e)), f"{work}/round-{round_no}")
         if _is_star_forest(e):
             break
-        previous.unpersist()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
