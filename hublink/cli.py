@@ -1,4 +1,4 @@
-"""Command-line entry for scheduled runs: ``spark-submit -m hublink.cli <job> ...``.
+"""Command-line entry for scheduled runs: ``spark-submit --py-files hublink.zip hublink/cli.py ...``.
 
 Each job checks the input tables against their declared schemas first and
 stops before any write when a declared column is missing or has another
