@@ -158,3 +158,14 @@ def test_bridge_as_of_changes_swaps_labels(tables):
     assert backward == Counter({(swap[k[0]],) + k[1:]: v for k, v in forward.items()})
     # Party 3's 2013 household link appears after the later cutoff.
     assert ("added", "3", "H1", "P3", "E2") in forward
+
+
+def test_any_link_rows_is_a_sub_multiset(spark, data_root):
+    import os
+    path = os.path.join(data_root, "odd")
+    t = Tables(spark, path)
+    table = _rows(t.household_prty_rel)
+    for n in (0, 5, 20):
+        sample = _rows(audit.any_link_rows(t, n))
+        assert sum(sample.values()) == min(n, sum(table.values()))
+        assert not sample - table
