@@ -100,17 +100,18 @@ def declared_schema(name: str) -> StructType:
     return StructType([StructField(c, _data_type(t), True) for c, t in DECLARED_COLUMNS[name]])
 
 
-def table_path(path: str, name: str) -> str:
-    """Location of table ``name`` under a folder or URI prefix."""
-    return f"{path.rstrip('/')}/{name}.parquet"
+def table_path(path: str, name: str, suffix: str = ".parquet") -> str:
+    """Location of table ``name`` under a folder or URI prefix (``suffix=""`` for table folders)."""
+    return f"{path.rstrip('/')}/{name}{suffix}"
 
 
 class Tables:
     """Lazy access to the hub tables, by name.
 
-    Either reads ``<path>/<name>.parquet`` on first use, or serves the
-    DataFrames given in ``frames`` (useful for hand-built inputs).  Each
-    access returns the same DataFrame, so one job is one plan.
+    Either reads ``<path>/<name><suffix>`` on first use (a Parquet file or
+    a folder of part files), or serves the DataFrames given in ``frames``
+    (useful for hand-built inputs).  Each access returns the same DataFrame,
+    so one job is one plan.
     """
 
     def __init__(
@@ -119,10 +120,12 @@ class Tables:
         path: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         use_declared_schema: bool = False,
+        suffix: str = ".parquet",
     ) -> None:
         self.spark = spark
         self.path = path
         self.use_declared_schema = use_declared_schema
+        self.suffix = suffix
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -132,7 +135,7 @@ class Tables:
             reader = self.spark.read
             if self.use_declared_schema and name in DECLARED_DDL:
                 reader = reader.schema(declared_schema(name))
-            self._frames[name] = reader.parquet(table_path(self.path, name))
+            self._frames[name] = reader.parquet(table_path(self.path, name, self.suffix))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -144,7 +147,7 @@ class Tables:
         """A copy of this accessor with some tables replaced."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, merged, self.use_declared_schema)
+        return Tables(self.spark, self.path, merged, self.use_declared_schema, self.suffix)
 
 
 def read_table(spark: SparkSession, path: str, name: str, declared: bool = False) -> DataFrame:

@@ -51,3 +51,10 @@ def test_column_profile_of_any_table(spark, sf001):
     assert all(r.n_rows == n for r in rows.values())
     assert rows["rowid_object"].n_null == 0 and rows["rowid_object"].data_type == "string"
     assert rows["deleted_ind"].data_type == "int"
+
+
+def test_tables_read_folders_of_part_files(spark, sf001, scratch_dir):
+    import os
+    Tables(spark, sf001).email.repartition(3).write.parquet(os.path.join(scratch_dir, "email"))
+    folders = Tables(spark, scratch_dir, suffix="")
+    assert folders.email.count() == Tables(spark, sf001).email.count()
