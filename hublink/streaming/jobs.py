@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hublink.functions.months import month_key, valid_month_key
 from hublink.operators.components import require_checkpoint_dir
-from hublink.operators.links import EMAIL, HOUSEHOLD, PHONE, resolve_link
+from hublink.operators.links import EMAIL, HOUSEHOLD, PHONE, link_rows, resolve_link
 from hublink.operators.recency import current_version, latest_distinct
+from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
 from hublink.plans.bridges import BRIDGE_COLUMNS
 from hublink.sources.tables import DECLARED_DDL, Tables, declared_schema
 
@@ -191,21 +192,27 @@ def streaming_monthly_link_counts(spark: SparkSession, folder: str, table_path:
 def streaming_contact_bridge(spark: SparkSession, folder: str, tables: Tables, output_path: str,
                              checkpoint: str, file_glob: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True, wait: bool = True) -> StreamingQuery:
+                             available_now: bool = True, wait: bool = True,
+                             hot_rows: int | None = DEFAULT_HOT_ROWS) -> StreamingQuery:
     """Append each arriving party row's contact-bridge rows to its creation month's snapshot.
 
     Party rows stream in; the link and entity tables are read whole
-    (stream-static left joins).  Output is partitioned by ``snapshot_month``
-    (NULL for a creation time that does not begin with a valid month); the
-    file sink commits every batch exactly once.
+    (stream-static left joins).  Parties with more than ``hot_rows``
+    household links are found once before the stream starts, and their
+    joins run on (party, salt) as in the batch bridge.  Output is partitioned
+    by ``snapshot_month`` (NULL for a creation time that does not begin with
+    a valid month); the file sink commits every batch exactly once.
     """
     party = stream_table(spark, folder, "party", file_glob, max_files_per_trigger).select(
         F.col("create_date").alias("Customer_create_date"), F.col("rowid_object").alias("People_id"))
-    joined = party
-    for link in (HOUSEHOLD, PHONE, EMAIL):
-        branch = resolve_link(tables, link, "left")
-        joined = joined.join(branch, F.col("People_id") == F.col(link.party_key), "left").drop(
-            link.party_key)
+    hot = None
+    if hot_rows is not None:
+        hot = hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, hot_rows,
+                       source=tables[HOUSEHOLD.link_table])
+    # Streaming plans allow no per-row id, so the spread hashes row content only.
+    branches = [(resolve_link(tables, link, "left"), link.party_key)
+                for link in (HOUSEHOLD, PHONE, EMAIL)]
+    joined = join_branches(party, "People_id", branches, "left", hot, spread_at=0)
     rows = joined.select(*BRIDGE_COLUMNS).withColumn(
         "snapshot_month", valid_month_key("Customer_create_date"))
     writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("snapshot_month")

@@ -125,3 +125,13 @@ def test_policy_state_ignores_late_older_rows(spark, sf01, run_dirs):
     hist = Tables(spark, sf01).auto_policy_hist
     from hublink.operators.recency import current_version
     assert _rows(got) == _rows(current_version(hist, "policy_num", "updated_on"))
+
+
+def test_contact_bridge_stream_with_salted_hot_parties(spark, sf001, run_dirs):
+    name = "party"
+    tables = Tables(spark, sf001)
+    _drop(run_dirs["in"], name, _chunks(sf001, name, 2), 0)
+    jobs.streaming_contact_bridge(spark, run_dirs["in"], tables, run_dirs["out"], run_dirs["ck"],
+                                  file_glob=f"{name}-*.parquet", hot_rows=3)
+    out = spark.read.parquet(run_dirs["out"]).select(*bridges.BRIDGE_COLUMNS)
+    assert _rows(out) == _rows(bridges.contact_bridge(tables, hot_rows=None))
