@@ -106,14 +106,27 @@ def _latest_households(tables: Tables, cutoff: str, hot_rows: int | None
                        ) -> tuple[DataFrame, DataFrame | None]:
     households = latest_households_as_of(tables, cutoff).select(
         F.col("rowid_cdh_party").alias("_party"), F.col("rowid_cdh_household").alias("Household_id"))
-    hot = None
-    if hot_rows is not None:
-        hot = hot_keys(households, "_party", hot_rows, source=tables.household_prty_rel)
+    hot = _hot_parties(tables, cutoff, hot_rows)
     if hot is not None:
         households = spread(households, "_party", hot, households.columns)
     return households, hot
 
 
+def _hot_parties(tables: Tables, cutoff: str, hot_rows: int | None) -> DataFrame | None:
+    """Parties with more than ``hot_rows`` household links before the cutoff.
+
+    Raw link rows bound the latest rows from above, so every party whose
+    latest rows are many is found; counting the raw rows avoids computing
+    the latest rows twice.  Salting a party that turns out to have few
+    latest rows costs a little replication and changes no result.
+    """
+    if hot_rows is None:
+        return None
+    links = tables.household_prty_rel
+    return hot_keys(links.where(before("last_update_date", cutoff)), "rowid_cdh_party", hot_rows,
+                    source=links)
+
+
 def household_phone_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
                           hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Latest households beside latest phones, keeping parties that have only one of them.
@@ -156,9 +169,7 @@ def complete_contacts(tables: Tables, cutoff: str, hot_rows: int | None = DEFAUL
         F.col("party_id").alias("_phone_party"), "phone_contact_id")
     emails = latest_emails_as_of(tables, cutoff).where(F.col("email_id").isNotNull()).select(
         F.col("party_id").alias("_email_party"), "email_id")
-    hot = None
-    if hot_rows is not None:
-        hot = hot_keys(households, "rowid_cdh_party", hot_rows, source=tables.household_prty_rel)
+    hot = _hot_parties(tables, cutoff, hot_rows)
     anchor = households.where(F.col("rowid_cdh_party").isNotNull())
     if hot is None:
         joined = join_branches(anchor, "rowid_cdh_party",
