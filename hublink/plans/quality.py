@@ -133,9 +133,6 @@ def repeated_link_pairs(tables: Tables, k: int = 20) -> DataFrame:
 
 # -- link validation ---------------------------------------------------------------
 
-QUARANTINE_COLUMNS = ["link_table", "rowid_object", "status", "reason"]
-
-
 def quarantine_reason(party: Column, target: Column, time: Column) -> Column:
     """First failed rule of a raw link row, or NULL when it is clean."""
     return (F.when(party.isNull(), F.lit("null_party"))

@@ -80,7 +80,6 @@ DECLARED_DDL: dict[str, str] = {
 }
 
 HUB_TABLES: tuple[str, ...] = tuple(DECLARED_COLUMNS)
-ENTITY_TABLES: tuple[str, ...] = ("party", "household", "phone_contact", "email")
 LINK_TABLES: tuple[str, ...] = ("household_prty_rel", "prty_phone_contact", "prty_email", "party_addr")
 
 
@@ -150,9 +149,10 @@ class Tables:
         return Tables(self.spark, self.path, merged, self.use_declared_schema, self.suffix)
 
 
-def read_table(spark: SparkSession, path: str, name: str, declared: bool = False) -> DataFrame:
-    """Scan one table (``table_scan``): Parquet under ``path``, or a catalog table when ``path`` is None."""
+def read_table(spark: SparkSession, path: str | None, name: str, declared: bool = False,
+               suffix: str = ".parquet") -> DataFrame:
+    """Scan one table: Parquet under ``path``, or the catalog table ``name`` when ``path`` is None."""
     if path is None:
         return spark.table(name)
     reader = spark.read.schema(declared_schema(name)) if declared else spark.read
-    return reader.parquet(table_path(path, name))
+    return reader.parquet(table_path(path, name, suffix))

@@ -58,3 +58,10 @@ def test_tables_read_folders_of_part_files(spark, sf001, scratch_dir):
     Tables(spark, sf001).email.repartition(3).write.parquet(os.path.join(scratch_dir, "email"))
     folders = Tables(spark, scratch_dir, suffix="")
     assert folders.email.count() == Tables(spark, sf001).email.count()
+
+
+def test_read_table_from_folder_or_catalog(spark, sf001):
+    from hublink.sources.tables import read_table
+    files = read_table(spark, sf001, "person", declared=True)
+    files.createOrReplaceTempView("person_view")
+    assert read_table(spark, None, "person_view").count() == files.count()
