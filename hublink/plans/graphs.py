@@ -1,10 +1,9 @@
 """Graph jobs: identity clusters through shared contacts, household components.
 
-Parties that share a phone or an email are connected through the contact
-itself: the graph is bipartite (party - contact), so a contact held by k
-parties adds k edges, never the k*k party pairs.  Node ids carry a one-letter
-prefix so the smallest node of a component is always of the kind the result
-reports (a party for clusters, a household for household components).
+Parties that share a phone, an email or a household are connected through
+that shared value: each value links its parties to the smallest of them, so
+a value held by k parties adds k edges, never the k*k party pairs.
+Components are found on the resulting party graph.
 """
 
 from __future__ import annotations
@@ -16,49 +15,62 @@ from hublink.operators.components import connected_components
 from hublink.sources.tables import Tables
 
 
-def _tagged(prefix: str, col: str) -> F.Column:
-    return F.concat(F.lit(prefix), F.col(col))
+def _through_shared(links: DataFrame) -> DataFrame:
+    """Party-to-party edges of ``(party, via)`` links: each party to the smallest party of its ``via``.
 
+    Every party sharing a ``via`` value (a phone, an email, a household) is
+    joined to that value's smallest party, so the parties sharing it form a
+    star: the components are those of the bipartite graph, with k edges per
+    value instead of k*k pairs.  The per-value minimum is a partial
+    aggregate, and the join back is an equi-join adaptive execution can split
+    for a value shared by very many parties.
+    """
+    smallest = links.groupBy("via").agg(F.min("party").alias("centre"))
+    return links.join(smallest, "via").select(F.col("party").alias("src"), F.col("centre").alias("dst"))
 
-def _untag(col: str) -> F.Column:
-    return F.substring(F.col(col), 2, 1 << 30)
+
+def _labels(parties: DataFrame, links: DataFrame) -> DataFrame:
+    """``(party, component)`` for every party in ``parties``; an unlinked party is its own component."""
+    components = connected_components(_through_shared(links)).withColumnRenamed("node", "party")
+    return (parties.join(components, "party", "left")
+            .select("party", F.coalesce(F.col("component"), F.col("party")).alias("component")))
 
 
 def party_identity_clusters(tables: Tables) -> DataFrame:
     """Each party with the smallest party key of its shared-contact component and its size."""
-    phone_edges = (tables.prty_phone_contact
+    phone_links = (tables.prty_phone_contact
                    .where(F.col("party_id").isNotNull() & F.col("phone_contact_id").isNotNull())
-                   .select(_tagged("a", "party_id").alias("src"),
-                           _tagged("p", "phone_contact_id").alias("dst")))
-    email_edges = (tables.prty_email
+                   .select(F.col("party_id").alias("party"),
+                           F.concat(F.lit("p"), F.col("phone_contact_id")).alias("via")))
+    email_links = (tables.prty_email
                    .where(F.col("party_id").isNotNull() & F.col("email_id").isNotNull())
-                   .select(_tagged("a", "party_id").alias("src"), _tagged("e", "email_id").alias("dst")))
-    labels = connected_components(phone_edges.unionByName(email_edges))
-    nodes = (tables.party.select(F.col("rowid_object").alias("party_id"))
-             .unionByName(tables.prty_phone_contact.select("party_id"))
-             .unionByName(tables.prty_email.select("party_id"))
-             .where(F.col("party_id").isNotNull()).distinct()
-             .withColumn("node", _tagged("a", "party_id")))
-    party_labels = (nodes.join(labels, "node", "left")
-                    .select("party_id", F.coalesce(F.col("component"), F.col("node")).alias("_c")))
-    sizes = party_labels.groupBy("_c").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return party_labels.join(sizes, "_c").select(
-        "party_id", _untag("_c").alias("cluster_id"), "cluster_size")
+                   .select(F.col("party_id").alias("party"),
+                           F.concat(F.lit("e"), F.col("email_id")).alias("via")))
+    parties = (tables.party.select(F.col("rowid_object").alias("party"))
+               .unionByName(tables.prty_phone_contact.select(F.col("party_id").alias("party")))
+               .unionByName(tables.prty_email.select(F.col("party_id").alias("party")))
+               .where(F.col("party").isNotNull()).distinct())
+    labels = _labels(parties, phone_links.unionByName(email_links))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("party").alias("party_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def household_graph_components(tables: Tables) -> DataFrame:
     """Each linked party with its component's smallest household and its party and household counts."""
-    edges = (tables.household_prty_rel
+    links = (tables.household_prty_rel
              .where(F.col("rowid_cdh_party").isNotNull() & F.col("rowid_cdh_household").isNotNull())
-             .select(_tagged("p", "rowid_cdh_party").alias("src"),
-                     _tagged("h", "rowid_cdh_household").alias("dst")))
-    labels = connected_components(edges)
-    counts = labels.groupBy("component").agg(
-        F.count_if(F.col("node").startswith("p")).alias("n_parties"),
-        F.count_if(F.col("node").startswith("h")).alias("n_households"))
-    return (labels.where(F.col("node").startswith("p")).join(counts, "component")
-            .select(_untag("node").alias("party_id"), _untag("component").alias("component_id"),
-                    "n_parties", "n_households"))
+             .select(F.col("rowid_cdh_party").alias("party"), F.col("rowid_cdh_household").alias("via")))
+    parties = links.select("party").distinct()
+    labels = _labels(parties, links)
+    # Each household belongs to the component of any of its parties.
+    households = (links.groupBy("via").agg(F.min("party").alias("party"))
+                  .join(labels, "party").select("via", "component"))
+    per_component = households.groupBy("component").agg(
+        F.min("via").alias("component_id"), F.count(F.lit(1)).alias("n_households"))
+    party_counts = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_parties"))
+    return (labels.join(per_component, "component").join(party_counts, "component")
+            .select(F.col("party").alias("party_id"), "component_id", "n_parties", "n_households"))
 
 
 def run_party_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
