@@ -37,9 +37,24 @@ def _party_anchor(tables: Tables, party_filter: Column | None) -> DataFrame:
                         F.col("rowid_object").alias("People_id"))
 
 
+_COUNT_HOT = object()
+
+
+def hot_parties(tables: Tables, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame | None:
+    """Parties with more than ``hot_rows`` household links (see ``operators.skew``), or None.
+
+    Jobs that build several bridges over the same tables (the backfill's
+    month chunks) count once and pass the result to each bridge.
+    """
+    if hot_rows is None:
+        return None
+    return hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, hot_rows,
+                    source=tables[HOUSEHOLD.link_table])
+
+
 def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
             month: str | list[str] | None = None, distinct: bool = False,
-            hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+            hot_rows: int | None = DEFAULT_HOT_ROWS, hot=_COUNT_HOT) -> DataFrame:
     """Party rows (optionally of some creation months) left-joined to each link's branch.
 
     With months, the party filter reaches the Parquet scan, and when the
@@ -54,12 +69,13 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
     anchor = _party_anchor(tables, party_filter)
     party_keys = small_key_set(anchor, "People_id") if party_filter is not None else None
     spread_at = links.index(HOUSEHOLD) if HOUSEHOLD in links else 0
-    hot = None
-    if hot_rows is not None:
-        counted = semi_join_keys(link_rows(tables, links[spread_at]), links[spread_at].party_key,
-                                 party_keys)
-        hot = hot_keys(counted, links[spread_at].party_key, hot_rows,
-                       source=tables[links[spread_at].link_table])
+    if hot is _COUNT_HOT:
+        hot = None
+        if hot_rows is not None:
+            counted = semi_join_keys(link_rows(tables, links[spread_at]), links[spread_at].party_key,
+                                     party_keys)
+            hot = hot_keys(counted, links[spread_at].party_key, hot_rows,
+                           source=tables[links[spread_at].link_table])
     salted_ids = hot is not None and not distinct
     branches = [resolve_link(tables, link, "left", party_keys, row_ids=salted_ids and i == spread_at)
                 for i, link in enumerate(links)]
@@ -93,18 +109,19 @@ def monthly_snapshot(tables: Tables, month: str) -> DataFrame:
     return contact_bridge(tables, month)
 
 
-def snapshot_bridge(tables: Tables, months: list[str] | None = None) -> DataFrame:
+def snapshot_bridge(tables: Tables, months: list[str] | None = None, hot=_COUNT_HOT) -> DataFrame:
     """Bridge rows whose creation time begins with a valid month, with that ``snapshot_month``.
 
     With ``months``, only those months (each validated) are built.  For
-    every month the rows equal ``monthly_snapshot`` of that month.
+    every month the rows equal ``monthly_snapshot`` of that month.  ``hot``
+    takes a ``hot_parties`` result computed once for several calls.
     """
     if months is not None:
         for m in months:
             validate_month(m)
         if not months:
             raise ValueError("months must not be empty")
-    rows = _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, months)
+    rows = _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, months, hot=hot)
     month = valid_month_key("Customer_create_date")
     return rows.withColumn("snapshot_month", month).where(F.col("snapshot_month").isNotNull())
 

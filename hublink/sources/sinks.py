@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublink.functions.months import valid_month_key, validate_month
-from hublink.plans.bridges import BRIDGE_COLUMNS, distinct_bridge, monthly_snapshot, snapshot_bridge
+from hublink.plans.bridges import (BRIDGE_COLUMNS, distinct_bridge, hot_parties, monthly_snapshot,
+                                   snapshot_bridge)
 from hublink.sources.tables import Tables
 
 
@@ -91,9 +92,11 @@ def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 1
     done = _committed_months(spark, marker)
     pending = [m for m in wanted if m not in done]
     written: list[str] = []
+    # Hot parties are counted once over all links and reused by every chunk.
+    hot = hot_parties(tables) if pending else None
     for start in range(0, len(pending), months_per_job):
         chunk = pending[start:start + months_per_job]
-        rows = snapshot_bridge(tables, chunk)
+        rows = snapshot_bridge(tables, chunk, hot=hot)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_month").parquet(base))
         spark.createDataFrame([(m,) for m in chunk], "month string").write.mode("append").parquet(marker)

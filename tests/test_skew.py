@@ -67,3 +67,11 @@ def test_salted_complete_contacts(tables):
     for cutoff in (asof.STANDARD_CUTOFF, asof.LATER_CUTOFF):
         assert (_rows(asof.complete_contacts(tables, cutoff, hot_rows=1))
                 == _rows(asof.complete_contacts(tables, cutoff, hot_rows=None)))
+
+
+def test_backfill_chunks_share_one_hot_count(tables):
+    hot = bridges.hot_parties(tables, hot_rows=3)
+    months = sorted({r[0] for r in bridges.snapshot_bridge(tables).select("snapshot_month").collect()})[:4]
+    salted = bridges.snapshot_bridge(tables, months, hot=hot)
+    plain = bridges.snapshot_bridge(tables, months, hot=None)
+    assert _rows(salted) == _rows(plain)
