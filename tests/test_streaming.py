@@ -48,10 +48,10 @@ def _two_runs(run_dirs, name, parts, start_job):
     start_job()
 
 
-def test_latest_households_resume(spark, sf01, run_dirs):
+def test_latest_households_resume(spark, sf001, run_dirs):
     name = "household_prty_rel"
     cutoff = asof.STANDARD_CUTOFF
-    parts = _chunks(sf01, name, 4)
+    parts = _chunks(sf001, name, 4)
 
     def start():
         jobs.streaming_latest_households(spark, run_dirs["in"], run_dirs["out"], run_dirs["ck"],
@@ -59,12 +59,12 @@ def test_latest_households_resume(spark, sf01, run_dirs):
 
     _two_runs(run_dirs, name, parts, start)
     got = jobs.read_state_table(spark, run_dirs["out"])
-    assert _rows(got) == _rows(asof.latest_households_as_of(Tables(spark, sf01), cutoff))
+    assert _rows(got) == _rows(asof.latest_households_as_of(Tables(spark, sf001), cutoff))
 
 
-def test_link_dedup_emits_each_row_once(spark, sf01, run_dirs):
+def test_link_dedup_emits_each_row_once(spark, sf001, run_dirs):
     name = "prty_phone_contact"
-    parts = _chunks(sf01, name, 4)
+    parts = _chunks(sf001, name, 4)
 
     def start():
         jobs.streaming_link_dedup(spark, run_dirs["in"], run_dirs["out"], run_dirs["ck"],
@@ -72,14 +72,14 @@ def test_link_dedup_emits_each_row_once(spark, sf01, run_dirs):
 
     _two_runs(run_dirs, name, parts, start)
     got = _rows(spark.read.parquet(run_dirs["out"]))
-    want = _rows(Tables(spark, sf01)[name].distinct())
+    want = _rows(Tables(spark, sf001)[name].distinct())
     assert got == want
     assert max(got.values()) == 1
 
 
-def test_monthly_link_counts_resume(spark, sf01, run_dirs):
+def test_monthly_link_counts_resume(spark, sf001, run_dirs):
     name = "household_prty_rel"
-    parts = _chunks(sf01, name, 4)
+    parts = _chunks(sf001, name, 4)
 
     def start():
         jobs.streaming_monthly_link_counts(spark, run_dirs["in"], run_dirs["out"], run_dirs["ck"],
@@ -87,7 +87,7 @@ def test_monthly_link_counts_resume(spark, sf01, run_dirs):
 
     _two_runs(run_dirs, name, parts, start)
     got = {(r.month, r.n_rows) for r in spark.read.parquet(run_dirs["out"]).collect()}
-    links = Tables(spark, sf01)[name]
+    links = Tables(spark, sf001)[name]
     from hublink.functions.months import month_key
     want = {(r.month, r["count"]) for r in
             links.groupBy(month_key("last_update_date").alias("month")).count().collect()}
@@ -111,10 +111,10 @@ def test_contact_bridge_stream_resume(spark, sf001, run_dirs):
     assert _rows(month_rows) == _rows(bridges.monthly_snapshot(tables, "2010-05"))
 
 
-def test_policy_state_ignores_late_older_rows(spark, sf01, run_dirs):
+def test_policy_state_ignores_late_older_rows(spark, sf001, run_dirs):
     name = "auto_policy_hist"
     # Newest changes arrive first, so older rows come late and must change nothing.
-    parts = _chunks(sf01, name, 4, reverse=True)
+    parts = _chunks(sf001, name, 4, reverse=True)
 
     def start():
         jobs.streaming_policy_current_state(spark, run_dirs["in"], run_dirs["out"], run_dirs["ck"],
@@ -122,7 +122,7 @@ def test_policy_state_ignores_late_older_rows(spark, sf01, run_dirs):
 
     _two_runs(run_dirs, name, parts, start)
     got = jobs.read_state_table(spark, run_dirs["out"])
-    hist = Tables(spark, sf01).auto_policy_hist
+    hist = Tables(spark, sf001).auto_policy_hist
     from hublink.operators.recency import current_version
     assert _rows(got) == _rows(current_version(hist, "policy_num", "updated_on"))
 
