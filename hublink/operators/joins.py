@@ -45,22 +45,32 @@ def semi_join_keys(df: DataFrame, key_col: str, key_set: DataFrame | None) -> Da
     return df.join(key_set, F.col(key_col) == F.col(KEY_COL), "left_semi")
 
 
+def _tagged_key(df: DataFrame, key: str, side: int, prefix: str) -> DataFrame:
+    """Join key columns for ``full_join``: (value, tag), with NULL keys made unmatchable.
+
+    A non-NULL key is (key, 0) on both sides.  A NULL key becomes (hash of
+    its row, side), so it matches nothing on the other side and NULL rows
+    spread over tasks by their hash instead of meeting in one.
+    """
+    k = F.col(key)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
+    return (df.withColumn(f"{prefix}_v", F.when(k.isNull(), row_hash).otherwise(k))
+            .withColumn(f"{prefix}_n", F.when(k.isNull(), F.lit(side)).otherwise(F.lit(0))))
+
+
 def full_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
               left_salt: str | None = None, right_salt: str | None = None) -> DataFrame:
     """Full outer equi-join where NULL keys match nothing.
 
-    Rows with a NULL key can only come out unmatched, so they bypass the
-    join: a shuffle would send every one of them to the single task that
-    owns the NULL hash.  The result equals ``left.join(right, l == r, 'full')``.
-    With salt columns the join is on (key, salt) (see ``operators.skew``).
+    The result equals ``left.join(right, l == r, 'full')``.  NULL keys are
+    given side-tagged hashed values (``_tagged_key``), so the join is a single
+    exchange per side, each input is computed once, and NULL-keyed rows are
+    not shuffled into the one task that owns the NULL hash.  With salt
+    columns the join is on (key, salt) (see ``operators.skew``).
     """
-    left_nn = left.where(F.col(left_key).isNotNull())
-    right_nn = right.where(F.col(right_key).isNotNull())
-    cond = F.col(left_key) == F.col(right_key)
+    lt = _tagged_key(left, left_key, 1, "_lk")
+    rt = _tagged_key(right, right_key, 2, "_rk")
+    cond = (F.col("_lk_v") == F.col("_rk_v")) & (F.col("_lk_n") == F.col("_rk_n"))
     if left_salt is not None and right_salt is not None:
         cond = cond & (F.col(left_salt) == F.col(right_salt))
-    joined = left_nn.join(right_nn, cond, "full")
-    left_null = left.where(F.col(left_key).isNull())
-    right_null = right.where(F.col(right_key).isNull())
-    return joined.unionByName(left_null, allowMissingColumns=True).unionByName(
-        right_null, allowMissingColumns=True)
+    return lt.join(rt, cond, "full").drop("_lk_v", "_lk_n", "_rk_v", "_rk_n")
