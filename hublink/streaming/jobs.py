@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hublink.functions.months import month_key, valid_month_key
 from hublink.operators.components import require_checkpoint_dir
+from hublink.operators.joins import DEFAULT_MAX_BROADCAST_KEYS
 from hublink.operators.links import EMAIL, HOUSEHOLD, PHONE, link_rows, resolve_link
 from hublink.operators.recency import current_version, latest_distinct
 from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
@@ -102,6 +103,26 @@ def _state_batch_writer(table_path: str, schema: str,
     return write
 
 
+def _merge_touched(prior: DataFrame, fresh: DataFrame, key: str,
+                   reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(prior ∪ fresh)``, re-reducing only the keys that ``fresh`` touches.
+
+    ``reduce`` must work per key (rows of one key never affect another).
+    The touched keys are counted; within the broadcast bound they are
+    broadcast, the untouched state passes through map-side with no shuffle,
+    and only the touched keys' rows are re-reduced.  Beyond the bound the
+    whole union is reduced.  NULL keys compare equal, as one group.
+    """
+    touched = fresh.select(F.col(key).alias("_touched")).distinct()
+    if touched.count() > DEFAULT_MAX_BROADCAST_KEYS:
+        return reduce(prior.unionByName(fresh))
+    touched = F.broadcast(touched)
+    same = F.col(key).eqNullSafe(F.col("_touched"))
+    rest = prior.join(touched, same, "left_anti")
+    changed = prior.join(touched, same, "left_semi").unionByName(fresh)
+    return rest.unionByName(reduce(changed).select(*prior.columns))
+
+
 LATEST_HOUSEHOLDS_SCHEMA = "rowid_cdh_household string, rowid_cdh_party string, last_update_date string"
 
 
@@ -111,17 +132,18 @@ def streaming_latest_households(spark: SparkSession, folder: str, table_path: st
                                 available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Keep each party's latest household links before ``cutoff`` current as link rows arrive.
 
-    Each micro-batch reduces its own rows to their per-party latest rows,
-    unions them with the current state and reduces again; the union of two
-    per-party maxima is the maximum of the union, so the state always equals
-    the batch result over all rows seen.
+    Each micro-batch reduces its own rows to their per-party latest rows and
+    re-reduces them with the stored rows of the parties it touches; the
+    latest rows of a union are the latest rows of the per-part latest rows,
+    so the state always equals the batch result over all rows seen.
     """
+    def reduce(rows: DataFrame) -> DataFrame:
+        return latest_distinct(rows, "rowid_cdh_party", "rowid_cdh_household", "last_update_date")
+
     def merge(prior: DataFrame, batch: DataFrame) -> DataFrame:
         fresh = latest_distinct(batch, "rowid_cdh_party", "rowid_cdh_household",
-                                "last_update_date", cutoff)
-        both = prior.unionByName(fresh.select(*prior.columns))
-        return latest_distinct(both, "rowid_cdh_party", "rowid_cdh_household",
-                               "last_update_date").select(*prior.columns)
+                                "last_update_date", cutoff).select(*prior.columns)
+        return _merge_touched(prior, fresh, "rowid_cdh_party", reduce).select(*prior.columns)
 
     rows = stream_table(spark, folder, "household_prty_rel", file_glob, max_files_per_trigger).select(
         "rowid_cdh_household", "rowid_cdh_party", "last_update_date")
@@ -141,9 +163,12 @@ def streaming_policy_current_state(spark: SparkSession, folder: str, table_path:
     """
     schema = DECLARED_DDL["auto_policy_hist"]
 
+    def reduce(rows: DataFrame) -> DataFrame:
+        return current_version(rows, "policy_num", "updated_on")
+
     def merge(prior: DataFrame, batch: DataFrame) -> DataFrame:
-        both = prior.unionByName(batch.where(F.col("policy_num").isNotNull()))
-        return current_version(both, "policy_num", "updated_on")
+        fresh = batch.where(F.col("policy_num").isNotNull()).select(*prior.columns)
+        return _merge_touched(prior, fresh, "policy_num", reduce)
 
     rows = stream_table(spark, folder, "auto_policy_hist", file_glob, max_files_per_trigger)
     writer = (rows.writeStream.foreachBatch(_state_batch_writer(table_path, schema, merge))
