@@ -135,3 +135,39 @@ def test_contact_bridge_stream_with_salted_hot_parties(spark, sf001, run_dirs):
                                   file_glob=f"{name}-*.parquet", hot_rows=3)
     out = spark.read.parquet(run_dirs["out"]).select(*bridges.BRIDGE_COLUMNS)
     assert _rows(out) == _rows(bridges.contact_bridge(tables, hot_rows=None))
+
+
+def test_latest_households_stream_hand_made(spark, run_dirs):
+    from hublink.sources.tables import declared_schema
+    cutoff = "2013-01-01 00:00:00"
+    schema = declared_schema("household_prty_rel")
+    names = schema.fieldNames()
+
+    def rows(*links):
+        # Made-up links: (party, household, time); other columns stay NULL.
+        out = []
+        for party, household, ts in links:
+            row = dict.fromkeys(names)
+            row.update(rowid_object="r", rowid_cdh_party=party, rowid_cdh_household=household,
+                       last_update_date=ts)
+            out.append(tuple(row[n] for n in names))
+        return spark.createDataFrame(out, schema)
+
+    batches = [
+        rows(("p1", "h1", "2011-01-01 00:00:00"), (None, "h7", "2011-05-01 00:00:00")),
+        rows(("p1", "h2", "2012-01-01 00:00:00"), ("p1", "h3", "2012-01-01 00:00:00"),
+             (None, "h8", "2011-05-01 00:00:00")),
+        # A late older row and a row on the cutoff change nothing.
+        rows(("p1", "h4", "2010-01-01 00:00:00"), ("p1", "h5", cutoff), ("p2", "h1", None)),
+    ]
+    for i, batch in enumerate(batches):
+        pq.write_table(batch.toArrow(), f"{run_dirs['in']}/household_prty_rel-{i:03d}.parquet")
+        jobs.streaming_latest_households(spark, run_dirs["in"], run_dirs["out"], run_dirs["ck"],
+                                         cutoff, file_glob="*.parquet")
+    import functools
+    whole = functools.reduce(lambda a, b: a.unionByName(b), batches)
+    got = _rows(jobs.read_state_table(spark, run_dirs["out"]))
+    want = _rows(asof.latest_households_as_of(Tables(spark, frames={"household_prty_rel": whole}), cutoff))
+    assert got == want
+    assert got == Counter({("h2", "p1", "2012-01-01 00:00:00"): 1, ("h3", "p1", "2012-01-01 00:00:00"): 1,
+                           ("h7", None, "2011-05-01 00:00:00"): 1, ("h8", None, "2011-05-01 00:00:00"): 1})
