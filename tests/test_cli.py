@@ -50,3 +50,20 @@ def test_schema_gate_blocks_jobs(spark, sf001, scratch_dir):
     from hublink.plans.quality import SchemaMismatch
     with pytest.raises(SchemaMismatch):
         cli.run(["--tables", folder, "fanout"], spark)
+
+
+def test_backfill_distinct_and_validation_jobs(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "backfill")
+    first = cli.run(["--tables", sf001, "backfill", "--output", out, "--months-per-job", "40"], spark)
+    assert first["months_written"]
+    again = cli.run(["--tables", sf001, "backfill", "--output", out], spark)
+    assert again["months_written"] == []
+    tables = Tables(spark, sf001)
+    assert spark.read.parquet(out).count() == bridges.snapshot_bridge(tables).count()
+
+    cli.run(["--tables", sf001, "distinct-bridge", "--name", "cli_distinct"], spark)
+    assert spark.table("cli_distinct").count() == bridges.distinct_bridge(tables).count()
+
+    checked = os.path.join(scratch_dir, "checked")
+    cli.run(["--tables", sf001, "validate-links", "--output", checked], spark)
+    assert spark.read.parquet(os.path.join(checked, "validated", "prty_email")).count() > 0
