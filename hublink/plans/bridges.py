@@ -150,22 +150,28 @@ def _person_chain(tables: Tables, month: str | None, hot_rows: int | None,
         party = party.where(in_month("create_date", month))
     anchor = party.select(F.col("create_date").alias("Customer_create_date"),
                           F.col("rowid_object").alias("Party_id"))
-    persons = (tables.person.where(F.col("party_id").isNotNull())
-               .select(F.col("party_id").alias("_person_party"),
-                       F.col("rowid_object").alias("person_id")))
+    # With a month, its party keys (counted, broadcast under a bound) drop
+    # other parties' rows before the entity joins, as in the monthly snapshot.
+    party_keys = small_key_set(anchor, "Party_id") if month is not None else None
+    persons = semi_join_keys(
+        tables.person.where(F.col("party_id").isNotNull())
+        .select(F.col("party_id").alias("_person_party"), F.col("rowid_object").alias("person_id")),
+        "_person_party", party_keys)
     hot = None
     if hot_rows is not None:
-        hot = hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, hot_rows,
-                       source=tables[HOUSEHOLD.link_table])
-    households = resolve_link(tables, HOUSEHOLD, "inner", row_ids=hot is not None).withColumnRenamed(
-        "Household_id", "household_id")
-    branches = [(persons, "_person_party"), (resolve_link(tables, PHONE, "inner"), PHONE.party_key),
+        hot = hot_keys(semi_join_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, party_keys),
+                       HOUSEHOLD.party_key, hot_rows, source=tables[HOUSEHOLD.link_table])
+    households = resolve_link(tables, HOUSEHOLD, "inner", party_keys,
+                              row_ids=hot is not None).withColumnRenamed("Household_id", "household_id")
+    branches = [(persons, "_person_party"),
+                (resolve_link(tables, PHONE, "inner", party_keys), PHONE.party_key),
                 (households, HOUSEHOLD.party_key)]
     columns = list(PERSON_BRIDGE_COLUMNS)
     if with_emails:
         # party_emails repeats an address once per version of its party,
         # and that multiplicity is part of the result.
-        emails = party_emails(tables).withColumnRenamed("rowid_object", "_email_party")
+        emails = semi_join_keys(party_emails(tables).withColumnRenamed("rowid_object", "_email_party"),
+                                "_email_party", party_keys)
         branches.append((emails, "_email_party"))
         columns.append("email_addr_nm")
     joined = join_branches(anchor, "Party_id", branches, "inner", hot, spread_at=2,

@@ -75,3 +75,9 @@ def test_backfill_chunks_share_one_hot_count(tables):
     salted = bridges.snapshot_bridge(tables, months, hot=hot)
     plain = bridges.snapshot_bridge(tables, months, hot=None)
     assert _rows(salted) == _rows(plain)
+
+
+def test_person_bridges_for_one_month(tables):
+    month_rows = _rows(bridges.person_email_bridge(tables, "2010-05", hot_rows=3))
+    whole = bridges.person_email_bridge(tables, hot_rows=None)
+    assert month_rows == _rows(whole.where(whole.Customer_create_date.startswith("2010-05")))
