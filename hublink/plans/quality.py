@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,21 +169,19 @@ def write_validated_links(spark: SparkSession, source_path: str, output_path: st
     columns) go to ``<output>/validated/<table>``; quarantined rows, with
     ``link_table`` and ``reason``, go to ``<output>/quarantine`` partitioned by
     table.  Every output is overwritten, so a rerun replaces rather than
-    appends.  Each table is classified once and read back from the written
-    output, so the raw scan is not repeated per output.
+    appends.  Each table is classified once and kept (memory and disk) for
+    its two writes; a lost block is recomputed from the scan.
     """
     tables = Tables(spark, source_path, use_declared_schema=True)
     base = output_path.rstrip("/")
     for name in names:
-        classified = classify_link_rows(tables, name)
-        staged = f"{base}/_staging/{name}"
-        classified.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
+        rows = classify_link_rows(tables, name).persist(StorageLevel.MEMORY_AND_DISK)
         (rows.where(F.col("reason").isNull()).drop("reason")
          .write.mode("overwrite").parquet(f"{base}/validated/{name}"))
         (rows.where(F.col("reason").isNotNull()).withColumn("link_table", F.lit(name))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("link_table").parquet(f"{base}/quarantine"))
+        rows.unpersist()
 
 
 # -- declared schemas -------------------------------------------------------------------
