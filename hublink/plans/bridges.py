@@ -37,6 +37,7 @@ def _party_anchor(tables: Tables, party_filter: Column | None) -> DataFrame:
                         F.col("rowid_object").alias("People_id"))
 
 
+# Default for ``hot``: the bridge counts its hot parties itself.
 _COUNT_HOT = object()
 
 
