@@ -70,3 +70,19 @@ def test_hot_parties_are_salted(spark, tables):
     plan = _plan(bridges.contact_bridge(tables, hot_rows=10))
     assert "xxhash64" in plan and "explode" in plan
     assert "xxhash64" not in _plan(bridges.contact_bridge(tables, hot_rows=None))
+
+
+def test_month_keys_filter_link_rows_before_any_shuffle(tables):
+    plan = _plan(bridges.monthly_snapshot(tables, "2010-05"))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_point_in_time_bridge_reads_each_link_table_twice_at_most(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(asof.bridge_as_of(Tables(spark, sf001), asof.STANDARD_CUTOFF))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for table in ("household_prty_rel", "prty_phone_contact", "prty_email"):
+        # One scan for the rows, one for the newest time per party.
+        assert plan.count(f"{table}.parquet") <= 2, table
