@@ -14,6 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from hublink.functions.months import validate_month
+from hublink.functions.values import validate_cutoff
 from hublink.plans import asof, audit
 from hublink.plans.quality import require_declared_schemas, write_validated_links
 from hublink.sources import sinks
@@ -59,6 +60,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     args = _parser().parse_args(argv)
     if args.job == "monthly-snapshot":
         validate_month(args.month)
+    if args.job == "bridge-as-of":
+        validate_cutoff(args.cutoff)
     spark = spark or SparkSession.builder.appName(f"hublink-{args.job}").getOrCreate()
     tables = Tables(spark, args.tables)
     if args.job == "validate-links":

@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,14 +18,28 @@ PADDED_KEY_PATTERN = r"^[0-9]{1,14} *$"
 KEY_WIDTH = 14
 
 
+_TIME_TEXT_RE = re.compile(TIME_TEXT_PATTERN)
+
+
+def validate_cutoff(cutoff: str) -> str:
+    """Return ``cutoff`` if it is a time text ``yyyy-MM-dd HH:mm:ss``, else raise ``ValueError``.
+
+    Times are compared as text, so a cutoff in another form would silently
+    compare wrongly.
+    """
+    if not isinstance(cutoff, str) or _TIME_TEXT_RE.fullmatch(cutoff) is None:
+        raise ValueError(f"cutoff must be 'yyyy-MM-dd HH:mm:ss', got {cutoff!r}")
+    return cutoff
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def before(time_col: Column | str, cutoff: str) -> Column:
-    """Strictly before the cutoff, comparing the stored time text; NULL times are excluded."""
+    """Strictly before the (validated) cutoff, comparing the stored time text; NULL times are excluded."""
     c = _c(time_col)
-    return c.isNotNull() & (c < F.lit(cutoff))
+    return c.isNotNull() & (c < F.lit(validate_cutoff(cutoff)))
 
 
 def is_time_text(col: Column | str) -> Column:

@@ -15,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hublink.functions.values import before
+from hublink.functions.values import before, validate_cutoff
 
 
 def _qualifying(df: DataFrame, ts: str, cutoff: str | None) -> DataFrame:
-    return df.where(before(ts, cutoff)) if cutoff is not None else df.where(F.col(ts).isNotNull())
+    if cutoff is None:
+        return df.where(F.col(ts).isNotNull())
+    return df.where(before(ts, validate_cutoff(cutoff)))
 
 
 def _key_parts(col: str) -> tuple[F.Column, F.Column]:

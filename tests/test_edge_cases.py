@@ -169,3 +169,11 @@ def test_any_link_rows_is_a_sub_multiset(spark, data_root):
         sample = _rows(audit.any_link_rows(t, n))
         assert sum(sample.values()) == min(n, sum(table.values()))
         assert not sample - table
+
+
+@pytest.mark.parametrize("cutoff", ["2013-01-01", "2013-1-1 00:00:00", "01/01/2013 00:00:00", ""])
+def test_malformed_cutoffs_are_rejected(tables, cutoff):
+    with pytest.raises(ValueError):
+        asof.latest_households_as_of(tables, cutoff)
+    with pytest.raises(ValueError):
+        asof.bridge_as_of(tables, cutoff)
