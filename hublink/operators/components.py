@@ -3,11 +3,12 @@
 Alternating large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) converge in a logarithmic
 number of rounds.  Each step is a grouped minimum plus a join on the node
-key; no step collects a node's neighbourhood, so a hub node (a household
-linking a tenth of all parties) is aggregated map-side and its edges are
-split across tasks by adaptive skew handling.  Each round's edge set is
-written as a table under the session's ``spark.checkpoint.dir`` (a shared
-folder) and read back, which cuts the lineage.
+key; no step collects a node's neighbourhood.  A hub node (a household
+linking a tenth of all parties) is aggregated map-side, and the join gives
+its edges a shuffle of their own, which adaptive execution can split.  Each
+round's edge set is written as a table under the session's
+``spark.checkpoint.dir`` (a shared folder) and read back, which cuts the
+lineage; the round before it is then removed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hublink.operators.skew import join_per_key
+
 DEFAULT_MAX_ROUNDS = 64
 
 
@@ -44,6 +47,13 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def remove_folder(df: DataFrame, folder: str) -> None:
+    """Delete a folder that this run wrote."""
+    sc = df.sparkSession.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     """Distinct edges as ``(hi, lo)`` with hi > lo; self-loops dropped."""
     return (edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
@@ -55,7 +65,7 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Connect each larger neighbour v of u to the smallest node of u's neighbourhood.
-    moved = both.where(F.col("v") > F.col("u")).join(mins, "u").select(
+    moved = join_per_key(both.where(F.col("v") > F.col("u")), mins, "u").select(
         F.col("v").alias("src"), F.col("m").alias("dst"))
     return _oriented(moved)
 
@@ -63,7 +73,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
     # Connect u and each smaller neighbour of u to the smallest of them.
-    moved = e.join(mins, "hi").select(F.col("lo").alias("src"), F.col("m").alias("dst"))
+    moved = join_per_key(e, mins, "hi").select(F.col("lo").alias("src"), F.col("m").alias("dst"))
     centre = mins.select(F.col("hi").alias("src"), F.col("m").alias("dst"))
     return _oriented(moved.unionByName(centre))
 
@@ -83,7 +93,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the smallest node.
 
-    ``edges`` has string columns ``src`` and ``dst`` (no NULLs).  Nodes on
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type (no NULLs).  Nodes on
     no edge are not returned; callers add them as their own components.
     Each round's edge set is written under a fresh folder of the session's
     checkpoint directory.
@@ -92,6 +102,7 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     e = _materialize(_oriented(edges), f"{work}/round-0")
     for round_no in range(1, max_rounds + 1):
         e = _materialize(_small_star(_large_star(e)), f"{work}/round-{round_no}")
+        remove_folder(e, f"{work}/round-{round_no - 1}")
         if _is_star_forest(e):
             break
     else:

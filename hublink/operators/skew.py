@@ -53,6 +53,19 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
     return F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
 
 
+def join_per_key(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``summary`` (one row per ``key``), so that a hot key's rows can be split.
+
+    A summary that was grouped by the key keeps that partitioning, and a join on the key alone would
+    reuse it and hold each key in one task.  The key's hash as a second join key makes both sides
+    shuffle for this join, which adaptive execution can split: a hot key's rows go to several tasks,
+    each with its own copy of the one summary row.
+    """
+    tag = "_key_hash"
+    return rows.withColumn(tag, F.xxhash64(key)).join(
+        summary.withColumn(tag, F.xxhash64(key)), [key, tag], how).drop(tag)
+
+
 def _with_buckets(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     joined = df.join(hot, F.col(key) == F.col(_HOT_KEY), "left").drop(_HOT_KEY)
     return joined.withColumn(_BUCKETS, F.coalesce(F.col(_BUCKETS), F.lit(1)))
