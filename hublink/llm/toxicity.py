@@ -37,6 +37,8 @@ SEED = 42
 # Windows scored at once, and words whose inputs a worker keeps.
 BLOCK = 512
 MEMO_WORDS = 300_000
+# Words whose inputs are computed at once in training.
+VOCABULARY_BLOCK = 20_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*_-"
 
 
@@ -209,7 +211,9 @@ def train(texts: list[str], toxic: list[int], epochs: int = EPOCHS, seed: int =
     step = 0
     for epoch in range(epochs):
         if epoch and epoch % 3 == 0:
-            table = np.concatenate([np.zeros((2, 1, 3 * UNITS), np.float32), net.gates(net.inputs((words, grams, starts)))], axis=1)
+            parts = [slice(i, i + VOCABULARY_BLOCK) for i in range(0, len(words), VOCABULARY_BLOCK)]
+            table = np.concatenate([np.zeros((2, 1, 3 * UNITS), np.float32), *(
+                net.gates(net.inputs((words[p], grams[starts[p][0]:stops[p][-1]], starts[p] - starts[p][0]))) for p in parts)], axis=1)
             suspicion = net.score_words(table, places)
         worst = np.lexsort((-suspicion, owner))[first]
         others = rng.choice(np.flatnonzero(labels[owner] == 0), len(worst))
