@@ -38,7 +38,7 @@ NEVER = np.iinfo(np.int64).max
 # Exact merging scans words of up to this many bytes and keeps a queue for longer ones.
 SCAN_BYTES = 64
 # Encoded words kept between texts, per worker.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 250_000
 
 
 def _byte_characters() -> dict[int, int]:
@@ -179,12 +179,13 @@ class Vocabulary:
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 32-bit little-endian bytes; special tokens in a text become their ids."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
         # Texts between special tokens stand at even places, the special tokens themselves at odd ones.
         pieces = [self.specials.split(t or "") for t in texts]
         chunks = [[self._chunks(p) for p in parts[::2]] for parts in pieces]
-        self._learn(list({c for parts in chunks for p in parts for c in p}.difference(self.memo)))
+        used = {c for parts in chunks for p in parts for c in p}
+        self._learn(list(used.difference(self.memo)))
+        if len(self.memo) > MEMO_WORDS:
+            self.memo = {c: self.memo[c] for c in used}
         known, found = self.memo.__getitem__, []
         for parts, cut in zip(pieces, chunks, strict=True):
             ids = [b"".join(map(known, c)) for c in cut]

@@ -27,8 +27,8 @@ from hublink.llm.common import materialize, read_table, text_slices
 MIN_BYTES = 400
 ANCHOR_BYTES = 100
 # Starts looked at together in one text, and bytes of runs whose suffixes are sorted together.
-PIECE = 1 << 20
-SORT_BYTES = 4 << 20
+PIECE = 1 << 19
+SORT_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)

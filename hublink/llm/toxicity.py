@@ -36,7 +36,7 @@ EPOCHS = 8
 SEED = 42
 # Windows scored at once, and words whose inputs a worker keeps.
 BLOCK = 512
-MEMO_WORDS = 300_000
+MEMO_WORDS = 150_000
 # Words whose inputs are computed at once in training.
 VOCABULARY_BLOCK = 20_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*_-"
