@@ -14,7 +14,7 @@ order of position, the previous smaller position of a repeat is its neighbour in
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +208,20 @@ def cut_passages(text: bytes, places: list[dict] | None, size: int) -> tuple[byt
     return b"".join([*kept, text[at:]]), stretches
 
 
+def _cut_documents(docs: DataFrame, size: int, keep_first: bool, schema: StructType,
+                   write: Callable[[pa.RecordBatch, list[tuple[bytes, int]]], pa.RecordBatch]) -> DataFrame:
+    """Rows that ``write`` makes of each slice of ``docs`` and of what is left of its texts."""
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    places = _by_document(_passages(keyed.select("doc_id", "_text_hash", "text"), size, keep_first), "first", "last")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = part["text"].cast(pa.binary()).to_pylist()
+            yield write(part, [cut_passages(t or b"", p, size) for t, p in zip(texts, part["places"].to_pylist(), strict=True)])
+
+    return _with_places(keyed, places, "left").select(*docs.columns, "places").mapInArrow(cut, schema)
+
+
 def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, keep_first: bool = True) -> DataFrame:
     """``docs`` with ``kept`` (the UTF-8 bytes left of ``text``) and ``n_spans`` (stretches removed).
 
@@ -215,22 +229,16 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, keep_first: bool = Tr
     removed.  With ``keep_first`` the first place, by ``doc_id``, stays.  Passages may overlap, and are
     judged on the texts as given.  Null texts count as empty, and texts shorter than ``size`` stay.
     Repeated rows are the same place twice if the first is kept, and copies of each other if not.
+    Columns of the new ones' names are replaced.
     """
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    places = _by_document(_passages(keyed.select("doc_id", "_text_hash", "text"), size, keep_first), "first", "last")
-    columns = [c for c in docs.columns if c not in ("kept", "n_spans")]
-    fields = [docs.schema[c] for c in columns]
+    docs = docs.drop("kept", "n_spans")
+    columns = docs.columns
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            texts = part["text"].cast(pa.binary()).to_pylist()
-            left = [cut_passages(t or b"", p, size) for t, p in zip(texts, part["places"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(part[c] for c in columns), pa.array([k for k, _ in left], pa.binary()), pa.array([n for _, n in left], pa.int64())],
-                [*columns, "kept", "n_spans"])
+    def write(part: pa.RecordBatch, left: list[tuple[bytes, int]]) -> pa.RecordBatch:
+        return (part.select(columns).append_column("kept", pa.array([k for k, _ in left], pa.binary()))
+                .append_column("n_spans", pa.array([n for _, n in left], pa.int64())))
 
-    schema = StructType([*fields, StructField("kept", BinaryType()), StructField("n_spans", LongType())])
-    return _with_places(keyed, places, "left").select(*columns, "places").mapInArrow(cut, schema)
+    return _cut_documents(docs, size, keep_first, StructType([*docs.schema.fields, StructField("kept", BinaryType()), StructField("n_spans", LongType())]), write)
 
 
 def rewrite_without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
@@ -240,13 +248,12 @@ def rewrite_without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame
     """
     columns = docs.columns
 
-    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            kept = [k.decode("utf-8", "ignore") if given else None
-                    for given, k in zip(part["text"].is_valid().to_pylist(), part["kept"].to_pylist(), strict=True)]
-            yield part.select(columns).set_column(columns.index("text"), "text", pa.array(kept, pa.string()))
+    def write(part: pa.RecordBatch, left: list[tuple[bytes, int]]) -> pa.RecordBatch:
+        given = part["text"].is_valid().to_pylist()
+        texts = pa.array([kept.decode("utf-8", "ignore") if known else None for known, (kept, _) in zip(given, left, strict=True)], pa.string())
+        return part.select(columns).set_column(columns.index("text"), "text", texts)
 
-    return remove_repeats(docs, size).select(*columns, "kept").mapInArrow(whole, docs.schema)
+    return _cut_documents(docs, size, True, docs.schema, write)
 
 
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,15 +184,21 @@ class Network:
 def train(texts: list[str], toxic: list[int], epochs: int = EPOCHS, seed: int = SEED) -> Network:
     """Fit a network to whole texts and their labels (1: toxic)."""
     net, rng, labels = Network.start(seed), np.random.default_rng(seed), np.array(toxic, dtype=np.float32)
-    split = [t.lower().split() for t in texts]
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
+    vocabulary: dict[str, int] = {}
+    windows = []
+    for text in texts:
+        ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in text.lower().split()] + [0], dtype=np.int32)
+        windows.append(ids[window_places(len(ids) - 1)])
     if not vocabulary or len(set(toxic)) < 2:
         net.weights["out"][:] = 0
         net.weights["base"][0] = 4.0 * (2 * labels.mean() - 1) if len(labels) else -4.0
         return net
-    words, grams, starts = word_features(list(vocabulary))
+    distinct = list(vocabulary)
+    parts = [word_features(distinct[i:i + VOCABULARY_BLOCK]) for i in range(0, len(distinct), VOCABULARY_BLOCK)]
+    words, grams = (np.concatenate([p[i] for p in parts]).astype(np.int32) for i in (0, 1))
+    before = np.cumsum([0, *(len(p[1]) for p in parts)])
+    starts = np.concatenate([p[2] + n for p, n in zip(parts, before[:-1], strict=True)])
     stops = np.append(starts[1:], len(grams))
-    windows = [np.append([vocabulary[w] for w in s], 0).astype(np.int64)[window_places(len(s))] for s in split]
     owner = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
     places = np.concatenate(windows)
     first = np.searchsorted(owner, np.arange(len(windows)))
@@ -204,7 +210,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = EPOCHS, seed: int =
         if len(known):
             seen[label, np.unique(np.concatenate([grams[a:b] for a, b in zip(starts[known], stops[known], strict=True)]))] += 1
     share = (seen + 0.5) / (np.array([[np.sum(labels == 0)], [np.sum(labels == 1)]]) + 1)
-    telling = np.append(0, np.maximum.reduceat((share[1] * np.log(share[1] / share[0]))[grams], starts))
+    telling = np.append(0, np.maximum.reduceat((share[1] * np.log(share[1] / share[0])).astype(np.float32)[grams], starts))
     suspicion = telling[places].max(axis=1)
 
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in net.weights.items()}
