@@ -224,7 +224,8 @@ def train(texts: list[str], toxic: list[int], epochs: int = EPOCHS, seed: int =
         worst = np.lexsort((-suspicion, owner))[first]
         others = rng.choice(np.flatnonzero(labels[owner] == 0), len(worst))
         chosen = rng.permutation(np.concatenate([worst, others]))
-        for batch in np.array_split(chosen, max(1, len(chosen) // 128)):
+        # Few texts go in smaller batches, so that they teach in as many steps.
+        for batch in np.array_split(chosen, max(1, len(chosen) // 128, min(40, len(chosen) // 8))):
             step += 1
             ids, where = np.unique(places[batch], return_inverse=True)
             where = where.reshape(places[batch].shape)
