@@ -65,16 +65,17 @@ def _trigger(writer, available_now: bool, interval: str | None):
 #
 # A state table lives in two slots, ``slot=0`` and ``slot=1``.  Batch n reads
 # the slot written by batch n-1 and overwrites slot n % 2, then records n in
-# ``_current``.  Replaying batch n after a failure finds slot (n-1) % 2 intact
-# and rewrites the same slot, so no change is lost or applied twice, and
-# readers always see the last completed version.
+# the slot's own marker, ``_current/slot=...``.  Replaying batch n after a
+# failure, even one while its marker was written, finds slot (n-1) % 2 and that
+# slot's marker intact, so no change is lost or applied twice, and readers
+# always see the last completed version.
 
 def _current_slot(spark: SparkSession, table_path: str) -> int | None:
     try:
         rows = spark.read.parquet(f"{table_path}/_current").collect()
     except AnalysisException:
         return None
-    return rows[0].slot if rows else None
+    return max(rows, key=lambda r: r.batch_id).slot if rows else None
 
 
 def read_state_table(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
@@ -91,15 +92,15 @@ def _state_batch_writer(table_path: str, schema: str,
                         merge: Callable[[DataFrame, DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = batch_id - 1
-        if previous >= 0 and _current_slot(spark, table_path) is not None:
-            prior = spark.read.parquet(f"{table_path}/slot={previous % 2}")
+        # Only the first batch starts from nothing; a later one fails if its predecessor's state is gone.
+        if batch_id > 0:
+            prior = spark.read.parquet(f"{table_path}/slot={(batch_id - 1) % 2}")
         else:
             prior = spark.createDataFrame([], schema)
         merged = merge(prior, batch)
         merged.write.mode("overwrite").parquet(f"{table_path}/slot={batch_id % 2}")
-        (spark.createDataFrame([(batch_id, batch_id % 2)], "batch_id long, slot int")
-         .coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_current"))
+        (spark.createDataFrame([(batch_id,)], "batch_id long")
+         .coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_current/slot={batch_id % 2}"))
     return write
 
 

@@ -8,6 +8,7 @@ resumes from the same checkpoint.
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -171,3 +172,16 @@ def test_latest_households_stream_hand_made(spark, run_dirs):
     assert got == want
     assert got == Counter({("h2", "p1", "2012-01-01 00:00:00"): 1, ("h3", "p1", "2012-01-01 00:00:00"): 1,
                            ("h7", None, "2011-05-01 00:00:00"): 1, ("h8", None, "2011-05-01 00:00:00"): 1})
+
+
+def test_state_survives_a_stop_while_the_marker_is_written(spark, scratch_dir):
+    """A replayed batch starts from its predecessor's state, not from nothing."""
+    table = os.path.join(scratch_dir, "state")
+    write = jobs._state_batch_writer(table, "k long", lambda prior, batch: prior.unionByName(batch))
+    batches = [spark.createDataFrame([(i,)], "k long") for i in range(3)]
+    for i in (0, 1, 2):
+        write(batches[i], i)
+    shutil.rmtree(os.path.join(table, "_current", "slot=0"))
+    assert sorted(r.k for r in jobs.read_state_table(spark, table).collect()) == [0, 1]
+    write(batches[2], 2)
+    assert sorted(r.k for r in jobs.read_state_table(spark, table).collect()) == [0, 1, 2]
