@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from hublink.functions.months import validate_month
 from hublink.functions.values import validate_cutoff
 from hublink.plans import asof, audit
-from hublink.plans.quality import require_declared_schemas, write_validated_links
+from hublink.plans.quality import LINK_TABLES, require_declared_schemas, write_validated_links
 from hublink.sources import sinks
 from hublink.sources.tables import Tables
 
@@ -65,6 +65,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     spark = spark or SparkSession.builder.appName(f"hublink-{args.job}").getOrCreate()
     tables = Tables(spark, args.tables)
     if args.job == "validate-links":
+        require_declared_schemas(tables, LINK_TABLES)
         write_validated_links(spark, args.tables, args.output)
         return {"job": args.job, "output": args.output}
     require_declared_schemas(tables, _BRIDGE_TABLES)

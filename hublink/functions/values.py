@@ -14,7 +14,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_INT_PATTERN = r"^[0-9]{8}$"
 # A stored key: 1 to 14 ASCII digits, then spaces up to exactly 14 characters.
-PADDED_KEY_PATTERN = r"^[0-9]{1,14} *$"
+PADDED_KEY_PATTERN = r"^[0-9]{1,14} *\z"
 KEY_WIDTH = 14
 
 
@@ -92,6 +92,6 @@ def phone_key(area_col: Column | str, num_col: Column | str) -> Column:
 
 
 def normalized_email(col: Column | str) -> Column:
-    """Address with surrounding white space removed and Unicode lower-casing; NULL if empty."""
-    trimmed = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    """Address with surrounding white space of any script removed and Unicode lower-casing; NULL if empty."""
+    trimmed = F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
     return F.when(trimmed != F.lit(""), F.lower(trimmed))

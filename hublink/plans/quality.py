@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,20 +167,18 @@ def write_validated_links(spark: SparkSession, source_path: str, output_path: st
     Each link table is read with its declared schema.  Clean rows (all
     columns) go to ``<output>/validated/<table>``; quarantined rows, with
     ``link_table`` and ``reason``, go to ``<output>/quarantine`` partitioned by
-    table.  Every output is overwritten, so a rerun replaces rather than
-    appends.  Each table is classified once and kept (memory and disk) for
-    its two writes; a lost block is recomputed from the scan.
+    table.  Each table's folders are overwritten even if no row goes there, so a
+    rerun replaces rather than appends.  The rules need no shuffle, so each
+    write scans the table anew.
     """
     tables = Tables(spark, source_path, use_declared_schema=True)
     base = output_path.rstrip("/")
     for name in names:
-        rows = classify_link_rows(tables, name).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = classify_link_rows(tables, name)
         (rows.where(F.col("reason").isNull()).drop("reason")
          .write.mode("overwrite").parquet(f"{base}/validated/{name}"))
-        (rows.where(F.col("reason").isNotNull()).withColumn("link_table", F.lit(name))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("link_table").parquet(f"{base}/quarantine"))
-        rows.unpersist()
+        (rows.where(F.col("reason").isNotNull())
+         .write.mode("overwrite").parquet(f"{base}/quarantine/link_table={name}"))
 
 
 # -- declared schemas -------------------------------------------------------------------

@@ -8,6 +8,8 @@ never touched.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,43 +56,48 @@ def save_distinct_bridge(tables: Tables, name: str, overwrite: bool = False,
     save_table(distinct_bridge(tables), name, overwrite, path)
 
 
-def snapshot_months(tables: Tables) -> list[str]:
-    """Valid creation months present in ``party``, sorted.
-
-    The result has at most one entry per calendar month, so collecting it is
-    bounded regardless of table size.
-    """
+def _month_sizes(tables: Tables) -> dict[str, int]:
+    """Party rows of each valid creation month: one entry per calendar month at most, however large the table."""
     month = valid_month_key("create_date")
-    rows = tables.party.select(month.alias("m")).where(F.col("m").isNotNull()).distinct().collect()
-    return sorted(r.m for r in rows)
+    rows = tables.party.select(month.alias("m")).where(F.col("m").isNotNull()).groupBy("m").count().collect()
+    return {r["m"]: r["count"] for r in sorted(rows)}
+
+
+def snapshot_months(tables: Tables) -> list[str]:
+    """Valid creation months present in ``party``, sorted."""
+    return list(_month_sizes(tables))
 
 
-def _committed_months(spark: SparkSession, marker: str) -> set[str]:
+def _committed_months(spark: SparkSession, marker: str) -> dict[str, int]:
+    """Party rows that each recorded month had when it was last written."""
     try:
-        return {r.month for r in spark.read.parquet(marker).select("month").distinct().collect()}
+        latest = spark.read.parquet(marker).groupBy("month").agg(F.max_by("party_rows", "written_at").alias("party_rows"))
     except AnalysisException:
-        return set()
+        return {}
+    return {r.month: r.party_rows for r in latest.collect()}
 
 
 def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 12,
-                       months: list[str] | None = None) -> list[str]:
+                       months: list[str] | None = None, rewrite: bool = False) -> list[str]:
     """Write every creation month's snapshot into one table partitioned by ``snapshot_month``.
 
     Months are written in jobs of ``months_per_job``.  Each job replaces
     exactly its own month partitions (dynamic partition overwrite) and then
     records its months in ``<output>/_committed_months``.  A restart skips
-    recorded months; a job interrupted before recording is simply rewritten,
-    which replaces rather than duplicates its partitions.  Returns the months
-    written by this call.
+    recorded months, unless their number of party rows has changed since; a job
+    interrupted before recording is simply written again, which replaces its
+    partitions.  With ``rewrite`` recorded months are written again too (new
+    links don't change a month's party rows), and a month that has no rows any
+    more is emptied.  Returns the months written by this call.
     """
     spark = tables.spark
     base = output_path.rstrip("/")
     marker = f"{base}/_committed_months"
-    wanted = months if months is not None else snapshot_months(tables)
-    for m in wanted:
+    for m in months or []:
         validate_month(m)
-    done = _committed_months(spark, marker)
-    pending = [m for m in wanted if m not in done]
+    done, sizes = _committed_months(spark, marker), _month_sizes(tables)
+    wanted = months if months is not None else sorted({*sizes, *done})
+    pending = [m for m in wanted if rewrite or done.get(m) != sizes.get(m, 0)]
     written: list[str] = []
     # Hot parties are counted once over all links and reused by every chunk.
     hot = hot_parties(tables) if pending else None
@@ -99,7 +106,11 @@ def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 1
         rows = snapshot_bridge(tables, chunk, hot=hot)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_month").parquet(base))
-        spark.createDataFrame([(m,) for m in chunk], "month string").write.mode("append").parquet(marker)
+        # A partition without new rows is not overwritten above.
+        for m in chunk:
+            if m in done and m not in sizes:
+                rows.where("false").drop("snapshot_month").write.mode("overwrite").parquet(f"{base}/snapshot_month={m}")
+        spark.createDataFrame([(m, sizes.get(m, 0), time.time()) for m in chunk], "month string, party_rows long, written_at double").write.mode("append").parquet(marker)
         written += chunk
     return written
 

@@ -15,6 +15,9 @@ def _data_root() -> str | None:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library too.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])
     scratch = tempfile.mkdtemp(prefix="hublink-tests-")
     session = (
         SparkSession.builder.master("local[*]")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hublink.plans import asof, bridges, quality
 from hublink.sources import sinks
@@ -85,14 +86,36 @@ def test_backfill_resumes_without_duplicates(spark, small, scratch_dir):
         assert _rows(part) == _rows(bridges.monthly_snapshot(small, month))
 
 
-def test_backfill_rewrite_of_one_month_leaves_others(spark, small, scratch_dir):
+def test_backfill_brings_one_month_up_to_date(spark, small, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "backfill_one")
     sinks.backfill_snapshots(small, out)
     before = _rows(sinks.read_backfill(spark, out))
     month = sinks.snapshot_months(small)[0]
-    (bridges.snapshot_bridge(small, [month]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month").parquet(out))
+    assert sinks.backfill_snapshots(small, out, months=[month], rewrite=True) == [month]
     assert _rows(sinks.read_backfill(spark, out)) == before
+    # A party arrives late for the month, then all of its parties go.
+    in_month = small.party.create_date.startswith(month)
+    others = {r: n for r, n in before.items() if r[-1] != month}
+    late = Tables(spark, sf001, {"party": small.party.unionByName(small.party.where(in_month).limit(1))})
+    assert sinks.backfill_snapshots(late, out) == [month]
+    after = _rows(sinks.read_backfill(spark, out))
+    assert after.total() > before.total() and {r: n for r, n in after.items() if r[-1] != month} == others
+    gone = Tables(spark, sf001, {"party": small.party.where(~in_month | small.party.create_date.isNull())})
+    assert sinks.backfill_snapshots(gone, out) == [month]
+    assert _rows(sinks.read_backfill(spark, out)) == others
+
+
+def test_quarantine_is_emptied_by_a_clean_source(spark, sf001, scratch_dir):
+    names, columns = quality.LINK_TABLES, Tables(spark, sf001, use_declared_schema=True)
+    for source, key in (("first", "1234567890123\n"), ("second", "1234567890123 ")):
+        for name in names:
+            rows = columns[name].limit(1)
+            key_columns = [c for c in rows.columns if c == "rowid_object" or c in ("party_id", "rowid_cdh_party", "rowid_cdh_household", "phone_contact_id", "email_id", "addr_id")]
+            rows = rows.withColumns({c: F.lit(key) for c in key_columns}).withColumn("last_update_date", F.lit("2010-01-01 00:00:00"))
+            rows.write.parquet(f"{scratch_dir}/{source}/{name}.parquet")
+        quality.write_validated_links(spark, f"{scratch_dir}/{source}", f"{scratch_dir}/out")
+        bad = spark.read.parquet(f"{scratch_dir}/out/quarantine").count()
+        assert bad == (len(names) if source == "first" else 0)
 
 
 def test_validated_links_are_replaced_on_rerun(spark, sf001, scratch_dir):
