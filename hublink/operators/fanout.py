@@ -3,9 +3,9 @@
 The contact bridge multiplies a party's branches.  Its size per party is
 the product of branch sizes, and each branch size is a sum over link rows
 of the matching entity rows.  Everything here is a grouped count joined on
-one key: partial aggregation runs before every shuffle, so a hot key (the
-catch-all household, a party with thousands of links) never gathers its
-rows into one task.
+one key.  Partial aggregation runs before every shuffle, and what is left of
+a hot key (one row per party of the catch-all household) is joined in a
+shuffle that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hublink.operators.links import Link, link_rows
+from hublink.operators.skew import join_per_key
 from hublink.sources.tables import Tables
 
 
@@ -34,8 +35,8 @@ def branch_sizes(tables: Tables, link: Link, how: str = "left") -> DataFrame:
     if link.entity_table is None:
         weight: Column = F.col("_n")
     else:
-        entity = key_counts(tables[link.entity_table], "rowid_object", "_entity_id", "_versions")
-        pairs = pairs.join(entity, F.col("_target") == F.col("_entity_id"), "left")
+        entity = key_counts(tables[link.entity_table], "rowid_object", "_target", "_versions")
+        pairs = join_per_key(pairs, entity, "_target", "left")
         versions = F.coalesce(F.col("_versions"), F.lit(0))
         weight = F.col("_n") * (F.greatest(versions, F.lit(1)) if how == "left" else versions)
     return pairs.groupBy(F.col(link.party_key).alias("_party")).agg(

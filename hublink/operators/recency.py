@@ -79,13 +79,14 @@ def latest_distinct(df: DataFrame, key: str, target: str, ts: str, cutoff: str |
                     keep_rank: bool = False) -> DataFrame:
     """Distinct ``(key, target, ts)`` among each key's newest rows before the cutoff.
 
-    The join output is hash-partitioned by (key, time), which already
-    clusters every (key, target, time), so the ``distinct`` adds no shuffle.
+    The ``distinct`` has a shuffle of its own: if it relied on the join's
+    partitioning by (key, time), a party with very many links loaded at one
+    time could not be split.
     """
     cols = [key, target, ts] + (["rank"] if keep_rank else [])
     rows = _qualifying(df.select(key, target, ts), ts, cutoff)
     joined = _join_on_key_and_time(rows, key, ts, _newest(rows, key, ts))
-    return (joined.dropDuplicates(["_kv", "_kn", ts, key, target])
+    return (joined.dropDuplicates([ts, key, target])
             .withColumn("rank", F.lit(1)).select(*cols))
 
 

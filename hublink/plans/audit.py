@@ -20,6 +20,7 @@ from hublink.functions.months import month_key, valid_month_key
 from hublink.functions.values import is_blank, is_date_int, is_time_text, key_equals_digits
 from hublink.operators.fanout import key_counts, party_factors
 from hublink.operators.links import CONTACT_LINKS, EMAIL, HOUSEHOLD, PHONE, resolve_link
+from hublink.operators.skew import join_per_key
 from hublink.plans.asof import STANDARD_CUTOFF, latest_households_as_of, latest_phones_as_of
 from hublink.sources.tables import HUB_TABLES, LINK_TABLES, Tables, declared_schema
 
@@ -252,21 +253,19 @@ def join_cardinality(tables: Tables, cutoff: str) -> DataFrame:
 
 def link_coverage(tables: Tables) -> DataFrame:
     """How link rows resolve to parties, to their targets, and to both: joined and orphaned rows."""
-    party_counts = key_counts(tables.party, "rowid_object", "_pk", "_pn")
     frames = []
     for name in ("household_prty_rel", "prty_phone_contact", "prty_email", "party_addr", "person"):
         party_col = LINK_PARTY_COLUMN[name]
         target_col, entity = LINK_TARGET.get(name, (None, None))
         keys = [party_col] + ([target_col] if entity else [])
         pairs = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        pairs = pairs.join(party_counts, F.col(party_col) == F.col("_pk"), "left")
+        pairs = join_per_key(pairs, key_counts(tables.party, "rowid_object", party_col, "_pn"), party_col, "left")
         p_hit = F.col("_pn").isNotNull()
         aggs = [F.sum(F.when(p_hit, F.col("_n") * F.col("_pn"))).alias("party_joined"),
                 F.sum(F.when(~p_hit, F.col("_n"))).alias("party_orphan")]
         sides = ["party"]
         if entity:
-            entity_counts = key_counts(tables[entity], "rowid_object", "_ek", "_en")
-            pairs = pairs.join(entity_counts, F.col(target_col) == F.col("_ek"), "left")
+            pairs = join_per_key(pairs, key_counts(tables[entity], "rowid_object", target_col, "_en"), target_col, "left")
             e_hit = F.col("_en").isNotNull()
             aggs += [F.sum(F.when(e_hit, F.col("_n") * F.col("_en"))).alias("target_joined"),
                      F.sum(F.when(~e_hit, F.col("_n"))).alias("target_orphan"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublink.operators.components import connected_components
+from hublink.operators.skew import join_per_key
 from hublink.sources.tables import Tables
 
 
@@ -26,7 +27,7 @@ def _through_shared(links: DataFrame) -> DataFrame:
     for a value shared by very many parties.
     """
     smallest = links.groupBy("via").agg(F.min("party").alias("centre"))
-    return links.join(smallest, "via").select(F.col("party").alias("src"), F.col("centre").alias("dst"))
+    return join_per_key(links, smallest, "via").select(F.col("party").alias("src"), F.col("centre").alias("dst"))
 
 
 def _labels(parties: DataFrame, links: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def party_identity_clusters(tables: Tables) -> DataFrame:
                .where(F.col("party").isNotNull()).distinct())
     labels = _labels(parties, phone_links.unionByName(email_links))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return join_per_key(labels, sizes, "component").select(
         F.col("party").alias("party_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
@@ -69,7 +70,7 @@ def household_graph_components(tables: Tables) -> DataFrame:
     per_component = households.groupBy("component").agg(
         F.min("via").alias("component_id"), F.count(F.lit(1)).alias("n_households"))
     party_counts = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_parties"))
-    return (labels.join(per_component, "component").join(party_counts, "component")
+    return (join_per_key(labels, per_component.join(party_counts, "component"), "component")
             .select(F.col("party").alias("party_id"), "component_id", "n_parties", "n_households"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hublink.functions.values import is_padded_key, is_time_text, normalized_email, phone_key
 from hublink.plans.audit import LINK_PARTY_COLUMN, LINK_TARGET
+from hublink.operators.skew import join_per_key
 from hublink.sources.tables import LINK_TABLES, Tables, declared_schema
 
 
@@ -27,10 +28,11 @@ def _absent_from(df: DataFrame, col: str, keys: DataFrame, keys_col: str = "rowi
 
     The key side is reduced to distinct values first; partial aggregation
     collapses a key repeated on many rows (a party with thousands of links)
-    before the shuffle, so the anti-join reads one row per key.
+    before the shuffle, so the anti-join reads one row per key, and a key with
+    very many rows in ``df`` can be split.
     """
-    other = keys.select(F.col(keys_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return df.where(F.col(col).isNotNull()).join(other, F.col(col) == F.col("_k"), "left_anti")
+    other = keys.select(F.col(keys_col).alias(col)).where(F.col(col).isNotNull()).distinct()
+    return join_per_key(df.where(F.col(col).isNotNull()), other, col, "left_anti").select(df.columns)
 
 
 def parties_without_household(tables: Tables) -> DataFrame:

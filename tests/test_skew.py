@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from hublink.operators.links import HOUSEHOLD, link_rows
-from hublink.operators.skew import hot_keys
+from hublink.operators.skew import hot_keys, join_per_key
 from hublink.plans import bridges
 from hublink.sources.tables import Tables
 
@@ -81,3 +81,20 @@ def test_person_bridges_for_one_month(tables):
     month_rows = _rows(bridges.person_email_bridge(tables, "2010-05", hot_rows=3))
     whole = bridges.person_email_bridge(tables, hot_rows=None)
     assert month_rows == _rows(whole.where(whole.Customer_create_date.startswith("2010-05")))
+
+
+def test_hot_key_of_a_summary_join_is_split(spark):
+    """One key with most rows is read by several tasks, each with a copy of its summary row."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 10 < 8, 0, id % 1000) AS k", "id AS v")
+        joined = join_per_key(rows, rows.groupBy("k").count(), "k")
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
