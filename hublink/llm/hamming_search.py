@@ -77,22 +77,25 @@ def nearest_codes(codes: DataFrame, queries: Column, k: int = NEIGHBOURS) -> Dat
     part = F.expr(f"shiftrightunsigned(code, segment * {width}) & {(1 << width) - 1}L")
     index = (entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
              .withColumn("value", part))
-    waiting = rows.where(queries).select("vec_id", F.col("code").alias("asked"))
+    # ``bound`` is a query's k-th best distance so far; farther codes can't enter its result.
+    waiting = rows.where(queries).select("vec_id", F.col("code").alias("asked"), F.lit(BITS).alias("bound"))
     best = None
     for radius in range(width + 1):
         def probe(batches: Iterable[pa.RecordBatch], radius: int = radius) -> Iterator[pa.RecordBatch]:
             flips = _flips(width, radius)
             for batch in batches:
-                for vec_id, asked in zip(batch["vec_id"].to_pylist(), batch["asked"].to_pylist(), strict=True):
+                for vec_id, asked, bound in zip(*(batch[c].to_pylist() for c in ("vec_id", "asked", "bound")), strict=True):
                     for segment in range(segments):
                         value = np.uint64((asked >> (segment * width)) & ((1 << width) - 1))
                         size = len(flips)
                         yield pa.RecordBatch.from_pydict({
-                            "vec_id": np.full(size, vec_id), "asked": np.full(size, asked),
+                            "vec_id": np.full(size, vec_id), "asked": np.full(size, asked), "bound": np.full(size, bound, dtype=np.int32),
                             "segment": np.full(size, segment, dtype=np.int32), "value": (flips ^ value).view(np.int64)})
 
-        seen = (waiting.mapInArrow(probe, "vec_id long, asked long, segment int, value long").join(index, ["segment", "value"])
-                .select("vec_id", F.explode("ids").alias("neighbour_id"), F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance"))
+        distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
+        seen = (waiting.mapInArrow(probe, "vec_id long, asked long, bound int, segment int, value long")
+                .join(index, ["segment", "value"]).where(distance <= F.col("bound"))
+                .select("vec_id", F.explode("ids").alias("neighbour_id"), distance.alias("distance"))
                 .where("vec_id <> neighbour_id").distinct())
         if best is not None:
             seen = seen.unionByName(best.join(waiting, "vec_id", "left_semi").select("vec_id", "neighbour_id", "distance")).distinct()
@@ -100,7 +103,9 @@ def nearest_codes(codes: DataFrame, queries: Column, k: int = NEIGHBOURS) -> Dat
         done = ranked.where((F.col("rank") == k) & (F.col("distance") < segments * (radius + 1))).select("vec_id")
         finished = ranked.join(done, "vec_id", "left_semi") if radius < width else ranked
         results = finished if radius == 0 else results.unionByName(finished)
-        waiting, best = materialize(waiting.join(done, "vec_id", "left_anti"), f"waiting-{radius}"), ranked
+        bounds = ranked.where(F.col("rank") == k).select("vec_id", F.col("distance").alias("bound"))
+        left = waiting.drop("bound").join(done, "vec_id", "left_anti").join(bounds, "vec_id", "left")
+        waiting, best = materialize(left.withColumn("bound", F.coalesce("bound", F.lit(BITS))), f"waiting-{radius}"), ranked
         if waiting.isEmpty():
             break
     return results.select("vec_id", "rank", "neighbour_id", "distance")
