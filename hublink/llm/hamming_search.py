@@ -94,7 +94,8 @@ def nearest_codes(codes: DataFrame, queries: Column, k: int = NEIGHBOURS) -> Dat
 
         distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
         seen = (waiting.mapInArrow(probe, "vec_id long, asked long, bound int, segment int, value long")
-                .join(index, ["segment", "value"]).where(distance <= F.col("bound"))
+                # Spark sizes the look-ups by the few queries they come from, and would broadcast them.
+                .join(index.hint("merge"), ["segment", "value"]).where(distance <= F.col("bound"))
                 .select("vec_id", F.explode("ids").alias("neighbour_id"), distance.alias("distance"))
                 .where("vec_id <> neighbour_id").distinct())
         if best is not None:
