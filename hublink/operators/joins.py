@@ -18,31 +18,29 @@ DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
 KEY_COL = "_semi_key"
 
 
-def small_key_set(keys: DataFrame, keys_col: str,
-                  max_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> DataFrame | None:
-    """The distinct non-NULL keys as a broadcast-hinted DataFrame, or None if there are too many.
+def key_set(keys: DataFrame, keys_col: str, max_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct non-NULL keys, for ``semi_join_keys``; broadcast when there are at most ``max_keys``.
 
     Counting the keys is one small job; its result is the proven size bound
     that makes the broadcast safe.
     """
     distinct_keys = (keys.select(F.col(keys_col).alias(KEY_COL))
                      .where(F.col(KEY_COL).isNotNull()).distinct())
-    if distinct_keys.count() > max_keys:
-        return None
-    return F.broadcast(distinct_keys)
+    return F.broadcast(distinct_keys) if distinct_keys.count() <= max_keys else distinct_keys
 
 
 def semi_join_keys(df: DataFrame, key_col: str, key_set: DataFrame | None) -> DataFrame:
-    """Keep ``df`` rows whose key is in a ``small_key_set``; unchanged when the set is None.
+    """Keep ``df`` rows whose key is in a ``key_set``; unchanged when the set is None.
 
     With a broadcast key set the filter runs map-side, before any shuffle of
-    ``df``.  Without one, ``df`` is returned whole: a shuffled semi-join would
-    cost one more full shuffle, and the caller's later join on the same key
-    drops the rows anyway.
+    ``df``.  A larger set joins by shuffle, so that the joins after it still
+    see only the wanted rows; the key's hash as a second join key keeps a hot
+    key's rows splittable (see ``skew.join_per_key``).
     """
     if key_set is None:
         return df
-    return df.join(key_set, F.col(key_col) == F.col(KEY_COL), "left_semi")
+    same = (F.col(key_col) == F.col(KEY_COL)) & (F.xxhash64(key_col) == F.xxhash64(KEY_COL))
+    return df.join(key_set, same, "left_semi")
 
 
 def _tagged_key(df: DataFrame, key: str, side: int, prefix: str) -> DataFrame:

@@ -72,7 +72,7 @@ def resolve_link(tables: Tables, link: Link, how: str = "left",
     With ``how='left'`` a link whose target matches no entity row yields one
     row of NULL attributes; with ``how='inner'`` it yields nothing.  Keys are
     compared exactly as stored, and a NULL target matches nothing.  With
-    ``party_keys`` (a ``small_key_set``), link rows of other parties are
+    ``party_keys`` (a ``key_set``), link rows of other parties are
     dropped before the entity join.
     """
     links = semi_join_keys(link_rows(tables, link), link.party_key, party_keys)
@@ -91,9 +91,3 @@ def resolve_link(tables: Tables, link: Link, how: str = "left",
     )
     joined = links.join(entity, F.col("_target") == F.col("_entity_id"), how)
     return joined.select(link.party_key, *extra, *[out for _, out in link.attributes])
-
-
-def attach(anchor: DataFrame, anchor_key: str, branch: DataFrame, link: Link,
-           how: str = "left") -> DataFrame:
-    """Join a resolved branch to anchor rows on the party key and drop the branch key."""
-    return anchor.join(branch, F.col(anchor_key) == F.col(link.party_key), how).drop(link.party_key)

@@ -90,6 +90,18 @@ def latest_distinct(df: DataFrame, key: str, target: str, ts: str, cutoff: str |
             .withColumn("rank", F.lit(1)).select(*cols))
 
 
+def validity_periods(df: DataFrame, key: str, target: str, ts: str) -> DataFrame:
+    """Distinct ``(key, target, ts)`` with ``valid_to``, the key's next later time of any target (or NULL).
+
+    The next time is found among a key's distinct times, not its rows.  Rows without a time are left out.
+    """
+    rows = _qualifying(df.select(key, target, ts), ts, None)
+    times = rows.select(F.col(key).alias("_k"), F.col(ts).alias("_t")).distinct()
+    following = F.lead("_t").over(Window.partitionBy("_k").orderBy("_t"))
+    joined = _join_on_key_and_time(rows, key, ts, times.withColumn("valid_to", following))
+    return joined.select(key, target, ts, "valid_to").distinct()
+
+
 def current_version(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Each non-NULL key's rows at its latest non-NULL time, deduplicated on all columns.
 

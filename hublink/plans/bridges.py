@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublink.functions.months import in_month, in_months, valid_month_key, validate_month
-from hublink.operators.joins import semi_join_keys, small_key_set
+from hublink.operators.joins import semi_join_keys, key_set
 from hublink.operators.links import ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, link_rows, resolve_link
 from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
 from hublink.sources.tables import Tables
@@ -55,11 +55,11 @@ def hot_parties(tables: Tables, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Data
 
 def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
             month: str | list[str] | None = None, distinct: bool = False,
-            hot_rows: int | None = DEFAULT_HOT_ROWS, hot=_COUNT_HOT) -> DataFrame:
+            hot_rows: int | None = DEFAULT_HOT_ROWS, hot=_COUNT_HOT, some_parties: bool = False) -> DataFrame:
     """Party rows (optionally of some creation months) left-joined to each link's branch.
 
-    With months, the party filter reaches the Parquet scan, and when the
-    selected parties are few their keys are broadcast to drop other parties'
+    With months, the party filter reaches the Parquet scan.  Then, or if the
+    party table holds only ``some_parties``, their keys drop other parties'
     link rows before the entity joins.  Parties with more than ``hot_rows``
     household links are salted (see ``operators.skew``) so their fan-out is
     built by several tasks; ``hot_rows=None`` turns the check off.
@@ -68,7 +68,7 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
     if month is not None:
         party_filter = in_months("create_date", [month] if isinstance(month, str) else month)
     anchor = _party_anchor(tables, party_filter)
-    party_keys = small_key_set(anchor, "People_id") if party_filter is not None else None
+    party_keys = key_set(anchor, "People_id") if some_parties or party_filter is not None else None
     spread_at = links.index(HOUSEHOLD) if HOUSEHOLD in links else 0
     if hot is _COUNT_HOT:
         hot = None
@@ -99,12 +99,18 @@ def contact_bridge(tables: Tables, month: str | None = None,
     return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, month, hot_rows=hot_rows)
 
 
+def bridge_of_parties(tables: Tables, parties: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The contact bridge of the given party rows alone; other parties' links are dropped early."""
+    return _bridge(tables.with_frames(party=parties), (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS,
+                   hot_rows=hot_rows, some_parties=True)
+
+
 def monthly_snapshot(tables: Tables, month: str) -> DataFrame:
     """The contact bridge of parties whose creation time text begins with ``month``.
 
     The month is validated before any table is touched.  Its filter reaches
-    the party scan, and when the month's party keys are few they are
-    broadcast to drop other parties' link rows before the entity joins.
+    the party scan, and the month's party keys drop other parties' link rows
+    before the entity joins.
     """
     validate_month(month)
     return contact_bridge(tables, month)
@@ -151,9 +157,9 @@ def _person_chain(tables: Tables, month: str | None, hot_rows: int | None,
         party = party.where(in_month("create_date", month))
     anchor = party.select(F.col("create_date").alias("Customer_create_date"),
                           F.col("rowid_object").alias("Party_id"))
-    # With a month, its party keys (counted, broadcast under a bound) drop
+    # With a month, its party keys (broadcast if few) drop
     # other parties' rows before the entity joins, as in the monthly snapshot.
-    party_keys = small_key_set(anchor, "Party_id") if month is not None else None
+    party_keys = key_set(anchor, "Party_id") if month is not None else None
     persons = semi_join_keys(
         tables.person.where(F.col("party_id").isNotNull())
         .select(F.col("party_id").alias("_person_party"), F.col("rowid_object").alias("person_id")),

@@ -50,6 +50,43 @@ def publish_monthly_snapshot(tables: Tables, month: str, prefix: str,
     return name
 
 
+def publish_monthly_snapshots(tables: Tables, prefix: str, path: str, months: list[str] | None = None) -> list[str]:
+    """Write the snapshots of ``months`` (default: all) as tables ``<prefix>_YYYY_MM``; return the months.
+
+    One pass over the inputs writes a folder per month under ``path``, and each table reads its own folder.
+    Publishing a month again replaces only that folder.  Every month is validated before anything is read
+    or written; a month without parties gets an empty table.
+    """
+    for m in months or []:
+        validate_month(m)
+    sizes = _month_sizes(tables)
+    wanted = sorted(set(sizes if months is None else months))
+    if not wanted:
+        return []
+    spark, base = tables.spark, path.rstrip("/")
+    rows = snapshot_bridge(tables, None if months is None else wanted)
+    # Rebalancing gives a month files of even size instead of a small one from every task.
+    (rows.hint("rebalance", "snapshot_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_month").parquet(base))
+    columns = ", ".join(f"{c} string" for c in BRIDGE_COLUMNS)
+    for m in wanted:
+        name, folder = snapshot_table_name(prefix, m), f"{base}/snapshot_month={m}"
+        if m not in sizes:
+            spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    return wanted
+
+
+def read_monthly_snapshots(spark: SparkSession, prefix: str, months: list[str]) -> DataFrame:
+    """The rows of the months' snapshot tables, each with the ``snapshot_month`` of its table."""
+    if not months:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["snapshot_month", *BRIDGE_COLUMNS]))
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{m}' AS snapshot_month, * FROM {snapshot_table_name(prefix, m)}" for m in months))
+
+
 def save_distinct_bridge(tables: Tables, name: str, overwrite: bool = False,
                          path: str | None = None) -> None:
     """Materialize the deduplicated bridge of all months as one table."""

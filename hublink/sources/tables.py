@@ -108,8 +108,9 @@ class Tables:
     """Lazy access to the hub tables, by name.
 
     Either reads ``<path>/<name><suffix>`` on first use (a Parquet file or
-    a folder of part files), or serves the DataFrames given in ``frames``
-    (useful for hand-built inputs).  Each access returns the same DataFrame,
+    a folder of part files) or the catalog table ``<catalog_prefix><name>``
+    (for example with prefix ``hub.c_``), or serves the DataFrames given in
+    ``frames`` (useful for hand-built inputs).  Each access returns the same DataFrame,
     so one job is one plan.
     """
 
@@ -120,14 +121,19 @@ class Tables:
         frames: Mapping[str, DataFrame] | None = None,
         use_declared_schema: bool = False,
         suffix: str = ".parquet",
+        catalog_prefix: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.use_declared_schema = use_declared_schema
         self.suffix = suffix
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self.catalog_prefix = catalog_prefix
+        self._given: dict[str, DataFrame] = dict(frames or {})
+        self._frames: dict[str, DataFrame] = dict(self._given)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames and self.catalog_prefix is not None:
+            self._frames[name] = self.spark.table(f"{self.catalog_prefix}{name}")
         if name not in self._frames:
             if self.path is None:
                 raise KeyError(f"table {name!r} was not supplied and no path is set")
@@ -144,9 +150,20 @@ class Tables:
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy of this accessor with some tables replaced."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.path, merged, self.use_declared_schema, self.suffix)
+        copy = self.reopened(self.spark)
+        copy._given.update(frames)
+        copy._frames = {**self._frames, **frames}
+        return copy
+
+    def reopened(self, spark: SparkSession) -> "Tables":
+        """A copy that opens its tables again, so that it sees files added since."""
+        return Tables(spark, self.path, self._given, self.use_declared_schema, self.suffix, self.catalog_prefix)
+
+
+def register_tables(spark: SparkSession, path: str, prefix: str, suffix: str = ".parquet") -> None:
+    """Make the hub tables under ``path`` readable as catalog tables ``<prefix><name>``; the files stay there."""
+    for name in HUB_TABLES:
+        spark.catalog.createTable(f"{prefix}{name}", path=table_path(path, name, suffix), source="parquet")
 
 
 def read_table(spark: SparkSession, path: str | None, name: str, declared: bool = False,

@@ -24,10 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hublink.functions.months import month_key, valid_month_key
 from hublink.operators.components import require_checkpoint_dir
 from hublink.operators.joins import DEFAULT_MAX_BROADCAST_KEYS
-from hublink.operators.links import EMAIL, HOUSEHOLD, PHONE, link_rows, resolve_link
 from hublink.operators.recency import current_version, latest_distinct
-from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
-from hublink.plans.bridges import BRIDGE_COLUMNS
+from hublink.operators.skew import DEFAULT_HOT_ROWS
+from hublink.plans.bridges import BRIDGE_COLUMNS, bridge_of_parties
 from hublink.sources.tables import DECLARED_DDL, Tables, declared_schema
 
 
@@ -222,27 +221,25 @@ def streaming_contact_bridge(spark: SparkSession, folder: str, tables: Tables, o
                              hot_rows: int | None = DEFAULT_HOT_ROWS) -> StreamingQuery:
     """Append each arriving party row's contact-bridge rows to its creation month's snapshot.
 
-    Party rows stream in; the link and entity tables are read whole
-    (stream-static left joins).  Parties with more than ``hot_rows``
-    household links are found once before the stream starts, and their
-    joins run on (party, salt) as in the batch bridge.  Output is partitioned
-    by ``snapshot_month`` (NULL for a creation time that does not begin with
-    a valid month); the file sink commits every batch exactly once.
+    Every micro-batch opens the link and entity tables again, so it sees links
+    that arrived since the last one, and reads only its own parties' links.
+    Its rows go to ``<output_path>/batch_id=<n>``, partitioned by
+    ``snapshot_month`` (NULL for a creation time that does not begin with a
+    valid month).  A batch replayed after a stop replaces its own folder, so no
+    row is lost or doubled.
     """
-    party = stream_table(spark, folder, "party", file_glob, max_files_per_trigger).select(
-        F.col("create_date").alias("Customer_create_date"), F.col("rowid_object").alias("People_id"))
-    hot = None
-    if hot_rows is not None:
-        hot = hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, hot_rows,
-                       source=tables[HOUSEHOLD.link_table])
-    # Streaming plans allow no per-row id, so the spread hashes row content only.
-    branches = [(resolve_link(tables, link, "left"), link.party_key)
-                for link in (HOUSEHOLD, PHONE, EMAIL)]
-    joined = join_branches(party, "People_id", branches, "left", hot, spread_at=0)
-    rows = joined.select(*BRIDGE_COLUMNS).withColumn(
-        "snapshot_month", valid_month_key("Customer_create_date"))
-    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("snapshot_month")
-              .option("path", output_path).option("checkpointLocation", checkpoint))
+    party = stream_table(spark, folder, "party", file_glob, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("create_date", "rowid_object").persist()
+        try:
+            rows = bridge_of_parties(tables.reopened(batch.sparkSession), batch, hot_rows)
+            (rows.withColumn("snapshot_month", valid_month_key("Customer_create_date"))
+             .write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{output_path}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    writer = party.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(_trigger(writer, available_now, None).start(), wait)
 
 

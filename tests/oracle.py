@@ -28,6 +28,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, dict):
+        v = list(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     return v

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from hublink.plans import asof, audit, bridges, graphs, quality, sketches
+from hublink.plans import asof, audit, bridges, contacts, graphs, quality, saved, sketches
 from hublink.streaming import jobs as streams
 
 from oracle import assert_same_rows, duckdb_views
@@ -84,6 +84,14 @@ CASES = [
     ("party_identity_clusters", graphs.run_party_identity_clusters, graphs.PARTY_IDENTITY_CLUSTERS_SQL),
     ("household_graph_components", graphs.run_household_graph_components,
      graphs.HOUSEHOLD_GRAPH_COMPONENTS_SQL),
+    ("party_contact_card", contacts.run_party_contact_card, contacts.PARTY_CONTACT_CARD_SQL),
+    ("contact_pair_multiplicity", contacts.run_contact_pair_multiplicity,
+     contacts.CONTACT_PAIR_MULTIPLICITY_SQL),
+    ("bridge_row_trace", contacts.run_bridge_row_trace, contacts.BRIDGE_ROW_TRACE_SQL),
+    ("contact_link_history", saved.run_contact_link_history, saved.CONTACT_LINK_HISTORY_SQL),
+    ("bridge_as_of_table", saved.run_bridge_as_of_table, asof.BRIDGE_AS_OF_SQL),
+    ("contact_bridge_refresh", saved.run_contact_bridge_refresh, saved.CONTACT_BRIDGE_REFRESH_SQL),
+    ("monthly_snapshot_tables", saved.run_monthly_snapshot_tables, saved.MONTHLY_SNAPSHOT_TABLES_SQL),
     ("streaming_latest_households", streams.run_streaming_latest_households,
      asof.LATEST_HOUSEHOLDS_AS_OF_SQL),
     ("streaming_link_dedup", streams.run_streaming_link_dedup, "SELECT DISTINCT * FROM prty_phone_contact"),
