@@ -10,11 +10,14 @@ are skipped; the latest rows come from per-party aggregates joined back
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublink.functions.values import before
 from hublink.operators.joins import full_join
+from hublink.operators.links import CONTACT_LINKS
 from hublink.operators.skew import (BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, join_branches,
                                     replicate, spread)
 from hublink.operators.recency import current_version, latest_distinct, latest_rows, recency_rank
@@ -185,13 +188,26 @@ def complete_contacts(tables: Tables, cutoff: str, hot_rows: int | None = DEFAUL
     return joined.select(*AS_OF_COLUMNS)
 
 
+def _links_of_changed_parties(tables: Tables, start: str, end: str) -> Tables:
+    """The tables with only the links of parties that have a link updated from ``start`` until before ``end``."""
+    changed = reduce(DataFrame.unionByName, [
+        tables[link.link_table].where(before(link.time_col, end) & ~before(link.time_col, start))
+        .select(F.col(link.party_col).alias("_changed")) for link in CONTACT_LINKS]).distinct()
+    return tables.with_frames(**{
+        link.link_table: tables[link.link_table].join(
+            changed, F.col(link.party_col).eqNullSafe(F.col("_changed")), "left_semi") for link in CONTACT_LINKS})
+
+
 def bridge_as_of_changes(tables: Tables, earlier: str, later: str) -> DataFrame:
     """Bridge combinations that appeared (``added``) or disappeared (``removed``) between cutoffs.
 
     Both bridges are tagged and grouped once on all columns (NULL equal to
     NULL); partial aggregation collapses repeats before the shuffle.  This is
-    one exchange, where two set differences would need two anti-joins.
+    one exchange, where two set differences would need two anti-joins.  Only
+    parties with a link updated between the cutoffs can differ, so both bridges
+    are built from those parties' links (NULL parties being one group).
     """
+    tables = _links_of_changed_parties(tables, *sorted((earlier, later)))
     a = bridge_as_of(tables, earlier).withColumn("_in_a", F.lit(1)).withColumn("_in_b", F.lit(0))
     b = bridge_as_of(tables, later).withColumn("_in_a", F.lit(0)).withColumn("_in_b", F.lit(1))
     grouped = a.unionByName(b).groupBy(*AS_OF_COLUMNS).agg(
