@@ -302,29 +302,3 @@ SNAPSHOT_BACKFILL_SQL = f"""
 SELECT *, substr(Customer_create_date, 1, 7) AS snapshot_month FROM ({CONTACT_BRIDGE_SQL}) bridge
 WHERE regexp_full_match(substr(Customer_create_date, 1, 7), '[0-9]{{4}}-(0[1-9]|1[0-2])')
 """
-
-PERSON_BRIDGE_SQL = """
-SELECT a.create_date AS Customer_create_date, f.rowid_object AS person_id,
-       a.rowid_object AS Party_id, c.rowid_object AS household_id,
-       e.phone_area_cd, e.phone_num
-FROM party a, household_prty_rel b, household c, prty_phone_contact d, phone_contact e, person f
-WHERE b.rowid_cdh_party = a.rowid_object AND c.rowid_object = b.rowid_cdh_household
-  AND d.party_id = a.rowid_object AND e.rowid_object = d.phone_contact_id
-  AND f.party_id = a.rowid_object
-"""
-
-PERSON_BRIDGE_MONTH_SQL = f"""
-SELECT * FROM ({PERSON_BRIDGE_SQL}) people
-WHERE starts_with(Customer_create_date, '{EXAMPLE_MONTH}')
-"""
-
-PARTY_EMAILS_SQL = """
-SELECT g.email_addr_nm, a.rowid_object
-FROM email g, prty_email h, party a
-WHERE h.email_id = g.rowid_object AND a.rowid_object = h.party_id
-"""
-
-PERSON_EMAIL_BRIDGE_SQL = f"""
-SELECT p.*, m.email_addr_nm
-FROM ({PERSON_BRIDGE_SQL}) p JOIN ({PARTY_EMAILS_SQL}) m ON m.rowid_object = p.Party_id
-"""

@@ -21,10 +21,6 @@ CASES = [
     ("monthly_snapshot", bridges.run_monthly_snapshot, bridges.MONTHLY_SNAPSHOT_SQL),
     ("distinct_bridge", bridges.run_distinct_bridge, bridges.DISTINCT_BRIDGE_SQL),
     ("address_bridge", bridges.run_address_bridge, bridges.ADDRESS_BRIDGE_SQL),
-    ("person_bridge", bridges.run_person_bridge, bridges.PERSON_BRIDGE_SQL),
-    ("person_bridge_month", bridges.run_person_bridge_month, bridges.PERSON_BRIDGE_MONTH_SQL),
-    ("party_emails", bridges.run_party_emails, bridges.PARTY_EMAILS_SQL),
-    ("person_email_bridge", bridges.run_person_email_bridge, bridges.PERSON_EMAIL_BRIDGE_SQL),
     ("snapshot_backfill", bridges.run_snapshot_backfill_rows, bridges.SNAPSHOT_BACKFILL_SQL),
     ("latest_households_as_of", asof.run_latest_households_as_of, asof.LATEST_HOUSEHOLDS_AS_OF_SQL),
     ("latest_phones_as_of", asof.run_latest_phones_as_of, asof.LATEST_PHONES_AS_OF_SQL),

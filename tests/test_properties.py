@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import product
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from hublink.plans import asof, audit, bridges
@@ -29,6 +29,7 @@ inputs = st.fixed_dictionaries({
     "household": st.lists(TARGETS, max_size=4),
     "phone": st.lists(TARGETS, max_size=4),
     "email": st.lists(TARGETS, max_size=4),
+    "person": st.lists(st.tuples(PARTY_KEYS, st.sampled_from(["p1", "n1", "n2"])), max_size=4),
 })
 
 
@@ -48,6 +49,7 @@ def _tables(spark, d) -> Tables:
             "rowid_object string, phone_area_cd string, phone_num string"),
         "email": spark.createDataFrame([(k, f"{k}@example.com") for k in d["email"]],
                                        "rowid_object string, email_addr_nm string"),
+        "person": spark.createDataFrame(d["person"], "party_id string, rowid_object string"),
     })
 
 
@@ -95,6 +97,42 @@ def test_bridge_equals_brute_force_and_fanout_predicts_it(spark, d):
         assert per_party[pid] == sum(v for k, v in want.items() if k[1] == pid)
 
 
+def _brute_people(d):
+    """Person bridge rows, the party's emails, and both together by party key and by person key."""
+    def found(links, entities, pid, value):
+        return [value(i, e) for p, t, _ in links if p == pid for i, e in enumerate(entities) if t is not None and e == t]
+
+    people = [(created, person, pid, h, "202", number)
+              for pid, created in d["party"]
+              for party, person in d["person"] if party == pid
+              for h in found(d["hh"], d["household"], pid, lambda i, e: e)
+              for number in found(d["ph"], d["phone"], pid, lambda i, e: f"555{i}")]
+    emails = [(address, pid) for pid, _ in d["party"]
+              for address in found(d["em"], d["email"], pid, lambda i, e: f"{e}@example.com")]
+    by_party = [(*row, address) for row in people for address, pid in emails if pid == row[2]]
+    by_person = [(*row, address) for row in people for address, pid in emails if pid == row[1]]
+    return tuple(map(Counter, (people, emails, by_party, by_person)))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(inputs)
+@example({"party": [("p1", "2010-05-03 09:00:00"), ("p1", "2010-06-01 00:00:00"), ("p2", None)],
+          "hh": [("p1", "t1", None), ("p1", "t1", None), ("p2", "t2", None)],
+          "ph": [("p1", "t1", None), ("p1", "t2", None)],
+          "em": [("p1", "t3", None), ("p2", "t1", None), ("p1", None, None)],
+          "household": ["t1", "t1"], "phone": ["t1", "t2"], "email": ["t3", "t1", None],
+          "person": [("p1", "n1"), ("p1", "p1"), (None, "n2")]})
+def test_person_bridges_equal_brute_force(spark, d):
+    tables = _tables(spark, d)
+    people, emails, by_party, by_person = _brute_people(d)
+    assert Counter(tuple(r) for r in bridges.person_bridge(tables).collect()) == people
+    assert Counter(tuple(r) for r in bridges.party_emails(tables).collect()) == emails
+    assert Counter(tuple(r) for r in bridges.person_email_bridge(tables).collect()) == by_party
+    assert Counter(tuple(r) for r in bridges.person_email_bridge(tables, on="person_id").collect()) == by_person
+    may = Counter({row: n for row, n in people.items() if (row[0] or "").startswith("2010-05")})
+    assert Counter(tuple(r) for r in bridges.person_bridge(tables, "2010-05").collect()) == may
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(inputs)
 def test_join_cardinality_laws_and_latest_idempotent(spark, d):
