@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hublink.operators.joins import semi_join_keys
+from hublink.operators.skew import ROW_ID
 from hublink.sources.tables import Tables
 
 
@@ -75,13 +76,13 @@ def resolve_link(tables: Tables, link: Link, how: str = "left",
     ``party_keys`` (a ``key_set``), link rows of other parties are
     dropped before the entity join.
     """
-    links = semi_join_keys(link_rows(tables, link), link.party_key, party_keys)
-    extra = []
+    links, extra = link_rows(tables, link), []
     if row_ids:
         # A per-row number fixed at the scan (file split and position), so
-        # even exact repeats can be told apart when spreading a hot key.
-        links = links.withColumn("_row_id", F.monotonically_increasing_id())
-        extra = ["_row_id"]
+        # even exact repeats can be told apart when spreading a hot key, and
+        # a task that runs again gives each row the same salt.
+        links, extra = links.withColumn(ROW_ID, F.monotonically_increasing_id()), [ROW_ID]
+    links = semi_join_keys(links, link.party_key, party_keys)
     if link.entity_table is None:
         return links.select(link.party_key, *extra,
                             *[F.col("_target").alias(out) for _, out in link.attributes])

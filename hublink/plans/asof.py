@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from hublink.functions.values import before
 from hublink.operators.joins import full_join
-from hublink.operators.links import CONTACT_LINKS
-from hublink.operators.skew import (BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, join_branches,
-                                    replicate, spread)
+from hublink.operators.links import CONTACT_LINKS, HOUSEHOLD, PHONE, Link
 from hublink.operators.recency import current_version, latest_distinct, latest_rows, recency_rank
+from hublink.operators.skew import (DEFAULT_HOT_ROWS, ORIGINAL, SALT, either_original, hot_keys, join_branches,
+                                    salt_rows)
 from hublink.sources.tables import Tables
 
 # Cutoffs of the documented point-in-time runs: nightly batch instants.
@@ -77,28 +77,32 @@ def tied_latest_phones(tables: Tables, cutoff: str) -> DataFrame:
 
 # -- bridges over latest links ------------------------------------------------------
 
-def _fold(left: DataFrame, right: DataFrame, right_party: str, key: str,
-          hot: DataFrame | None = None) -> DataFrame:
-    """Full-join ``right`` onto ``left`` by party; the party column per ``key`` mode.
+def _full_join_parties(sides: list[tuple[DataFrame, str]], key: str, hot: DataFrame | None) -> DataFrame:
+    """Full-join ``(rows, party column)`` sides in order; the party goes to ``rowid_cdh_party`` per ``key`` mode.
 
-    With hot parties, ``left`` carries a salt per row (``_salt``) and
-    ``right`` is copied once per salt of its party.  A copy landing in a salt
-    that holds none of the party's ``left`` rows would look unmatched; since
-    a hot party has ``left`` rows in other salts, such copies are dropped.
+    With hot parties every join is per salt (see ``operators.skew``).  A salt
+    that got none of the spread side's rows holds copies alone; those are dropped.
     """
-    if hot is None:
-        joined = full_join(left, "_party", right, right_party)
-    else:
-        right = replicate(right, right_party, hot, keep_buckets=True).withColumnRenamed(
-            SALT, "_right_salt").withColumnRenamed(BUCKETS, "_right_buckets")
-        left = left.withColumn("_left_present", F.lit(True))
-        joined = full_join(left, "_party", right, right_party, SALT, "_right_salt")
-        orphan_copy = F.col("_left_present").isNull() & (F.coalesce(F.col("_right_buckets"), F.lit(1)) > 1)
-        joined = (joined.where(~orphan_copy)
-                  .withColumn(SALT, F.coalesce(F.col(SALT), F.col("_right_salt"), F.lit(0)))
-                  .drop("_right_salt", "_right_buckets", "_left_present"))
-    party = F.coalesce(F.col("_party"), F.col(right_party)) if key == "coalesce" else F.col("_party")
-    return joined.withColumn("_party", party).drop(right_party)
+    (joined, party), *rest = sides
+    if hot is not None:
+        joined = salt_rows(joined, party, hot, 0)
+    joined = joined.withColumnRenamed(party, "_party")
+    for side, (right, right_party) in enumerate(rest, 1):
+        if hot is None:
+            joined = full_join(joined, "_party", right, right_party)
+        else:
+            right = salt_rows(right, right_party, hot, side).withColumnsRenamed(
+                {SALT: "_right_salt", ORIGINAL: "_right_original"})
+            joined = (full_join(joined, "_party", right, right_party, SALT, "_right_salt")
+                      .withColumn(ORIGINAL, either_original("_right_original"))
+                      .withColumn(SALT, F.coalesce(F.col(SALT), F.col("_right_salt")))
+                      .drop("_right_salt", "_right_original"))
+        if key == "coalesce":
+            joined = joined.withColumn("_party", F.coalesce(F.col("_party"), F.col(right_party)))
+        joined = joined.drop(right_party)
+    if hot is not None:
+        joined = joined.where(ORIGINAL).drop(SALT, ORIGINAL)
+    return joined.withColumnRenamed("_party", "rowid_cdh_party")
 
 
 def _check_key_mode(key: str) -> None:
@@ -106,18 +110,22 @@ def _check_key_mode(key: str) -> None:
         raise ValueError(f"key must be 'coalesce' or 'anchor', got {key!r}")
 
 
-def _latest_households(tables: Tables, cutoff: str, hot_rows: int | None
-                       ) -> tuple[DataFrame, DataFrame | None]:
-    households = latest_households_as_of(tables, cutoff).select(
-        F.col("rowid_cdh_party").alias("_party"), F.col("rowid_cdh_household").alias("Household_id"))
-    hot = _hot_parties(tables, cutoff, hot_rows)
-    if hot is not None:
-        households = spread(households, "_party", hot, households.columns)
-    return households, hot
+def _latest_sides(tables: Tables, cutoff: str) -> list[tuple[DataFrame, str]]:
+    """Each party's latest households, phones and emails, with the name of the party column."""
+    return [
+        (latest_households_as_of(tables, cutoff).select(
+            F.col("rowid_cdh_party").alias("_household_party"), F.col("rowid_cdh_household").alias("Household_id")),
+         "_household_party"),
+        (latest_phones_as_of(tables, cutoff).select(
+            F.col("party_id").alias("_phone_party"), "phone_contact_id"), "_phone_party"),
+        (latest_emails_as_of(tables, cutoff).select(
+            F.col("party_id").alias("_email_party"), "email_id"), "_email_party"),
+    ]
 
 
-def _hot_parties(tables: Tables, cutoff: str, hot_rows: int | None) -> DataFrame | None:
-    """Parties with more than ``hot_rows`` household links before the cutoff.
+def _hot_parties(tables: Tables, links: tuple[Link, ...], cutoff: str, hot_rows: int | None,
+                 anchored: bool) -> DataFrame | None:
+    """Parties whose links before the cutoff could give more than ``hot_rows`` bridge rows.
 
     Raw link rows bound the latest rows from above, so every party whose
     latest rows are many is found; counting the raw rows avoids computing
@@ -126,9 +134,8 @@ def _hot_parties(tables: Tables, cutoff: str, hot_rows: int | None) -> DataFrame
     """
     if hot_rows is None:
         return None
-    links = tables.household_prty_rel
-    return hot_keys(links.where(before("last_update_date", cutoff)), "rowid_cdh_party", hot_rows,
-                    source=links)
+    return hot_keys([(tables[link.link_table].where(before(link.time_col, cutoff)), link.party_col)
+                     for link in links], hot_rows, anchored)
 
 
 def household_phone_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
@@ -136,56 +143,34 @@ def household_phone_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
     """Latest households beside latest phones, keeping parties that have only one of them.
 
     ``key='coalesce'`` keys a phone-only row by the phone's party;
-    ``key='anchor'`` keeps only the household side's party id.  Parties with
-    more than ``hot_rows`` latest household rows are salted.
+    ``key='anchor'`` keeps only the household side's party id.  Parties that
+    could have more than ``hot_rows`` rows are salted.
     """
     _check_key_mode(key)
-    households, hot = _latest_households(tables, cutoff, hot_rows)
-    phones = latest_phones_as_of(tables, cutoff).select(
-        F.col("party_id").alias("_phone_party"), "phone_contact_id")
-    return _fold(households, phones, "_phone_party", key, hot).select(
-        F.col("_party").alias("rowid_cdh_party"), "Household_id", "phone_contact_id")
+    hot = _hot_parties(tables, (HOUSEHOLD, PHONE), cutoff, hot_rows, anchored=key == "anchor")
+    return _full_join_parties(_latest_sides(tables, cutoff)[:2], key, hot).select(*AS_OF_COLUMNS[:3])
 
 
 def bridge_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
                  hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Point-in-time contact bridge: latest households, phones and emails, full-joined by party."""
     _check_key_mode(key)
-    households, hot = _latest_households(tables, cutoff, hot_rows)
-    phones = latest_phones_as_of(tables, cutoff).select(
-        F.col("party_id").alias("_phone_party"), "phone_contact_id")
-    base = _fold(households, phones, "_phone_party", key, hot)
-    emails = latest_emails_as_of(tables, cutoff).select(
-        F.col("party_id").alias("_email_party"), "email_id")
-    return _fold(base, emails, "_email_party", key, hot).select(
-        F.col("_party").alias("rowid_cdh_party"), "Household_id", "phone_contact_id", "email_id")
+    hot = _hot_parties(tables, CONTACT_LINKS, cutoff, hot_rows, anchored=key == "anchor")
+    return _full_join_parties(_latest_sides(tables, cutoff), key, hot).select(*AS_OF_COLUMNS)
 
 
 def complete_contacts(tables: Tables, cutoff: str, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Parties with a latest household, phone and email at the cutoff; every combination.
 
-    Inner joins on the party key; parties with more than ``hot_rows`` latest
-    household rows are salted so their combinations spread over tasks.
+    Inner joins on the party key; parties that could have more than
+    ``hot_rows`` combinations are salted so these spread over tasks.
     """
-    households = latest_households_as_of(tables, cutoff).select(
-        F.col("rowid_cdh_party"), F.col("rowid_cdh_household").alias("Household_id"))
-    phones = latest_phones_as_of(tables, cutoff).where(F.col("phone_contact_id").isNotNull()).select(
-        F.col("party_id").alias("_phone_party"), "phone_contact_id")
-    emails = latest_emails_as_of(tables, cutoff).where(F.col("email_id").isNotNull()).select(
-        F.col("party_id").alias("_email_party"), "email_id")
-    hot = _hot_parties(tables, cutoff, hot_rows)
-    anchor = households.where(F.col("rowid_cdh_party").isNotNull())
-    if hot is None:
-        joined = join_branches(anchor, "rowid_cdh_party",
-                               [(phones, "_phone_party"), (emails, "_email_party")], "inner")
-    else:
-        # The household rows are the multiplying side here: salt them and
-        # copy phones and emails per salt.
-        joined = (join_branches(phones.withColumnRenamed("_phone_party", "rowid_cdh_party"),
-                                "rowid_cdh_party",
-                                [(anchor.withColumnRenamed("rowid_cdh_party", "_hh_party"), "_hh_party"),
-                                 (emails, "_email_party")], "inner", hot, spread_at=0))
-    return joined.select(*AS_OF_COLUMNS)
+    (households, party), (phones, phone_party), (emails, email_party) = _latest_sides(tables, cutoff)
+    hot = _hot_parties(tables, CONTACT_LINKS, cutoff, hot_rows, anchored=True)
+    joined = join_branches(households.where(F.col(party).isNotNull()), party,
+                           [(phones.where(F.col("phone_contact_id").isNotNull()), phone_party),
+                            (emails.where(F.col("email_id").isNotNull()), email_party)], "inner", hot)
+    return joined.withColumnRenamed(party, "rowid_cdh_party").select(*AS_OF_COLUMNS)
 
 
 def _links_of_changed_parties(tables: Tables, start: str, end: str) -> Tables:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hublink.functions.months import in_month, in_months, valid_month_key, validate_month
 from hublink.operators.joins import semi_join_keys, key_set
-from hublink.operators.links import ADDRESS, EMAIL, HOUSEHOLD, PHONE, Link, link_rows, resolve_link
+from hublink.operators.links import ADDRESS, CONTACT_LINKS, EMAIL, HOUSEHOLD, PHONE, Link, link_rows, resolve_link
 from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
 from hublink.sources.tables import Tables
 
@@ -42,15 +42,21 @@ _COUNT_HOT = object()
 
 
 def hot_parties(tables: Tables, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame | None:
-    """Parties with more than ``hot_rows`` household links (see ``operators.skew``), or None.
+    """Parties whose contact bridge has more than ``hot_rows`` rows (see ``operators.skew``), or None.
 
     Jobs that build several bridges over the same tables (the backfill's
     month chunks) count once and pass the result to each bridge.
     """
+    return _hot_parties(tables, _party_anchor(tables, None), CONTACT_LINKS, None, hot_rows)
+
+
+def _hot_parties(tables: Tables, anchor: DataFrame, links: tuple[Link, ...], party_keys: DataFrame | None,
+                 hot_rows: int | None) -> DataFrame | None:
     if hot_rows is None:
         return None
-    return hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, hot_rows,
-                    source=tables[HOUSEHOLD.link_table])
+    return hot_keys([(anchor, "People_id")] + [
+        (semi_join_keys(link_rows(tables, link), link.party_key, party_keys), link.party_key) for link in links],
+        hot_rows)
 
 
 def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
@@ -61,7 +67,7 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
     With months, the party filter reaches the Parquet scan.  Then, or if the
     party table holds only ``some_parties``, their keys drop other parties'
     link rows before the entity joins.  Parties with more than ``hot_rows``
-    household links are salted (see ``operators.skew``) so their fan-out is
+    bridge rows are salted (see ``operators.skew``) so their fan-out is
     built by several tasks; ``hot_rows=None`` turns the check off.
     """
     party_filter = None
@@ -69,26 +75,17 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
         party_filter = in_months("create_date", [month] if isinstance(month, str) else month)
     anchor = _party_anchor(tables, party_filter)
     party_keys = key_set(anchor, "People_id") if some_parties or party_filter is not None else None
-    spread_at = links.index(HOUSEHOLD) if HOUSEHOLD in links else 0
     if hot is _COUNT_HOT:
-        hot = None
-        if hot_rows is not None:
-            counted = semi_join_keys(link_rows(tables, links[spread_at]), links[spread_at].party_key,
-                                     party_keys)
-            hot = hot_keys(counted, links[spread_at].party_key, hot_rows,
-                           source=tables[links[spread_at].link_table])
-    salted_ids = hot is not None and not distinct
-    branches = [resolve_link(tables, link, "left", party_keys, row_ids=salted_ids and i == spread_at)
-                for i, link in enumerate(links)]
+        hot = _hot_parties(tables, anchor, links, party_keys, hot_rows)
+    branches = [resolve_link(tables, link, "left", party_keys, row_ids=hot is not None and not distinct)
+                for link in links]
     if distinct:
         # Distinct inputs make every combination distinct already: a party
         # row's tuples are the product of its distinct branch value sets.
-        # Shuffle on the party key once; the dedup then needs no exchange.
-        anchor = anchor.repartition("People_id").distinct()
-        branches = [b.repartition(link.party_key).distinct() for link, b in zip(links, branches)]
-    joined = join_branches(anchor, "People_id", [(b, link.party_key) for link, b in zip(links, branches)],
-                           "left", hot, spread_at, drop_cols=("_row_id",) if salted_ids else ())
-    return joined.select(*columns)
+        # Repeats collapse before any row moves to its party's task.
+        anchor, branches = anchor.distinct(), [b.distinct() for b in branches]
+    return join_branches(anchor, "People_id", [(b, link.party_key) for link, b in zip(links, branches)],
+                         "left", hot).select(*columns)
 
 
 def contact_bridge(tables: Tables, month: str | None = None,
@@ -164,16 +161,14 @@ def _person_chain(tables: Tables, month: str | None, hot_rows: int | None,
         tables.person.where(F.col("party_id").isNotNull())
         .select(F.col("party_id").alias("_person_party"), F.col("rowid_object").alias("person_id")),
         "_person_party", party_keys)
-    hot = None
-    if hot_rows is not None:
-        hot = hot_keys(semi_join_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, party_keys),
-                       HOUSEHOLD.party_key, hot_rows, source=tables[HOUSEHOLD.link_table])
-    households = resolve_link(tables, HOUSEHOLD, "inner", party_keys,
-                              row_ids=hot is not None).withColumnRenamed("Household_id", "household_id")
-    branches = [(persons, "_person_party"),
-                (resolve_link(tables, PHONE, "inner", party_keys), PHONE.party_key),
-                (households, HOUSEHOLD.party_key)]
+    branches = [(persons, "_person_party")]
     columns = list(PERSON_BRIDGE_COLUMNS)
+    sides = [(anchor, "Party_id"), *branches] + [
+        (semi_join_keys(link_rows(tables, link), link.party_key, party_keys), link.party_key)
+        for link in ((PHONE, HOUSEHOLD, EMAIL) if with_emails else (PHONE, HOUSEHOLD))]
+    hot = hot_keys(sides, hot_rows) if hot_rows is not None else None
+    branches += [(resolve_link(tables, link, "inner", party_keys, row_ids=hot is not None), link.party_key)
+                 for link in (PHONE, HOUSEHOLD)]
     if with_emails:
         # party_emails repeats an address once per version of its party,
         # and that multiplicity is part of the result.
@@ -181,9 +176,8 @@ def _person_chain(tables: Tables, month: str | None, hot_rows: int | None,
                                 "_email_party", party_keys)
         branches.append((emails, "_email_party"))
         columns.append("email_addr_nm")
-    joined = join_branches(anchor, "Party_id", branches, "inner", hot, spread_at=2,
-                           drop_cols=("_row_id",) if hot is not None else ())
-    return joined.select(*columns)
+    return (join_branches(anchor, "Party_id", branches, "inner", hot)
+            .withColumnRenamed("Household_id", "household_id").select(*columns))
 
 
 def person_bridge(tables: Tables, month: str | None = None,

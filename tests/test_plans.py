@@ -62,10 +62,8 @@ def test_no_python_evaluation_or_cartesian_product(tables, build):
         assert banned not in plan
 
 
-def test_hot_parties_are_salted(spark, tables):
-    from hublink.operators.skew import hot_keys
-    from hublink.operators.links import HOUSEHOLD, link_rows
-    hot = hot_keys(link_rows(tables, HOUSEHOLD), HOUSEHOLD.party_key, 10)
+def test_hot_parties_are_salted(tables):
+    hot = bridges.hot_parties(tables, 10)
     assert hot is not None and hot.count() > 0
     plan = _plan(bridges.contact_bridge(tables, hot_rows=10))
     assert "xxhash64" in plan and "explode" in plan

@@ -7,8 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hublink.operators.links import HOUSEHOLD, link_rows
-from hublink.operators.skew import hot_keys, join_per_key
+from hublink.operators.skew import hot_keys, join_branches, join_per_key, salt_rows
 from hublink.plans import bridges
 from hublink.sources.tables import Tables
 
@@ -38,19 +37,29 @@ def test_salted_equals_plain(tables, name):
     assert _rows(build(tables, 3)) == _rows(build(tables, None))
 
 
-def test_hot_key_buckets_bound_rows_per_salt(tables):
-    rows = link_rows(tables, HOUSEHOLD)
-    hot = hot_keys(rows, HOUSEHOLD.party_key, 4)
-    counts = {r[0]: r[1] for r in rows.groupBy(HOUSEHOLD.party_key).count().collect()}
-    for key, buckets in hot.collect():
-        assert counts[key] > 4
-        assert buckets == -(-counts[key] // 4)
-
-
-def test_small_tables_skip_the_hot_check(spark, tables):
-    rows = link_rows(tables, HOUSEHOLD)
-    source = tables[HOUSEHOLD.link_table]
-    assert hot_keys(rows, HOUSEHOLD.party_key, source.count(), source=source) is None
+def test_hot_keys_are_found_by_their_output(spark):
+    """Salts come from the product of the counts; the largest side is the one to spread."""
+    # Made-up keys: "p" is hot in its second side, "q" in its third; "r" is not in the first side.
+    first = spark.createDataFrame([("p",), ("q",), ("s",), (None,)], "k string")
+    second = spark.createDataFrame([("p",)] * 9 + [("q",)] * 2 + [("r",)] * 50, "k string")
+    third = spark.createDataFrame([("p",)] * 2 + [("q",)] * 7 + [("s",)] * 4, "k string")
+    sides = [(first, "k"), (second, "k"), (third, "k")]
+    assert sorted(map(tuple, hot_keys(sides, 4).collect())) == [("p", 5, 1), ("q", 4, 2)]
+    assert {r[0] for r in hot_keys(sides, 4, anchored=False).collect()} == {"p", "q", "r"}
+    assert hot_keys(sides, 18) is None
+
+
+def test_party_hot_only_in_phones_is_split(spark):
+    """One party with one household and many phones: its rows meet in several salts, none lost."""
+    party = spark.createDataFrame([("p",), ("q",)], "party string")
+    households = spark.createDataFrame([("p", "h")], "hp string, household string")
+    phones = spark.createDataFrame([("p", i) for i in range(1000)], "pp string, phone int")
+    sides = [(party, "party"), (households, "hp"), (phones, "pp")]
+    hot = hot_keys(sides, 100)
+    sizes = {r[0]: r[1] for r in salt_rows(phones, "pp", hot, 2).groupBy("_salt").count().collect()}
+    assert len(sizes) == 10 and max(sizes.values()) < 200
+    joined = join_branches(party, "party", sides[1:], "left", hot)
+    assert _rows(joined) == Counter([("p", "h", i) for i in range(1000)] + [("q", None, None)])
 
 
 @pytest.mark.parametrize("key", ["coalesce", "anchor"])
