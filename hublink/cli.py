@@ -26,7 +26,9 @@ _BRIDGE_TABLES = ("party", "household_prty_rel", "household", "prty_phone_contac
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hublink", description=__doc__)
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.parquet")
+    source.add_argument("--catalog-prefix", help="start of the catalog tables' names, as in hub.c_ for hub.c_party")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     snap = jobs.add_parser("monthly-snapshot", help="publish one creation month's contact bridge")
@@ -63,10 +65,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     if args.job == "bridge-as-of":
         validate_cutoff(args.cutoff)
     spark = spark or SparkSession.builder.appName(f"hublink-{args.job}").getOrCreate()
-    tables = Tables(spark, args.tables)
+    tables = Tables(spark, args.tables, catalog_prefix=args.catalog_prefix)
     if args.job == "validate-links":
         require_declared_schemas(tables, LINK_TABLES)
-        write_validated_links(spark, args.tables, args.output)
+        write_validated_links(tables, args.output)
         return {"job": args.job, "output": args.output}
     require_declared_schemas(tables, _BRIDGE_TABLES)
     if args.job == "monthly-snapshot":

@@ -162,18 +162,15 @@ def quarantine_bad_link_rows(tables: Tables, names: tuple[str, ...] = LINK_TABLE
     ])
 
 
-def write_validated_links(spark: SparkSession, source_path: str, output_path: str,
-                          names: tuple[str, ...] = LINK_TABLES) -> None:
+def write_validated_links(tables: Tables, output_path: str, names: tuple[str, ...] = LINK_TABLES) -> None:
     """Validate raw link tables and write clean and quarantined rows.
 
-    Each link table is read with its declared schema.  Clean rows (all
-    columns) go to ``<output>/validated/<table>``; quarantined rows, with
+    Clean rows (all columns) go to ``<output>/validated/<table>``; quarantined rows, with
     ``link_table`` and ``reason``, go to ``<output>/quarantine`` partitioned by
     table.  Each table's folders are overwritten even if no row goes there, so a
     rerun replaces rather than appends.  The rules need no shuffle, so each
     write scans the table anew.
     """
-    tables = Tables(spark, source_path, use_declared_schema=True)
     base = output_path.rstrip("/")
     for name in names:
         rows = classify_link_rows(tables, name)

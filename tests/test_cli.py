@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from hublink import cli
 from hublink.plans import bridges
-from hublink.sources.tables import Tables
+from hublink.sources.tables import Tables, register_tables
 
 
 def test_bad_month_stops_before_any_session_work(spark, sf001):
@@ -32,6 +32,18 @@ def test_bridge_as_of_job_refuses_to_overwrite(spark, sf001):
     cli.run(["--tables", sf001, "bridge-as-of", "--name", "cli_pit", "--overwrite"], spark)
 
 
+def test_jobs_read_catalog_tables(spark, sf001, scratch_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS cli_hub")
+    register_tables(spark, sf001, "cli_hub.c_")
+    cli.run(["--catalog-prefix", "cli_hub.c_", "monthly-snapshot", "--month", "2010-05", "--prefix", "cli_from_catalog",
+             "--path", scratch_dir], spark)
+    want = bridges.monthly_snapshot(Tables(spark, sf001), "2010-05")
+    saved = spark.table("cli_from_catalog_2010_05")
+    assert saved.count() == want.count() and saved.exceptAll(want).isEmpty()
+    with pytest.raises(SystemExit):
+        cli.run(["--tables", sf001, "--catalog-prefix", "cli_hub.c_", "fanout"], spark)
+
+
 def test_fanout_job(spark, sf001):
     out = cli.run(["--tables", sf001, "fanout"], spark)
     assert [s["stage_no"] for s in out["stages"]] == list(range(1, 8))

@@ -113,15 +113,15 @@ def test_quarantine_is_emptied_by_a_clean_source(spark, sf001, scratch_dir):
             key_columns = [c for c in rows.columns if c == "rowid_object" or c in ("party_id", "rowid_cdh_party", "rowid_cdh_household", "phone_contact_id", "email_id", "addr_id")]
             rows = rows.withColumns({c: F.lit(key) for c in key_columns}).withColumn("last_update_date", F.lit("2010-01-01 00:00:00"))
             rows.write.parquet(f"{scratch_dir}/{source}/{name}.parquet")
-        quality.write_validated_links(spark, f"{scratch_dir}/{source}", f"{scratch_dir}/out")
+        quality.write_validated_links(Tables(spark, f"{scratch_dir}/{source}"), f"{scratch_dir}/out")
         bad = spark.read.parquet(f"{scratch_dir}/out/quarantine").count()
         assert bad == (len(names) if source == "first" else 0)
 
 
 def test_validated_links_are_replaced_on_rerun(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "validated")
-    quality.write_validated_links(spark, sf001, out)
-    quality.write_validated_links(spark, sf001, out)
+    quality.write_validated_links(Tables(spark, sf001), out)
+    quality.write_validated_links(Tables(spark, sf001), out)
     status = quality.quarantine_bad_link_rows(Tables(spark, sf001, use_declared_schema=True))
     for name in ("household_prty_rel", "prty_email"):
         clean = spark.read.parquet(os.path.join(out, "validated", name))
