@@ -177,3 +177,15 @@ def test_malformed_cutoffs_are_rejected(tables, cutoff):
         asof.latest_households_as_of(tables, cutoff)
     with pytest.raises(ValueError):
         asof.bridge_as_of(tables, cutoff)
+
+
+def test_ordered_jobs_return_their_rows_in_order(spark, sf001):
+    tables = Tables(spark, sf001)
+    times = [r.last_update_date for r in asof.sorted_household_links(tables, asof.LATER_CUTOFF).collect()]
+    assert len(set(times)) > 1 and times == sorted(times, reverse=True)
+    repeats = spark.createDataFrame(
+        [("p1", "h1", "2012-01-01 00:00:00"), ("p2", "h1", "2012-01-01 00:00:00")] + [("p3", "h2", "2012-01-01 00:00:00")] * 3
+        + [("p4", "h2", "2012-01-01 00:00:00")] * 2,
+        "rowid_cdh_party string, rowid_cdh_household string, last_update_date string")
+    counts = asof.household_pair_multiplicity(Tables(spark, frames={"household_prty_rel": repeats}), asof.LATER_CUTOFF)
+    assert [r.cnt for r in counts.collect()] == [3, 2, 1, 1]
