@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hublink.llm import bpe, mixing, repeats, simhash, toxicity
 from hublink.llm.common import materialize, read_table
 
-# About fifty words.
-PASSAGE_BYTES = 300
+# Passages of more than fifty words are cut where they occur again.
+PASSAGE_WORDS = 51
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without passages that an earlier place has."""
-    return _with_lengths(repeats.rewrite_without_repeats(docs, PASSAGE_BYTES))
+    return _with_lengths(repeats.rewrite_without_repeats(docs, PASSAGE_WORDS, words=True))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

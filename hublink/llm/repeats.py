@@ -9,6 +9,9 @@ runs that are equal from end to end are settled as copies; both are most of a co
 The different runs around one anchor meet in one place, which sorts their suffixes and derives the
 longest previous factor: for each position, how far it matches an earlier one.  With equal suffixes in
 order of position, the previous smaller position of a repeat is its neighbour in suffix order.
+
+Passages can also be measured in words.  They then start and end where words do, and a suffix is a
+sequence of words and of what stands between them, so passages still match byte for byte.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from hublink.llm.common import materialize, read_table, text_slices
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 100
+ANCHOR_WORDS = 16
 # Starts looked at together in one text, and bytes of runs whose suffixes are sorted together.
 PIECE = 1 << 19
 SORT_BYTES = 2 << 20
@@ -68,39 +72,78 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def anchored_runs(text: bytes, size: int = MIN_BYTES, anchor: int = ANCHOR_BYTES) -> np.ndarray:
-    """Runs of passage starts with one anchor: rows of anchor hash, hash of the run's bytes, first and last start."""
-    found = []
-    for begin in range(0, len(text) - size + 1, PIECE):
-        data = np.frombuffer(text, np.uint8, min(len(text) - begin, PIECE + size - 1), begin)
-        powers, inverses = _powers(PIECE + size)
+@functools.cache
+def _unspaced() -> np.ndarray:
+    """Whether two bytes begin a character of a script without spaces: Thai, Lao, Burmese, Khmer, Chinese or Japanese."""
+    found = np.zeros(1 << 16, dtype=bool)
+    for first, last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF)):
+        found[first:last + 1] = True
+    return found
+
+
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of UTF-8 text starts and ends.
+
+    Words are cut at ASCII white space.  In scripts without spaces each character counts as one.
+    """
+    space = np.ones(len(data) + 2, dtype=bool)
+    space[1:-1] = (data == 32) | ((data >= 9) & (data <= 13))
+    pairs = data.astype(np.uint16) << np.uint16(8)
+    pairs[:-1] |= data[1:]
+    alone = _unspaced()[pairs]
+    # All these characters take three bytes.
+    alone[3:] |= alone[:-3].copy()
+    begins = np.append(~space[1:-1] & (space[:-2] | alone), True)
+    return np.flatnonzero(begins[:-1]), np.flatnonzero(~space[1:-1] & (space[2:] | begins[1:])) + 1
+
+
+def anchored_runs(text: bytes, size: int = MIN_BYTES, words: bool = False) -> np.ndarray:
+    """Runs of passage starts with one anchor: rows of anchor hash, hash of the run's bytes, its first byte and its end."""
+    found, begin, anchor = [], 0, ANCHOR_WORDS if words else ANCHOR_BYTES
+    starts, ends = word_edges(np.frombuffer(text, np.uint8)) if words else (None, None)
+    count = len(starts) if words else len(text)
+    while begin + size <= count:
+        stop = int(np.searchsorted(starts, starts[begin] + PIECE)) if words else begin + PIECE
+        stop = min(stop + size - 1, count)
+        low, high = (int(starts[begin]), int(ends[stop - 1])) if words else (begin, stop)
+        data = np.frombuffer(text, np.uint8, high - low, low)
+        powers, inverses = _powers(max(PIECE + (1 << 16), len(data)))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_codes()[data] * powers[:len(data)], out=sums[1:])
-        grams = _mixed((sums[anchor:] - sums[:-anchor]) * inverses[:len(data) - anchor + 1])
+        before, after, inverses = sums[:-1], sums[1:], inverses[:len(data)]
+        if words:
+            at = starts[begin:stop] - low
+            before, after, inverses = sums[at], sums[ends[begin:stop] - low], inverses[at]
+        places = len(before) - anchor + 1
+        grams = _mixed((after[anchor - 1:] - before[:places]) * inverses[:places])
         placed = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         anchors = (_window_minimum(placed, size - anchor + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         last = np.append(first[1:], len(anchors)) - 1
         at = anchors[first]
-        whole = (sums[last + size] - sums[first]) * inverses[first]
+        whole = (after[last + size - 1] - before[first]) * inverses[first]
         whole = _mixed(_mixed(whole) + (last - first).astype(np.uint64) * _MIX + (at - first).astype(np.uint64))
-        found.append(np.stack([grams[at].view(np.int64), whole.view(np.int64), first + begin, last + begin], axis=1))
+        first, end = first + begin, last + begin + size
+        if words:
+            first, end = starts[first], ends[end - 1]
+        found.append(np.stack([grams[at].view(np.int64), whole.view(np.int64), first, end], axis=1))
+        begin = stop - size + 1
     return np.concatenate(found) if found else np.empty((0, 4), dtype=np.int64)
 
 
-def _runs(docs: DataFrame, size: int) -> DataFrame:
+def _runs(docs: DataFrame, size: int, words: bool) -> DataFrame:
     """Anchored runs of all texts that have a copy or must be compared: ``copied``, ``later`` (not the first copy), ``open``."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            rows = [anchored_runs(t or b"", size) for t in part["text"].cast(pa.binary()).to_pylist()]
+            rows = [anchored_runs(t or b"", size, words) for t in part["text"].cast(pa.binary()).to_pylist()]
             owner = pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows]))
             columns = np.concatenate(rows).T
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(owner), part["_text_hash"].take(owner), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
-                ["doc_id", "_text_hash", "anchor", "run", "first", "last"])
+                ["doc_id", "_text_hash", "anchor", "run", "first", "end"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = docs.select("doc_id", "_text_hash", "text").mapInArrow(cut, f"doc_id {kind}, _text_hash long, anchor long, run long, first long, last long")
+    runs = docs.select("doc_id", "_text_hash", "text").mapInArrow(cut, f"doc_id {kind}, _text_hash long, anchor long, run long, first long, end long")
     same_run = Window.partitionBy("anchor", "run")
     in_order = same_run.orderBy("doc_id", "_text_hash", "first")
     same_anchor = Window.partitionBy("anchor")
@@ -113,16 +156,16 @@ def _runs(docs: DataFrame, size: int) -> DataFrame:
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which ``starts`` (in rising order) match an earlier and a later one over ``size`` bytes.
+    """Which ``starts`` (in rising order) match an earlier and a later one over ``size`` bytes, or numbers below ``len(data)``.
 
-    Suffixes are ranked by 8 bytes, then by twice as many each time.
+    Suffixes are ranked by 8 bytes or one number, then by twice as many each time.
     """
-    data = np.concatenate([data, np.zeros(2 * size, np.uint8)])
-    count = len(data) - size
-    ranks = np.zeros(count + size - 7, dtype=np.uint64)
-    for i in range(8):
-        ranks = (ranks << np.uint64(8)) | data[i:i + len(ranks)]
-    ranks, width = np.unique(ranks, return_inverse=True)[1], 8
+    ranks, width = np.concatenate([data, np.zeros(2 * size, data.dtype)]), 1
+    if data.dtype == np.uint8:
+        data, ranks = ranks, np.zeros(len(ranks) - 7, dtype=np.uint64)
+        for i in range(8):
+            ranks = (ranks << np.uint64(8)) | data[i:i + len(ranks)]
+        ranks, width = np.unique(ranks, return_inverse=True)[1], 8
     while 2 * width <= size:
         ahead = np.concatenate([ranks[width:], np.zeros(width, ranks.dtype)])
         ranks, width = np.unique(ranks * len(ranks) + ahead, return_inverse=True)[1], 2 * width
@@ -134,21 +177,28 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np
     return earlier, later
 
 
-def _passages(docs: DataFrame, size: int, keep_first: bool) -> DataFrame:
-    """``first`` and ``last`` start of passages to remove, by ``doc_id`` and ``_text_hash``."""
-    runs = materialize(_runs(docs, size), "passage-runs")
-    copies = runs.where("later" if keep_first else "copied").select("doc_id", "_text_hash", "first", "last")
+def _word_numbers(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words and what stands between them in turn, equal bytes as equal numbers."""
+    offsets = np.stack([starts, ends], axis=1).ravel()
+    parts = pa.Array.from_buffers(pa.large_binary(), max(len(offsets) - 1, 0), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    return parts.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _passages(docs: DataFrame, size: int, keep_first: bool, words: bool) -> DataFrame:
+    """``first`` byte and ``end`` of stretches to remove, by ``doc_id`` and ``_text_hash``."""
+    runs = materialize(_runs(docs, size, words), "passage-runs")
+    copies = runs.where("later" if keep_first else "copied").select("doc_id", "_text_hash", "first", "end")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = _by_document(runs.where("open"), "anchor", "first", "last")
+    wanted = _by_document(runs.where("open"), "anchor", "first", "end")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts, places = part["text"].cast(pa.binary()).to_pylist(), part["places"].to_pylist()
-            rows = [(i, p["anchor"], p["first"], p["last"], texts[i][p["first"]:p["last"] + size]) for i, found in enumerate(places) for p in found]
-            owner, anchor, first, last, passage = zip(*rows, strict=True)
+            rows = [(i, p["anchor"], p["first"], p["end"], texts[i][p["first"]:p["end"]]) for i, found in enumerate(places) for p in found]
+            owner, anchor, first, end, passage = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), part["doc_id"].take(pa.array(owner)), part["_text_hash"].take(pa.array(owner)), pa.array(first), pa.array(last), pa.array(passage)],
-                ["anchor", "doc_id", "_text_hash", "first", "last", "passage"])
+                [pa.array(anchor), part["doc_id"].take(pa.array(owner)), part["_text_hash"].take(pa.array(owner)), pa.array(first), pa.array(end), pa.array(passage)],
+                ["anchor", "doc_id", "_text_hash", "first", "end", "passage"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of whole anchor groups, as many at a time as ``SORT_BYTES`` holds."""
@@ -165,20 +215,28 @@ def _passages(docs: DataFrame, size: int, keep_first: bool) -> DataFrame:
 
     def sort(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         passages = rows["passage"].to_pylist()
-        lengths = np.fromiter(map(len, passages), np.int64, len(passages))
-        begins, counts = np.cumsum(lengths) - lengths, lengths - size + 1
+        between = b"\n" if words else b""
+        text = between.join(passages)
+        lengths = np.fromiter(map(len, passages), np.int64, len(passages)) + len(between)
+        begins, data = np.cumsum(lengths) - lengths, np.frombuffer(text, np.uint8)
+        starts, ends = word_edges(data) if words else (np.arange(len(data)), np.arange(1, len(data) + 1))
+        units = np.searchsorted(starts, begins)
+        counts = np.diff(units, append=len(starts)) - size + 1
         owner = np.repeat(np.arange(len(passages)), counts)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        earlier, later = repeated_starts(np.frombuffer(b"".join(passages), np.uint8), begins[owner] + inside, size)
+        at = np.arange(len(owner)) + np.repeat(units - np.cumsum(counts) + counts, counts)
+        if words:
+            earlier, later = repeated_starts(_word_numbers(text, starts, ends), 2 * at, 2 * size - 1)
+        else:
+            earlier, later = repeated_starts(data, at, size)
         found = np.flatnonzero(earlier if keep_first else earlier | later)
         if len(found):
             new = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (owner[found[1:]] != owner[found[:-1]])]))
             first, last = found[new], found[np.append(new[1:], len(found)) - 1]
-            shift = rows["first"].to_numpy()[owner[first]]
+            shift = (rows["first"].to_numpy() - begins)[owner[first]]
             kept = rows.select(["doc_id", "_text_hash"]).take(pa.array(owner[first])).combine_chunks()
-            yield from (kept.append_column("first", pa.array(inside[first] + shift)).append_column("last", pa.array(inside[last] + shift)).to_batches())
+            yield from (kept.append_column("first", pa.array(starts[at[first]] + shift)).append_column("end", pa.array(ends[at[last] + size - 1] + shift)).to_batches())
 
-    schema = f"doc_id {kind}, _text_hash long, first long, last long"
+    schema = f"doc_id {kind}, _text_hash long, first long, end long"
     matches = (_with_places(docs, wanted, "inner")
                .mapInArrow(cut, f"anchor long, {schema}, passage binary")
                .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "_text_hash", "first")
@@ -197,27 +255,27 @@ def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return docs.join(places, same, how).drop("_place_id", "_place_hash")
 
 
-def cut_passages(text: bytes, places: list[dict] | None, size: int) -> tuple[bytes, int]:
-    """What is left of a text without the passages that start at ``places``, and how many stretches went."""
+def cut_passages(text: bytes, places: list[dict] | None) -> tuple[bytes, int]:
+    """What is left of a text without ``places``, and how many stretches went."""
     kept, at, stretches = [], 0, 0
     for place in sorted(places or [], key=lambda p: p["first"]):
         if place["first"] > at or not stretches:
             kept.append(text[at:place["first"]])
             stretches += 1
-        at = max(at, place["last"] + size)
+        at = max(at, place["end"])
     return b"".join([*kept, text[at:]]), stretches
 
 
-def _cut_documents(docs: DataFrame, size: int, keep_first: bool, schema: StructType,
+def _cut_documents(docs: DataFrame, size: int, keep_first: bool, words: bool, schema: StructType,
                    write: Callable[[pa.RecordBatch, list[tuple[bytes, int]]], pa.RecordBatch]) -> DataFrame:
     """Rows that ``write`` makes of each slice of ``docs`` and of what is left of its texts."""
     keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    places = _by_document(_passages(keyed.select("doc_id", "_text_hash", "text"), size, keep_first), "first", "last")
+    places = _by_document(_passages(keyed.select("doc_id", "_text_hash", "text"), size, keep_first, words), "first", "end")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = part["text"].cast(pa.binary()).to_pylist()
-            yield write(part, [cut_passages(t or b"", p, size) for t, p in zip(texts, part["places"].to_pylist(), strict=True)])
+            yield write(part, [cut_passages(t or b"", p) for t, p in zip(texts, part["places"].to_pylist(), strict=True)])
 
     return _with_places(keyed, places, "left").select(*docs.columns, "places").mapInArrow(cut, schema)
 
@@ -238,11 +296,11 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, keep_first: bool = Tr
         return (part.select(columns).append_column("kept", pa.array([k for k, _ in left], pa.binary()))
                 .append_column("n_spans", pa.array([n for _, n in left], pa.int64())))
 
-    return _cut_documents(docs, size, keep_first, StructType([*docs.schema.fields, StructField("kept", BinaryType()), StructField("n_spans", LongType())]), write)
+    return _cut_documents(docs, size, keep_first, False, StructType([*docs.schema.fields, StructField("kept", BinaryType()), StructField("n_spans", LongType())]), write)
 
 
-def rewrite_without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
-    """``docs`` with repeated passages gone from ``text``, but for the first place of each.
+def rewrite_without_repeats(docs: DataFrame, size: int = MIN_BYTES, words: bool = False) -> DataFrame:
+    """``docs`` with repeated passages of ``size`` bytes, or ``words``, gone from ``text``, but for the first place of each.
 
     Characters that a removed passage cuts in two go with it.  Null texts stay null.
     """
@@ -253,7 +311,7 @@ def rewrite_without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame
         texts = pa.array([kept.decode("utf-8", "ignore") if known else None for known, (kept, _) in zip(given, left, strict=True)], pa.string())
         return part.select(columns).set_column(columns.index("text"), "text", texts)
 
-    return _cut_documents(docs, size, True, docs.schema, write)
+    return _cut_documents(docs, size, True, words, docs.schema, write)
 
 
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import random
+import re
 
 import numpy as np
 from rows import ODD_TEXTS, documents, prose
@@ -71,6 +72,26 @@ def test_repeats_against_all_passages(spark):
     assert repeats.rewrite_without_repeats(docs, size).columns == docs.columns
 
 
+def test_repeated_words_against_all_passages(spark):
+    size, shared = 51, prose(98, 90, "a i o ba").split()
+    texts = [f"{prose(i, 30)}  {' '.join(shared[i:i + 46 + i])}\n{prose(50 + i, 20)}" for i in range(12)]
+    texts += [texts[9], "ab " * 80, "\u8a9e\u6587 x" * 40, "\u8a9e" * 60 + " end", *ODD_TEXTS]
+    places, edges = collections.defaultdict(list), []
+    for i, text in enumerate(texts):
+        found = [m.span() for m in re.finditer(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", text or "")]
+        edges.append(found)
+        for at in range(len(found) - size + 1):
+            places[text[found[at][0]:found[at + size - 1][1]]].append((i, at))
+    gone = collections.defaultdict(set)
+    for same in places.values():
+        for i, at in same[1:]:
+            gone[i].update(range(edges[i][at][0], edges[i][at + size - 1][1]))
+    assert len(gone) > 6
+    for r in repeats.rewrite_without_repeats(documents(spark, texts), size, words=True).collect():
+        i = r.doc_id - 1
+        assert r.text == (None if texts[i] is None else "".join(c for at, c in enumerate(texts[i]) if at not in gone[i]))
+
+
 def test_repeated_rows_keep_their_first_place(spark):
     text = prose(1, 100)
     docs = documents(spark, [text, text], doc_id=[7, 7])

@@ -21,6 +21,14 @@ def test_pipeline_drops_copies_and_encodes_the_rest(spark, scratch_dir):
     assert {r.doc_id for r in found} <= set(range(1, 41)) and all(r.n_tokens > 0 for r in found)
 
 
+def test_pipeline_cuts_short_words_from_fifty_one_on(spark, scratch_dir):
+    short, kept = prose(1, 51, "a i o"), prose(2, 50, "a i o")
+    assert len(short) < 300
+    docs = documents(spark, [f"{prose(10 + i, 60)} {short} {prose(20 + i, 60)} {kept} {prose(30 + i, 60)}" for i in range(3)])
+    texts = [r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch_dir).orderBy("doc_id").collect()]
+    assert [short in t for t in texts] == [True, False, False] and all(kept in t for t in texts)
+
+
 @pytest.mark.parametrize("run", [
     lambda d, v: languages.identify_languages(d, languages.fit_profiles(d)),
     lambda d, v: toxicity.drop_toxic(d, toxicity.fit_toxicity(d, d.selectExpr("doc_id", "1 as toxic"))),
