@@ -6,6 +6,9 @@ bit away, then two, and so on.  After radius ``r`` every code within ``segments
 has been seen, so a query is finished once its k-th best distance lies within that.
 
 Equal codes are one index entry that keeps the smallest ids only, which is all that a top-k needs.
+
+Neighbours are exact for the codes, not for the embeddings: 64 random planes keep little of the order by
+cosine, and most of an embedding's ten nearest by cosine can be missing from its ten nearest by code.
 """
 
 from __future__ import annotations
@@ -113,5 +116,5 @@ def nearest_codes(codes: DataFrame, queries: Column, k: int = NEIGHBOURS) -> Dat
 
 
 def run_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest rows, by binary code, to every embedding whose id is divisible by 100."""
+    """The ten rows whose 64-bit codes are nearest to that of every embedding with an id divisible by 100."""
     return nearest_codes(binary_codes(read_table(spark, folder, "embeddings")), F.col("vec_id") % 100 == 0)
