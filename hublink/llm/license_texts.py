@@ -42,4 +42,11 @@ NOTICES = [
     ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-sa", "licensed under CC BY-SA 4.0"),
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    # With "International", as CC BY-NC of another version would cover enough of the shorter form.
+    ("cc-by-nc-sa", "licensed under CC BY-NC-SA 4.0 International"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "licensed under CC BY-NC-ND 4.0 International"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 ]

@@ -25,6 +25,8 @@ from hublink.llm.license_texts import NOTICES, PHRASES
 MIN_MATCH = 4
 # Words that may be missing or added between two matches of a chain.
 MAX_GAP = 12
+# Notices of fewer words allow no gap, as one word can make them another licence.
+GAP_WORDS = 20
 # Share of a notice's words that a chain must cover.
 MIN_COVERAGE = 0.6
 
@@ -153,7 +155,8 @@ class NoticeIndex:
             for notice, place in sorted(state.ends):
                 chain = open_chains.get(notice)
                 begin = place - size + 1
-                if chain and -size < begin - chain["place"] - 1 <= MAX_GAP and end - size - chain["last_word"] <= MAX_GAP and place > chain["place"]:
+                gap = MAX_GAP if self.sizes[notice] >= GAP_WORDS else 0
+                if chain and -size < begin - chain["place"] - 1 <= gap and end - size - chain["last_word"] <= gap and place > chain["place"]:
                     chain["covered"] += min(size, place - chain["place"])
                     chain |= {"place": place, "last_word": end}
                 else:

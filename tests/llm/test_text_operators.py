@@ -139,6 +139,16 @@ def test_suffix_automaton_against_all_substrings():
         assert sorted(index.scan([w.encode() for w in words])[0]) == places
 
 
+def test_creative_commons_licences_are_told_apart():
+    index = licenses.NoticeIndex(licenses.NOTICES, licenses.PHRASES)
+    names = {"": "", "-nc": "-NonCommercial", "-sa": "-ShareAlike", "-nd": "-NoDerivatives",
+             "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives"}
+    for short, name in names.items():
+        for version in ("4.0", "3.0"):
+            for text in (f"licensed under CC BY{short} {version}", f"licensed under a Creative Commons Attribution{name} {version} International License"):
+                assert {s["label"] for s in index.scan(licenses.words_of(text.encode()))[1]} == {f"cc-by{short}"}, text
+
+
 def test_license_notices_and_phrases(spark):
     edited = "Redistribution and use in source or binary forms, with or without changes or modification, are permitted provided that the following conditions are met:"
     texts = ["Under the MIT\nLicense, not the mit-license", "Licensed under CC BY-NC 4.0.", edited + " " + licenses.NOTICES[6][1][180:], *ODD_TEXTS]
