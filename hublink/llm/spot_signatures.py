@@ -32,13 +32,13 @@ LEAST_LIKENESS = 0.01
 
 
 def signatures(words: str, chain_words: int = CHAIN_WORDS) -> Column:
-    """The distinct chains in a column of lower-case ``words``, the first one empty, as sorted 64-bit hashes."""
+    """The distinct chains in a column of lower-case ``words``, the first one empty, as sorted 32-bit hashes."""
     # The empty word before the first one is an anchor too, so that every text has a chain.
     common = ["", *sorted(set(COMMON_WORDS))]
 
     def chain(word: Column, at: Column) -> Column:
         content = F.filter(F.slice(words, at + 2, F.lit(REACH)), lambda w: ~w.isin(common))
-        return F.when(word.isin(common), F.xxhash64(word, F.slice(content, 1, chain_words)))
+        return F.when(word.isin(common), F.hash(word, F.slice(content, 1, chain_words)))
 
     return F.sort_array(F.array_distinct(F.array_compact(F.transform(words, chain))))
 
