@@ -78,7 +78,7 @@ WITH RECURSIVE steps AS (
          {_total("docs", "c.mask = bit")},
          {_total("good", "c.mask & bit != 0 AND c.mask & applied = 0")},
          {_total("toxic", "c.mask & bit != 0 AND c.mask & applied = 0")}
-  FROM steps JOIN {{filters}} ON applied & bit = 0 JOIN {{cells}} USING (part)
+  FROM steps JOIN {{unused}} USING (applied) JOIN {{cells}} USING (part)
 )
 SELECT * FROM steps WHERE step > 0 LIMIT ALL
 """
@@ -102,8 +102,9 @@ def audit_orders(cells: DataFrame, filters: str) -> DataFrame:
     there are no parts, and no rows.
     """
     spark = cells.sparkSession
-    letters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(filters)], "letter string, bit int")
-    steps = materialize(spark.sql(STEPS_SQL, cells=materialize(cells, "mask-counts"), filters=letters), "filter-steps")
+    unused = [(applied, letter, 1 << i) for applied in range(1 << len(filters)) for i, letter in enumerate(filters) if not applied >> i & 1]
+    steps = materialize(spark.sql(STEPS_SQL, cells=materialize(cells, "mask-counts"),
+                                  unused=spark.createDataFrame(unused, "applied int, letter string, bit int")), "filter-steps")
     return spark.sql(ORDERS_SQL, steps=steps, length=len(filters))
 
 
