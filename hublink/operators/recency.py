@@ -50,15 +50,23 @@ def recency_rank(df: DataFrame, key: str, ts: str, cutoff: str | None = None,
     Rows with a NULL time, or (with a cutoff) a time at or after it, are
     dropped first: the cutoff applies before ranking.  The rank of a row is
     1 + the number of the key's rows with a later time, computed on the
-    per-(key, time) counts, which hold one row per distinct time.
+    per-(key, time) counts, which hold one row per distinct time.  Times are
+    texts that begin with year and month.
     """
     rows = _qualifying(df, ts, cutoff)
     per_time = rows.groupBy(F.col(key).alias("_k"), F.col(ts).alias("_t")).agg(
         F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy("_k").orderBy(F.col("_t").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = per_time.withColumn(
-        rank_col, (F.coalesce(F.sum("_n").over(newer), F.lit(0)) + 1).cast("int")).drop("_n")
+    # First the rows of later months, then those later within the month: a key with very many times is
+    # spread by month, and what is left of it in one window is a row per month.
+    month = F.substring("_t", 1, 7)
+    later = Window.orderBy(F.desc("_m")).rowsBetween(Window.unboundedPreceding, -1)
+    months = per_time.groupBy("_k", month.alias("_m")).agg(F.sum("_n").alias("_in_month"))
+    months = months.select(F.col("_k").alias("_mk"), F.col("_m").alias("_mm"), F.sum("_in_month").over(later.partitionBy("_k")).alias("_before"))
+    newer = Window.partitionBy("_k", "_m").orderBy(F.desc("_t")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = per_time.withColumn("_m", month).withColumn("_inside", F.sum("_n").over(newer))
+    same_month = F.col("_k").eqNullSafe(F.col("_mk")) & (F.col("_m") == F.col("_mm"))
+    rank = F.coalesce("_before", F.lit(0)) + F.coalesce("_inside", F.lit(0)) + 1
+    ranks = inside.join(months, same_month).select("_k", "_t", rank.cast("int").alias(rank_col))
     return _join_on_key_and_time(rows, key, ts, ranks).select(*rows.columns, rank_col)
 
 

@@ -151,12 +151,48 @@ def household_phone_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
     return _full_join_parties(_latest_sides(tables, cutoff)[:2], key, hot).select(*AS_OF_COLUMNS[:3])
 
 
+def _combine_per_party(sides: list[tuple[DataFrame, str]], key: str, hot: DataFrame | None) -> DataFrame:
+    """Every combination of a party's rows from the ``sides``, as full joins by party would give them.
+
+    All sides are stacked and grouped by party once, and a party's combinations are made from its lists, so
+    they are never shuffled.  Hot parties are grouped per salt (see ``operators.skew``), which bounds the lists.
+    A NULL party's rows match nothing and are spread by their hash.
+    """
+    stacked = []
+    for side, (rows, party) in enumerate(sides):
+        target = next(c for c in rows.columns if c != party)
+        rows = salt_rows(rows, party, hot, side) if hot is not None else rows.withColumns({SALT: F.lit(0), ORIGINAL: F.lit(True)})
+        alone = F.when(F.col(party).isNull(), F.struct(F.lit(side).alias("side"), F.xxhash64(target).alias("part")))
+        stacked.append(rows.select(F.col(party).alias("rowid_cdh_party"), alone.alias("_alone"), SALT, ORIGINAL,
+                                   F.lit(side).alias("_side"), F.col(target).alias("_target")))
+    names = AS_OF_COLUMNS[1:len(sides) + 1]
+    # A NULL target is a value of its own, so lists hold structs.
+    lists = [F.collect_list(F.when(F.col("_side") == i, F.struct("_target"))).alias(name) for i, name in enumerate(names)]
+    parties = (reduce(DataFrame.unionByName, stacked).groupBy("rowid_cdh_party", "_alone", SALT)
+               .agg(*lists, F.max(ORIGINAL).alias(ORIGINAL)).where(ORIGINAL))
+    if key == "anchor":
+        # Without a household there is no party id to join on: each other row stands alone.
+        nothing = F.array().cast(parties.schema[names[0]].dataType)
+        apart = F.array(*[F.struct(*[(F.col(n) if n == own else nothing).alias(n) for n in names]) for own in names[1:]])
+        together = F.array(F.struct(*names))
+        known = F.size(names[0]) > 0
+        parts = F.when(known, together).otherwise(F.filter(apart, lambda part: reduce(
+            lambda a, b: a | b, [F.size(part[n]) > 0 for n in names[1:]])))
+        parties = parties.select(F.when(known, F.col("rowid_cdh_party")).alias("rowid_cdh_party"), F.inline(parts))
+    for name in names:
+        parties = parties.withColumn(name, F.explode_outer(name)).withColumn(name, F.col(name)["_target"])
+    return parties.select("rowid_cdh_party", *names)
+
+
 def bridge_as_of(tables: Tables, cutoff: str, key: str = "coalesce",
                  hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Point-in-time contact bridge: latest households, phones and emails, full-joined by party."""
+    """Point-in-time contact bridge: each party's latest households, phones and emails in every combination.
+
+    ``key`` works as in ``household_phone_as_of``.
+    """
     _check_key_mode(key)
     hot = _hot_parties(tables, CONTACT_LINKS, cutoff, hot_rows, anchored=key == "anchor")
-    return _full_join_parties(_latest_sides(tables, cutoff), key, hot).select(*AS_OF_COLUMNS)
+    return _combine_per_party(_latest_sides(tables, cutoff), key, hot)
 
 
 def complete_contacts(tables: Tables, cutoff: str, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:

@@ -75,6 +75,19 @@ def test_month_keys_filter_link_rows_before_any_shuffle(tables):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
+@pytest.mark.parametrize("key", ["coalesce", "anchor"])
+def test_point_in_time_combinations_are_not_shuffled(tables, key):
+    plan = _plan(asof.bridge_as_of(tables, asof.STANDARD_CUTOFF, key))
+    assert plan.count("Generate explode") == 3
+    # Plans are printed from the result down.
+    assert plan.rindex("Generate explode") < plan.index("Exchange")
+
+
+def test_recency_windows_hold_one_month_or_one_row_per_month(tables):
+    plan = _plan(asof.household_recency_rank(tables, asof.LATER_CUTOFF))
+    assert plan.count("Window [") == 2 and "Exchange hashpartitioning(_k" in plan
+
+
 def test_point_in_time_bridge_reads_each_link_table_twice_at_most(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
