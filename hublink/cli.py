@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     back = jobs.add_parser("backfill", help="write every month into one partitioned table")
     back.add_argument("--output", required=True)
     back.add_argument("--months-per-job", type=int, default=12)
+    back.add_argument("--month", action="append", dest="months", metavar="YYYY-MM", help="only this month; can be repeated")
+    back.add_argument("--rewrite", action="store_true", help="write recorded months again, as after new links")
 
     dist = jobs.add_parser("distinct-bridge", help="save the deduplicated bridge of all months")
     dist.add_argument("--name", required=True)
@@ -62,6 +64,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     args = _parser().parse_args(argv)
     if args.job == "monthly-snapshot":
         validate_month(args.month)
+    if args.job == "backfill":
+        for month in args.months or []:
+            validate_month(month)
     if args.job == "bridge-as-of":
         validate_cutoff(args.cutoff)
     spark = spark or SparkSession.builder.appName(f"hublink-{args.job}").getOrCreate()
@@ -75,7 +80,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         name = sinks.publish_monthly_snapshot(tables, args.month, args.prefix, args.path)
         return {"job": args.job, "table": name}
     if args.job == "backfill":
-        written = sinks.backfill_snapshots(tables, args.output, args.months_per_job)
+        written = sinks.backfill_snapshots(tables, args.output, args.months_per_job, args.months, args.rewrite)
         return {"job": args.job, "months_written": written}
     if args.job == "distinct-bridge":
         sinks.save_distinct_bridge(tables, args.name, args.overwrite)

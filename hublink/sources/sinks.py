@@ -20,6 +20,10 @@ from hublink.plans.bridges import (BRIDGE_COLUMNS, distinct_bridge, hot_parties,
 from hublink.sources.tables import Tables
 
 
+# State of a month without party rows.
+NO_ROWS = "0"
+
+
 def snapshot_table_name(prefix: str, month: str) -> str:
     """``<prefix>_YYYY_MM`` for a validated month."""
     validate_month(month)
@@ -59,8 +63,8 @@ def publish_monthly_snapshots(tables: Tables, prefix: str, path: str, months: li
     """
     for m in months or []:
         validate_month(m)
-    sizes = _month_sizes(tables)
-    wanted = sorted(set(sizes if months is None else months))
+    present = _month_states(tables)
+    wanted = sorted(set(present if months is None else months))
     if not wanted:
         return []
     spark, base = tables.spark, path.rstrip("/")
@@ -71,7 +75,7 @@ def publish_monthly_snapshots(tables: Tables, prefix: str, path: str, months: li
     columns = ", ".join(f"{c} string" for c in BRIDGE_COLUMNS)
     for m in wanted:
         name, folder = snapshot_table_name(prefix, m), f"{base}/snapshot_month={m}"
-        if m not in sizes:
+        if m not in present:
             spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{folder}'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
@@ -93,25 +97,32 @@ def save_distinct_bridge(tables: Tables, name: str, overwrite: bool = False,
     save_table(distinct_bridge(tables), name, overwrite, path)
 
 
-def _month_sizes(tables: Tables) -> dict[str, int]:
-    """Party rows of each valid creation month: one entry per calendar month at most, however large the table."""
-    month = valid_month_key("create_date")
-    rows = tables.party.select(month.alias("m")).where(F.col("m").isNotNull()).groupBy("m").count().collect()
-    return {r["m"]: r["count"] for r in sorted(rows)}
+def _month_states(tables: Tables) -> dict[str, str]:
+    """A checksum of each valid creation month's party rows: one entry per calendar month at most, however large the table.
+
+    It holds the number of rows and the sum of their hashes, so that it doesn't depend on their order.
+    """
+    total = F.sum(F.xxhash64("create_date", "rowid_object").cast("decimal(20,0)"))
+    state = F.concat_ws(":", F.count("*"), total)
+    rows = (tables.party.withColumn("_month", valid_month_key("create_date")).where(F.col("_month").isNotNull())
+            .groupBy("_month").agg(state).collect())
+    return dict(sorted(map(tuple, rows)))
 
 
 def snapshot_months(tables: Tables) -> list[str]:
     """Valid creation months present in ``party``, sorted."""
-    return list(_month_sizes(tables))
+    return list(_month_states(tables))
 
 
-def _committed_months(spark: SparkSession, marker: str) -> dict[str, int]:
-    """Party rows that each recorded month had when it was last written."""
+def _committed_months(spark: SparkSession, marker: str) -> dict[str, str | None]:
+    """The state of the party rows of each recorded month when it was last written, None if it wasn't recorded."""
     try:
-        latest = spark.read.parquet(marker).groupBy("month").agg(F.max_by("party_rows", "written_at").alias("party_rows"))
+        records = spark.read.schema("month string, party_state string, written_at double").parquet(marker)
+        # The state is wrapped, as a NULL one would not count as the latest.
+        latest = records.groupBy("month").agg(F.max_by(F.struct("party_state"), "written_at").alias("last")).collect()
     except AnalysisException:
         return {}
-    return {r.month: r.party_rows for r in latest.collect()}
+    return {r.month: r.last.party_state for r in latest}
 
 
 def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 12,
@@ -121,7 +132,7 @@ def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 1
     Months are written in jobs of ``months_per_job``.  Each job replaces
     exactly its own month partitions (dynamic partition overwrite) and then
     records its months in ``<output>/_committed_months``.  A restart skips
-    recorded months, unless their number of party rows has changed since; a job
+    recorded months, unless their party rows have changed since; a job
     interrupted before recording is simply written again, which replaces its
     partitions.  With ``rewrite`` recorded months are written again too (new
     links don't change a month's party rows), and a month that has no rows any
@@ -132,9 +143,9 @@ def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 1
     marker = f"{base}/_committed_months"
     for m in months or []:
         validate_month(m)
-    done, sizes = _committed_months(spark, marker), _month_sizes(tables)
-    wanted = months if months is not None else sorted({*sizes, *done})
-    pending = [m for m in wanted if rewrite or done.get(m) != sizes.get(m, 0)]
+    done, states = _committed_months(spark, marker), _month_states(tables)
+    wanted = months if months is not None else sorted({*states, *done})
+    pending = [m for m in wanted if rewrite or done.get(m, NO_ROWS) != states.get(m, NO_ROWS)]
     written: list[str] = []
     # Hot parties are counted once over all links and reused by every chunk.
     hot = hot_parties(tables) if pending else None
@@ -145,9 +156,9 @@ def backfill_snapshots(tables: Tables, output_path: str, months_per_job: int = 1
          .partitionBy("snapshot_month").parquet(base))
         # A partition without new rows is not overwritten above.
         for m in chunk:
-            if m in done and m not in sizes:
+            if m in done and m not in states:
                 rows.where("false").drop("snapshot_month").write.mode("overwrite").parquet(f"{base}/snapshot_month={m}")
-        spark.createDataFrame([(m, sizes.get(m, 0), time.time()) for m in chunk], "month string, party_rows long, written_at double").write.mode("append").parquet(marker)
+        spark.createDataFrame([(m, states.get(m, NO_ROWS), time.time()) for m in chunk], "month string, party_state string, written_at double").write.mode("append").parquet(marker)
         written += chunk
     return written
 

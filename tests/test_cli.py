@@ -70,6 +70,11 @@ def test_backfill_distinct_and_validation_jobs(spark, sf001, scratch_dir):
     assert first["months_written"]
     again = cli.run(["--tables", sf001, "backfill", "--output", out], spark)
     assert again["months_written"] == []
+    one = ["--tables", sf001, "backfill", "--output", out, "--month", first["months_written"][0]]
+    assert cli.run(one, spark)["months_written"] == []
+    assert cli.run([*one, "--rewrite"], spark)["months_written"] == first["months_written"][:1]
+    with pytest.raises(ValueError):
+        cli.run([*one[:-1], "2010-13"], spark)
     tables = Tables(spark, sf001)
     assert spark.read.parquet(out).count() == bridges.snapshot_bridge(tables).count()
 

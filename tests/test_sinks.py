@@ -105,6 +105,17 @@ def test_backfill_brings_one_month_up_to_date(spark, small, sf001, scratch_dir):
     assert _rows(sinks.read_backfill(spark, out)) == others
 
 
+def test_backfill_writes_a_month_again_when_a_party_replaces_another(spark, sf001, small, scratch_dir):
+    out = os.path.join(scratch_dir, "backfill_replaced")
+    month = "2010-05"
+    first, second = small.party.withColumn("create_date", F.lit(f"{month}-01 00:00:00")).dropDuplicates(["rowid_object"]).take(2)
+    for row in (first, second):
+        tables = Tables(spark, sf001, {"party": spark.createDataFrame([row], small.party.schema)})
+        assert sinks.backfill_snapshots(tables, out) == [month]
+        assert {r.People_id for r in sinks.read_backfill(spark, out).collect()} == {row.rowid_object}
+    assert sinks.backfill_snapshots(tables, out) == []
+
+
 def test_quarantine_is_emptied_by_a_clean_source(spark, sf001, scratch_dir):
     names, columns = quality.LINK_TABLES, Tables(spark, sf001, use_declared_schema=True)
     for source, key in (("first", "1234567890123\n"), ("second", "1234567890123 ")):
