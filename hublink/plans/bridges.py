@@ -16,6 +16,7 @@ from hublink.functions.months import in_month, in_months, valid_month_key, valid
 from hublink.operators.joins import semi_join_keys, key_set
 from hublink.operators.links import ADDRESS, CONTACT_LINKS, EMAIL, HOUSEHOLD, PHONE, Link, link_rows, resolve_link
 from hublink.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_branches
+from hublink.sources.branches import read_branch
 from hublink.sources.tables import Tables
 
 BRIDGE_COLUMNS = ["Customer_create_date", "People_id", "Household_id",
@@ -51,24 +52,28 @@ def hot_parties(tables: Tables, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Data
 
 
 def _hot_parties(tables: Tables, anchor: DataFrame, links: tuple[Link, ...], party_keys: DataFrame | None,
-                 hot_rows: int | None) -> DataFrame | None:
+                 hot_rows: int | None, branches: str | None = None) -> DataFrame | None:
     if hot_rows is None:
         return None
-    return hot_keys([(anchor, "People_id")] + [
-        (semi_join_keys(link_rows(tables, link), link.party_key, party_keys), link.party_key) for link in links],
-        hot_rows)
+
+    def side(link: Link) -> tuple[DataFrame, str]:
+        rows = link_rows(tables, link) if branches is None else read_branch(tables.spark, branches, link)
+        return semi_join_keys(rows, link.party_key, party_keys), link.party_key
+    return hot_keys([(anchor, "People_id"), *map(side, links)], hot_rows)
 
 
 def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
             month: str | list[str] | None = None, distinct: bool = False,
-            hot_rows: int | None = DEFAULT_HOT_ROWS, hot=_COUNT_HOT, some_parties: bool = False) -> DataFrame:
+            hot_rows: int | None = DEFAULT_HOT_ROWS, hot=_COUNT_HOT, some_parties: bool = False,
+            branches: str | None = None) -> DataFrame:
     """Party rows (optionally of some creation months) left-joined to each link's branch.
 
     With months, the party filter reaches the Parquet scan.  Then, or if the
     party table holds only ``some_parties``, their keys drop other parties'
     link rows before the entity joins.  Parties with more than ``hot_rows``
     bridge rows are salted (see ``operators.skew``) so their fan-out is
-    built by several tasks; ``hot_rows=None`` turns the check off.
+    built by several tasks; ``hot_rows=None`` turns the check off.  With
+    ``branches`` the links come from tables that ``sources.branches`` saved.
     """
     party_filter = None
     if month is not None:
@@ -76,24 +81,28 @@ def _bridge(tables: Tables, links: tuple[Link, ...], columns: list[str],
     anchor = _party_anchor(tables, party_filter)
     party_keys = key_set(anchor, "People_id") if some_parties or party_filter is not None else None
     if hot is _COUNT_HOT:
-        hot = _hot_parties(tables, anchor, links, party_keys, hot_rows)
-    branches = [resolve_link(tables, link, "left", party_keys, row_ids=hot is not None and not distinct)
-                for link in links]
+        hot = _hot_parties(tables, anchor, links, party_keys, hot_rows, branches)
+    row_ids = hot is not None and not distinct
+    sides = [resolve_link(tables, link, "left", party_keys, row_ids) if branches is None
+             else read_branch(tables.spark, branches, link, party_keys, row_ids) for link in links]
     if distinct:
         # Distinct inputs make every combination distinct already: a party
         # row's tuples are the product of its distinct branch value sets.
         # Repeats collapse before any row moves to its party's task.
-        anchor, branches = anchor.distinct(), [b.distinct() for b in branches]
-    return join_branches(anchor, "People_id", [(b, link.party_key) for link, b in zip(links, branches)],
+        anchor, sides = anchor.distinct(), [b.distinct() for b in sides]
+    return join_branches(anchor, "People_id", [(b, link.party_key) for link, b in zip(links, sides)],
                          "left", hot).select(*columns)
 
 
 def contact_bridge(tables: Tables, month: str | None = None,
-                   hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Every party row x its household, phone and email branches (left joins, repeats kept)."""
+                   hot_rows: int | None = DEFAULT_HOT_ROWS, branches: str | None = None) -> DataFrame:
+    """Every party row x its household, phone and email branches (left joins, repeats kept).
+
+    ``branches`` is the name prefix of saved branches to use instead of resolving all links again.
+    """
     if month is not None:
         validate_month(month)
-    return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, month, hot_rows=hot_rows)
+    return _bridge(tables, (HOUSEHOLD, PHONE, EMAIL), BRIDGE_COLUMNS, month, hot_rows=hot_rows, branches=branches)
 
 
 def bridge_of_parties(tables: Tables, parties: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -102,15 +111,16 @@ def bridge_of_parties(tables: Tables, parties: DataFrame, hot_rows: int | None =
                    hot_rows=hot_rows, some_parties=True)
 
 
-def monthly_snapshot(tables: Tables, month: str) -> DataFrame:
+def monthly_snapshot(tables: Tables, month: str, branches: str | None = None) -> DataFrame:
     """The contact bridge of parties whose creation time text begins with ``month``.
 
     The month is validated before any table is touched.  Its filter reaches
     the party scan, and the month's party keys drop other parties' link rows
-    before the entity joins.
+    before the entity joins.  With saved ``branches`` no link is resolved or
+    shuffled for the snapshot.
     """
     validate_month(month)
-    return contact_bridge(tables, month)
+    return contact_bridge(tables, month, branches=branches)
 
 
 def snapshot_bridge(tables: Tables, months: list[str] | None = None, hot=_COUNT_HOT) -> DataFrame:

@@ -13,7 +13,9 @@ from hublink.operators.components import require_checkpoint_dir
 from hublink.operators.links import CONTACT_LINKS
 from hublink.operators.recency import validity_periods
 from hublink.plans.asof import STANDARD_CUTOFF, bridge_as_of
-from hublink.plans.bridges import BRIDGE_COLUMNS, CONTACT_BRIDGE_SQL, EXAMPLE_MONTH, bridge_of_parties, contact_bridge
+from hublink.plans.bridges import (BRIDGE_COLUMNS, CONTACT_BRIDGE_SQL, EXAMPLE_MONTH, bridge_of_parties, contact_bridge,
+                                   monthly_snapshot)
+from hublink.sources.branches import save_branches
 from hublink.sources.sinks import publish_monthly_snapshots, read_monthly_snapshots, save_table
 from hublink.sources.tables import Tables, register_tables
 
@@ -127,6 +129,14 @@ def run_monthly_snapshot_tables(spark: SparkSession, path: str, months: list[str
     return read_monthly_snapshots(spark, name, published)
 
 
+def run_snapshot_from_saved_links(spark: SparkSession, path: str, month: str = EXAMPLE_MONTH) -> DataFrame:
+    """Save all parties' resolved links once, and build a month's snapshot from them."""
+    name, folder = _new_place(spark, "links")
+    tables = Tables(spark, path)
+    save_branches(tables, name, folder)
+    return monthly_snapshot(tables, month, branches=name)
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------
 
 CONTACT_LINK_HISTORY_SQL = """

@@ -6,10 +6,13 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from hublink.operators import joins
+from hublink.operators.links import CONTACT_LINKS, resolve_link
 from hublink.plans import bridges, contacts, saved
 from hublink.sources import sinks
+from hublink.sources.branches import save_branches
 from hublink.sources.tables import Tables
 from hublink.streaming.jobs import streaming_contact_bridge
 
@@ -120,3 +123,23 @@ def test_contact_bridge_stream_sees_links_added_between_batches(spark, scratch_d
     os.remove(f"{commits}/{last}")
     os.remove(f"{commits}/.{last}.crc")
     assert run() == [("1", ""), ("2", "h")]
+
+
+def test_bridges_from_saved_links_shuffle_only_parties(spark, sf001, scratch_dir):
+    tables = Tables(spark, sf001)
+    names = save_branches(tables, "saved_links", scratch_dir)
+    assert [spark.table(n).count() for n in names] == [
+        resolve_link(tables, link).count() for link in CONTACT_LINKS]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = bridges.contact_bridge(tables, branches="saved_links")
+        plan = whole._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 3 and plan.count("Exchange") == 1
+        assert rows_of_spark(whole) == rows_of_spark(bridges.contact_bridge(tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for hot_rows in (None, 3):
+        month = bridges.contact_bridge(tables, "2010-05", hot_rows, "saved_links")
+        assert rows_of_spark(month) == rows_of_spark(bridges.monthly_snapshot(tables, "2010-05"))
+    with pytest.raises(AnalysisException):
+        save_branches(tables, "saved_links", scratch_dir)
