@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +33,20 @@ LEAF_ROWS = 256
 SLACK = 1e-6
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that can be compared, and their vectors scaled to length one, in double precision.
+def unit_vector(vector: pa.ListScalar) -> np.ndarray | None:
+    """``vector`` scaled to length one in double precision; None if it is null or zero, or holds null or non-finite values."""
+    values = vector.values.to_numpy(zero_copy_only=False).astype(float) if vector.is_valid else np.empty(0)
+    if not (np.isfinite(values).all() and values.any()):
+        return None
+    values = values / np.abs(values).max()
+    return values / math.sqrt(values @ values)
 
-    Null and zero vectors, and those that hold null or non-finite values, are left out, as are vectors
-    of another length than the first one that can be compared.
-    """
-    found, rows, width = [], [], None
-    for i, vector in enumerate(column):
-        values = np.array([], dtype=float) if not vector.is_valid else vector.values.to_numpy(zero_copy_only=False).astype(float)
-        if len(values) and np.isfinite(values).all() and values.any() and width in (None, len(values)):
-            width = len(values)
-            values = values / np.abs(values).max()
-            found.append(values / math.sqrt(values @ values))
-            rows.append(i)
-    return np.array(rows, dtype=np.int64), np.array(found).reshape(len(found), width or 0)
+
+def of_common_length(vectors: DataFrame) -> DataFrame:
+    """The rows whose ``embedding`` has the most frequent length, the longest of equally frequent ones."""
+    size = F.size("embedding")
+    lengths = vectors.where(size > 0).groupBy(size.alias("length")).count().orderBy(F.desc("count"), F.desc("length")).head()
+    return vectors.where(size == (lengths.length if lengths else 0))
 
 
 def principal_directions(vectors: DataFrame, count: int = DIRECTIONS) -> np.ndarray:
@@ -93,8 +93,31 @@ def join_intervals(a: np.ndarray, b: np.ndarray, pa_: np.ndarray, pb: np.ndarray
                      for y in ([(k, m)] if m - k <= LEAF_ROWS else [(k, (k + m) // 2), ((k + m) // 2, m)])]
 
 
-def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``(src, dst)``: nodes of ``vectors`` (``node``, ``unit``, one row per distinct vector) that are similar, once each."""
+def spanning_links(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those links ``i`` to ``j`` that join parts not joined yet; ``labels`` names each node's part and is updated."""
+    while True:
+        apart = labels[i] != labels[j]
+        i, j = i[apart], j[apart]
+        if not len(i):
+            return
+        high, low = np.maximum(labels[i], labels[j]), np.minimum(labels[i], labels[j])
+        # Each part is hooked to one with a smaller label, so no circle can form.
+        part, link = np.unique(high, return_index=True)
+        yield i[link], j[link]
+        hooked = np.arange(len(labels))
+        hooked[part] = low[link]
+        while (hooked[hooked] != hooked).any():
+            hooked = hooked[hooked]
+        labels[:] = hooked[labels]
+
+
+def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """How many vectors are similar to each, and links that join all similar ones.
+
+    ``vectors`` (``node``, ``unit``, ``copies``) has one row per distinct vector, all of one length.  Returns rows
+    of ``node`` with ``others``, to be summed, and rows of ``node`` with a ``linked`` node.  Each pair of blocks
+    gives no more rows than it has vectors, however many of them are similar.
+    """
     directions = principal_directions(vectors)
     width = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + SLACK
 
@@ -102,11 +125,12 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
         for batch in batches:
             if batch.num_rows:
                 at = np.stack(batch["unit"].to_numpy(zero_copy_only=False)) @ directions.T
-                yield pa.RecordBatch.from_arrays([batch["node"], batch["unit"], pa.array(list(at)), pa.array(list(np.floor(at / width).astype(np.int64)))],
-                                                 ["node", "unit", "at", "cell"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"], batch["copies"], batch["unit"], pa.array(list(at)), pa.array(list(np.floor(at / width).astype(np.int64)))],
+                    ["node", "copies", "unit", "at", "cell"])
 
     blocks = max(1, math.ceil(vectors.count() / BLOCK_ROWS))
-    placed = vectors.select("node", "unit").mapInArrow(project, "node long, unit array<double>, at array<double>, cell array<long>")
+    placed = vectors.select("node", "copies", "unit").mapInArrow(project, "node long, copies long, unit array<double>, at array<double>, cell array<long>")
     ordered = materialize(placed.repartitionByRange(blocks, "cell", "node").withColumn("block", F.spark_partition_id()), "grid-order")
     sides = range(len(directions))
     extent = ordered.groupBy("block").agg(F.array(*[F.min(F.col("at")[i]) for i in sides]).alias("low"),
@@ -122,27 +146,33 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     meetings = (reached.join(other, "cell").where(near).select("block", "other").distinct()
                 .withColumn("meeting", F.struct("block", "other")))
     rows = [ordered.join(meetings.select(F.col(side).alias("block"), "meeting"), "block")
-            .select("meeting", F.lit(side == "other").alias("second"), "node", "unit", "at", "cell") for side in ("block", "other")]
+            .select("meeting", F.lit(side == "other").alias("second"), "node", "copies", "unit", "at", "cell") for side in ("block", "other")]
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: tuple[list, list] = ([], [])
         for batch in batches:
             second = batch["second"].to_numpy(zero_copy_only=False)
-            data = [batch["node"].to_numpy(), *(np.stack(batch[c].to_numpy(zero_copy_only=False)) for c in ("unit", "at", "cell"))]
+            data = [batch["node"].to_numpy(), batch["copies"].to_numpy(), *(np.stack(batch[c].to_numpy(zero_copy_only=False)) for c in ("unit", "at", "cell"))]
             for side in (0, 1):
                 parts[side].append([d[second == bool(side)] for d in data])
         sides = [[np.concatenate(column) for column in zip(*part, strict=True)] for part in parts]
         for side in sides:
-            order = np.lexsort(side[3].T[::-1])
+            order = np.lexsort(side[4].T[::-1])
             side[:] = [column[order] for column in side]
-        (first, a, at_a, _), (second, b, at_b, _) = sides
         same = key[0].as_py()["block"] == key[0].as_py()["other"]
-        if same:
-            second, b, at_b = first, a, at_a
+        (first, copies_a, a, at_a, _), (second, copies_b, b, at_b, _) = sides[0], sides[0 if same else 1]
+        # Rows of the second block follow those of the first one, unless they are the same.
+        nodes, shift = (first, 0) if same else (np.concatenate([first, second]), len(first))
+        others, labels = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
         for i, j in join_intervals(a, b, at_a, at_b, min_cosine, same):
-            yield pa.RecordBatch.from_pydict({"src": first[i], "dst": second[j]})
+            np.add.at(others, i, copies_b[j])
+            np.add.at(others, j + shift, copies_a[i])
+            for x, y in spanning_links(labels, i, j + shift):
+                yield pa.RecordBatch.from_pydict({"node": nodes[x], "linked": nodes[y], "others": np.zeros(len(x), np.int64)})
+        found = np.flatnonzero(others)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.nulls(len(found), pa.int64()), pa.array(others[found])], ["node", "linked", "others"])
 
-    return rows[0].unionByName(rows[1]).groupBy("meeting").applyInArrow(compare, "src long, dst long")
+    return rows[0].unionByName(rows[1]).groupBy("meeting").applyInArrow(compare, "node long, linked long, others long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -150,30 +180,32 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
 
     ``n_links`` counts the other vectors with cosine ``min_cosine`` or more, ``component_id`` is the
     smallest id that links reach, and ``kept`` marks it.  Vectors that are null or zero, or hold null or
-    non-finite values, link with nothing.  Repeated rows are rows of their own and link with each other.
+    non-finite values, link with nothing, and others only with vectors of their own length.  Repeated rows
+    are rows of their own and link with each other, and different vectors that share an id are apart.
     """
     def scale(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, units = unit_vectors(batch["embedding"])
-            found = np.full(batch.num_rows, None, dtype=object)
-            found[rows] = list(units)
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(found.tolist(), pa.list_(pa.float64()))], ["vec_id", "unit"])
+            units = pa.array([unit_vector(v) for v in batch["embedding"]], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], units], ["vec_id", "unit"])
 
     scaled = materialize(vectors.select("vec_id", "embedding").mapInArrow(scale, "vec_id long, unit array<double>"), "unit-vectors")
-    copies = (scaled.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    copies = materialize(copies, "distinct-vectors")
-    pairs = materialize(similar_pairs(copies, min_cosine), "vector-links")
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    counts = copies.select("node", "copies")
-    links = (join_per_key(both.withColumnRenamed("dst", "node"), counts, "node").groupBy(F.col("src").alias("node"))
-             .agg(F.sum("copies").alias("others")))
-    groups = connected_components(pairs)
+    # Ids may repeat, so each distinct vector gets a number of its own, fixed by writing it.
+    copies = scaled.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    copies = materialize(copies.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    lengths = copies.groupBy(F.size("unit").alias("length")).count().where("count > 1").collect()
+    found = [similar_vectors(copies.where(F.size("unit") == r.length), min_cosine) for r in lengths]
+    nothing = copies.select("node", F.lit(None).cast("long").alias("linked"), F.lit(0).cast("long").alias("others")).where("false")
+    found = materialize(reduce(DataFrame.unionByName, found, nothing), "vector-links")
+    links = found.groupBy("node").agg(F.sum("others").alias("others"))
+    groups = connected_components(found.where("linked is not null").select(F.col("node").alias("src"), F.col("linked").alias("dst")))
     nodes = (copies.join(links, "node", "left").join(groups, "node", "left")
-             .select("unit", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
-    found = join_per_key(scaled, nodes, "unit", "left")
+             .select("unit", "first_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")))
+    smallest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = join_per_key(nodes.drop("first_id"), smallest, "component").drop("component")
+    result = join_per_key(scaled, named, "unit", "left")
     component = F.coalesce("component_id", "vec_id")
-    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-                        (F.col("vec_id") == component).alias("kept"))
+    return result.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+                         (F.col("vec_id") == component).alias("kept"))
 
 
 def run_embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:

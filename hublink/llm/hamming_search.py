@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hublink.llm.common import materialize, read_table
-from hublink.llm.embeddings import unit_vectors
+from hublink.llm.embeddings import of_common_length, unit_vector
 
 BITS = 64
 NEIGHBOURS = 10
@@ -33,17 +33,19 @@ SEED = 42
 def binary_codes(vectors: DataFrame, seed: int = SEED) -> DataFrame:
     """``(vec_id, code)``: the sides of 64 seeded random planes on which each ``embedding`` lies.
 
-    Vectors that are null or zero, or hold null or non-finite values, have no direction and are left out.
+    Vectors that are null or zero, or hold null or non-finite values, have no direction and are left out, as are
+    those of another length than most have.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, units = unit_vectors(batch["embedding"])
-            if len(rows):
-                planes = np.random.default_rng(seed).standard_normal((units.shape[1], BITS))
-                codes = np.packbits(units @ planes > 0, axis=1, bitorder="little").view("<i8").ravel()
-                yield pa.RecordBatch.from_arrays([batch["vec_id"].take(pa.array(rows)), pa.array(codes)], ["vec_id", "code"])
-
-    return vectors.select("vec_id", "embedding").mapInArrow(encode, "vec_id long, code long")
+            units = {i: unit for i, unit in enumerate(map(unit_vector, batch["embedding"])) if unit is not None}
+            if units:
+                x = np.stack(list(units.values()))
+                planes = np.random.default_rng(seed).standard_normal((x.shape[1], BITS))
+                codes = np.packbits(x @ planes > 0, axis=1, bitorder="little").view("<i8").ravel()
+                yield pa.RecordBatch.from_arrays([batch["vec_id"].take(pa.array(list(units))), pa.array(codes)], ["vec_id", "code"])
+
+    return of_common_length(vectors.select("vec_id", "embedding")).mapInArrow(encode, "vec_id long, code long")
 
 
 @functools.cache

@@ -120,6 +120,26 @@ def test_similar_vectors_against_all_pairs(spark):
         i: (counts.get(i, 0), expected[i], expected[i] == i) for i, _ in rows}
 
 
+def test_vectors_link_within_their_length_and_whatever_their_ids(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0, 1.0]), (3, [3.0, 0.0, 1.0]), (4, [3.0, 0.01, 1.0]),
+            (7, [0.0, 1.0]), (7, [-1.0, 0.0]), (8, [0.01, 1.0])]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1, True), (2, 2, 2, True), (3, 2, 2, False), (4, 2, 2, False),
+                                         (7, 0, 7, True), (7, 1, 7, True), (8, 1, 7, False)]
+
+
+def test_spanning_links_join_what_all_links_join():
+    draw = np.random.default_rng(8)
+    for size in (2, 30, 300):
+        i, j = draw.integers(0, size, (2, size))
+        labels, tree = np.arange(size), []
+        for half in (slice(0, size // 2), slice(size // 2, size)):
+            tree += [pair for x, y in embeddings.spanning_links(labels, i[half], j[half]) for pair in zip(x.tolist(), y.tolist(), strict=True)]
+        joined = _components(range(size), list(zip(i.tolist(), j.tolist(), strict=True)))
+        assert _components(range(size), tree) == joined
+        assert len(tree) == size - len(set(joined.values()))
+
+
 def test_nearest_codes_against_all_rows(spark):
     vectors = spark.createDataFrame(_vectors(spark), "vec_id long, embedding array<float>")
     codes = hamming_search.binary_codes(vectors)
