@@ -184,6 +184,15 @@ def _word_numbers(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return parts.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def _distinct_places(rows: pa.Table) -> pa.Table:
+    """``rows``, which are in order, without those of the same place as the row before: a repeated document has its passages twice."""
+    same = None
+    for name in ("anchor", "doc_id", "_text_hash", "first"):
+        code = rows[name].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        same = code[1:] == code[:-1] if same is None else same & (code[1:] == code[:-1])
+    return rows.filter(pa.array(np.concatenate([[True], ~same])))
+
+
 def _passages(docs: DataFrame, size: int, keep_first: bool, words: bool) -> DataFrame:
     """``first`` byte and ``end`` of stretches to remove, by ``doc_id`` and ``_text_hash``."""
     runs = materialize(_runs(docs, size, words), "passage-runs")
@@ -193,7 +202,7 @@ def _passages(docs: DataFrame, size: int, keep_first: bool, words: bool) -> Data
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            texts, places = part["text"].cast(pa.binary()).to_pylist(), part["places"].to_pylist()
+            texts, places = part["text"].cast(pa.binary()).to_pylist(), part["_places"].to_pylist()
             rows = [(i, p["anchor"], p["first"], p["end"], texts[i][p["first"]:p["end"]]) for i, found in enumerate(places) for p in found]
             owner, anchor, first, end, passage = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -214,6 +223,7 @@ def _passages(docs: DataFrame, size: int, keep_first: bool, words: bool) -> Data
             yield from sort(waiting)
 
     def sort(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = _distinct_places(rows)
         passages = rows["passage"].to_pylist()
         between = b"\n" if words else b""
         text = between.join(passages)
@@ -245,9 +255,9 @@ def _passages(docs: DataFrame, size: int, keep_first: bool, words: bool) -> Data
 
 
 def _by_document(places: DataFrame, *columns: str) -> DataFrame:
-    """One row per document with all its ``places``."""
-    return (places.groupBy("doc_id", "_text_hash").agg(F.collect_list(F.struct(*columns)).alias("places"))
-            .select(F.col("doc_id").alias("_place_id"), F.col("_text_hash").alias("_place_hash"), "places"))
+    """One row per document with its distinct ``places``."""
+    return (places.groupBy("doc_id", "_text_hash").agg(F.collect_set(F.struct(*columns)).alias("_places"))
+            .select(F.col("doc_id").alias("_place_id"), F.col("_text_hash").alias("_place_hash"), "_places"))
 
 
 def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
@@ -275,9 +285,9 @@ def _cut_documents(docs: DataFrame, size: int, keep_first: bool, words: bool, sc
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = part["text"].cast(pa.binary()).to_pylist()
-            yield write(part, [cut_passages(t or b"", p) for t, p in zip(texts, part["places"].to_pylist(), strict=True)])
+            yield write(part, [cut_passages(t or b"", p) for t, p in zip(texts, part["_places"].to_pylist(), strict=True)])
 
-    return _with_places(keyed, places, "left").select(*docs.columns, "places").mapInArrow(cut, schema)
+    return _with_places(keyed, places, "left").select(*docs.columns, "_places").mapInArrow(cut, schema)
 
 
 def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, keep_first: bool = True) -> DataFrame:
@@ -315,8 +325,11 @@ def rewrite_without_repeats(docs: DataFrame, size: int = MIN_BYTES, words: bool
 
 
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without any passage of 400 bytes that occurs twice."""
+    """What is left of every document without any passage of 400 bytes that occurs twice.
+
+    ``kept_text`` is the text that remains; a character that a removed passage cuts in two is replaced.
+    """
     left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_first=False)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return left.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans",
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))

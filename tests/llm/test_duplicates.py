@@ -98,6 +98,16 @@ def test_repeated_rows_keep_their_first_place(spark):
     assert {r.text for r in repeats.rewrite_without_repeats(docs, 120).collect()} == {text}
 
 
+def test_repeated_rows_keep_a_passage_that_a_later_document_shares(spark):
+    shared = prose(1, 60)
+    texts = [f"{prose(2, 30)} {shared} {prose(3, 30)}"] * 2 + [f"{prose(4, 30)} {shared} {prose(5, 30)}"]
+    docs = documents(spark, texts, doc_id=[7, 7, 9]).withColumnRenamed("size", "places")
+    for size, words in ((200, False), (51, True)):
+        left = repeats.rewrite_without_repeats(docs, size, words)
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id, shared in r.text, r.places) for r in left.collect()) == [(7, True, -1), (7, True, -1), (9, False, -1)]
+
+
 def _vectors(spark, count=400):
     draw = np.random.default_rng(4)
     centres = draw.standard_normal((40, 16))
