@@ -21,11 +21,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from hublink.llm.common import materialize, read_table, text_slices
+from hublink.operators.skew import join_per_key
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 100
@@ -144,15 +145,16 @@ def _runs(docs: DataFrame, size: int, words: bool) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = docs.select("doc_id", "_text_hash", "text").mapInArrow(cut, f"doc_id {kind}, _text_hash long, anchor long, run long, first long, end long")
-    same_run = Window.partitionBy("anchor", "run")
-    in_order = same_run.orderBy("doc_id", "_text_hash", "first")
-    same_anchor = Window.partitionBy("anchor")
-    # A repeated row holds the same places once more, so its runs share their place's rank.
-    return (runs.withColumn("later", F.dense_rank().over(in_order) > 1)
-            .withColumn("leading", F.row_number().over(in_order) == 1)
-            .withColumn("copied", ~F.col("leading") | F.lead(F.lit(True), 1, False).over(in_order))
-            .withColumn("open", F.col("leading") & (F.min("run").over(same_anchor) != F.max("run").over(same_anchor)))
-            .drop("leading").where("copied or open"))
+    runs = materialize(runs.withColumn("same", F.struct("anchor", "run")), "passage-runs")
+    place = F.struct("doc_id", "_text_hash", "first")
+    # Counts meet in one task, not runs, so an anchor or run that fills a large part of the corpus can be split.
+    per_run = runs.groupBy("same").agg(F.count("*").alias("copies"), F.min(place).alias("leading")).withColumn("anchor", F.col("same.anchor"))
+    per_anchor = per_run.groupBy("anchor").agg((F.min("same.run") != F.max("same.run")).alias("contested"))
+    wanted = join_per_key(per_run, per_anchor, "anchor").where("copies > 1 or contested").drop("anchor")
+    # A repeated row holds the same places once more, so its runs are as early as their copies.
+    leads = place.eqNullSafe(F.col("leading"))
+    return (join_per_key(runs, wanted, "same").withColumns({"later": ~leads, "copied": F.col("copies") > 1, "open": leads & F.col("contested")})
+            .drop("same", "copies", "leading", "contested").where("copied or open"))
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +197,7 @@ def _distinct_places(rows: pa.Table) -> pa.Table:
 
 def _passages(docs: DataFrame, size: int, keep_first: bool, words: bool) -> DataFrame:
     """``first`` byte and ``end`` of stretches to remove, by ``doc_id`` and ``_text_hash``."""
-    runs = materialize(_runs(docs, size, words), "passage-runs")
+    runs = materialize(_runs(docs, size, words), "repeated-runs")
     copies = runs.where("later" if keep_first else "copied").select("doc_id", "_text_hash", "first", "end")
     kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = _by_document(runs.where("open"), "anchor", "first", "end")
