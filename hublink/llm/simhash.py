@@ -191,9 +191,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the documents that are near copies of one with a smaller id."""
-    copies = near_duplicate_groups(docs, shingle_words, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that are near copies of one with a smaller id.
+
+    One row of each group stays, also where ids repeat or are null: the first one with the smallest id, null ids last.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        copies = near_duplicate_groups(docs, shingle_words, distance).where("doc_id <> component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Such rows need numbers of their own, which are fixed by writing them.
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    keyed = numbered.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row").alias("doc_id"), "text")
+    copies = near_duplicate_groups(keyed, shingle_words, distance).where("doc_id <> component_id").select("doc_id._row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def run_simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,14 @@ def test_near_copies_form_groups(spark):
     assert {r.doc_id for r in simhash.keep_one_per_group(docs).collect()} == set(expected.values())
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    texts = [prose(1, 80)] * 4 + [prose(2, 80)] * 2 + [prose(3, 80), prose(4, 80)]
+    docs = documents(spark, texts, doc_id=[2, 1, 1, None, None, None, 1, None])
+    left = simhash.keep_one_per_group(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, texts[0]), (0, texts[4]), (1, texts[6]), (0, texts[7])])
+
+
 def test_repeats_against_all_passages(spark):
     size, shared = 120, prose(99, 60)
     texts = [f"{prose(i, 30)} {shared[i:i + 200 + 3 * i]} {prose(50 + i, 20)}" for i in range(12)]
