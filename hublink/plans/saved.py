@@ -22,6 +22,8 @@ from hublink.sources.tables import Tables, register_tables
 REFRESH_SINCE = "2016-10-01 00:00:00"
 # Copies of one bridge row made by a single task step when changes are applied.
 COPY_BLOCK = 100_000
+PART = "party_part"
+PARTS_PROPERTY = "hublink.party_parts"
 
 
 def contact_link_history(tables: Tables) -> DataFrame:
@@ -40,20 +42,46 @@ def contact_link_history(tables: Tables) -> DataFrame:
 
 # -- a saved contact bridge, refreshed from new links -----------------------------------
 
+def _party_part(parts: int) -> F.Column:
+    return F.pmod(F.hash("People_id"), F.lit(parts)).alias(PART)
+
+
+def save_contact_bridge(bridge: DataFrame, name: str, path: str, parts: int | None = None) -> None:
+    """Save ``bridge`` as table ``name``, its files under ``path``, partitioned by the party's hash (``party_part``).
+
+    A refresh reads and writes only the partitions of parties that changed.  By default there are as many
+    ``parts`` as shuffle partitions; more of them make a small refresh cheaper.
+    """
+    spark = bridge.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (bridge.select(*BRIDGE_COLUMNS, _party_part(parts)).hint("rebalance", PART).write.mode("errorifexists")
+     .option("path", path).partitionBy(PART).saveAsTable(name))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{PARTS_PROPERTY}' = '{parts}')")
+
+
+def _parts_in(rows: DataFrame) -> list[int]:
+    """The partitions that ``rows`` lie in: at most as many as the table has."""
+    return [r[0] for r in rows.select(PART).distinct().collect()]
+
+
 def _before_or_undated(tables: Tables, since: str) -> Tables:
     return tables.with_frames(**{
         link.link_table: tables[link.link_table].where(F.col(link.time_col).isNull() | before(link.time_col, since))
         for link in CONTACT_LINKS})
 
 
+def _touched_parties(tables: Tables, since: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [
+        tables[link.link_table].where(~before(link.time_col, since) & F.col(link.party_col).isNotNull())
+        .select(F.col(link.party_col).alias("People_id")) for link in CONTACT_LINKS]).distinct()
+
+
 def bridge_changes(tables: Tables, saved: DataFrame, since: str) -> DataFrame:
     """Bridge rows whose number differs between ``saved`` and the tables, for parties with links since ``since``.
 
     Only those parties' links are resolved again.  ``n_old`` and ``n_new`` count the copies of a row.
     """
-    touched = reduce(DataFrame.unionByName, [
-        tables[link.link_table].where(~before(link.time_col, since) & F.col(link.party_col).isNotNull())
-        .select(F.col(link.party_col).alias("People_id")) for link in CONTACT_LINKS]).distinct()
+    touched = _touched_parties(tables, since)
     parties = tables.party.join(touched.withColumnRenamed("People_id", "rowid_object"), "rowid_object", "left_semi")
     old = saved.join(touched, "People_id", "left_semi").select(*BRIDGE_COLUMNS, F.lit(1).alias("o"), F.lit(0).alias("n"))
     new = bridge_of_parties(tables, parties).select(*BRIDGE_COLUMNS, F.lit(0).alias("o"), F.lit(1).alias("n"))
@@ -70,22 +98,36 @@ def apply_bridge_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
     copies = (changes.where("n_new > 0")
               .withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_new") - 1) / COPY_BLOCK))))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(COPY_BLOCK)).cast("int")))))
-    return saved.join(renamed, same, "left_anti").unionByName(copies.select(*BRIDGE_COLUMNS))
+    return saved.select(*BRIDGE_COLUMNS).join(renamed, same, "left_anti").unionByName(copies.select(*BRIDGE_COLUMNS))
 
 
 def refresh_contact_bridge(tables: Tables, name: str, path: str, since: str) -> DataFrame:
-    """Bring saved bridge ``name`` up to date with links updated at or after ``since``; return what changed.
+    """Bring bridge ``name`` (see ``save_contact_bridge``) up to date with links since ``since``; return what changed.
 
-    Changes and the new version of the table are written to new folders under ``path``; then the table
-    is pointed at the new version.  A refresh that stops before that leaves the table as it was.
+    Changes and the new versions of the partitions they touch are written to new folders under ``path``; then
+    the table is pointed at these, partition by partition.  All other partitions keep their files.  A refresh
+    that stops halfway is completed by the next one, which compares the rows again.  Replaced files stay.
     """
     spark, version = tables.spark, uuid.uuid4().hex
+    parts = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{PARTS_PROPERTY}')").first()["value"])
     saved = spark.table(name)
-    bridge_changes(tables, saved, since).write.parquet(f"{path}/changes-{version}")
+    candidates = _parts_in(_touched_parties(tables, since).select(_party_part(parts)))
+    bridge_changes(tables, saved.where(F.col(PART).isin(candidates)), since).write.parquet(f"{path}/changes-{version}")
     changes = spark.read.parquet(f"{path}/changes-{version}")
-    if not changes.isEmpty():
-        apply_bridge_changes(saved, changes).write.parquet(f"{path}/bridge-{version}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}/bridge-{version}'")
+    changed = _parts_in(changes.select(_party_part(parts)))
+    if changed:
+        folder = f"{path}/bridge-{version}"
+        (apply_bridge_changes(saved.where(F.col(PART).isin(changed)), changes).select(*BRIDGE_COLUMNS, _party_part(parts))
+         .hint("rebalance", PART).write.partitionBy(PART).parquet(folder))
+        written = _parts_in(spark.read.schema(saved.schema).parquet(folder))
+        for part in changed:
+            partition = f"PARTITION ({PART} = {part})"
+            if part in written:
+                place = f"LOCATION '{folder}/{PART}={part}'"
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {place}")
+                spark.sql(f"ALTER TABLE {name} {partition} SET {place}")
+            else:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
         spark.catalog.refreshTable(name)
     return changes
 
@@ -114,7 +156,7 @@ def run_contact_bridge_refresh(spark: SparkSession, path: str, since: str = REFR
     """Save the bridge as it was before ``since``, refresh it, and return the changes."""
     tables = Tables(spark, path)
     name, folder = _new_place(spark, "contact_bridge")
-    save_table(contact_bridge(_before_or_undated(tables, since)), name, path=f"{folder}/bridge")
+    save_contact_bridge(contact_bridge(_before_or_undated(tables, since)), name, f"{folder}/bridge")
     return refresh_contact_bridge(tables, name, folder, since)
 
 

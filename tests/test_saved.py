@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hublink.operators import joins
 from hublink.operators.links import CONTACT_LINKS, resolve_link
@@ -45,12 +46,36 @@ def new_name(prefix):
 def test_refreshed_bridge_equals_a_rebuild_and_a_second_refresh_changes_nothing(spark, sf001, scratch_dir):
     tables, name = Tables(spark, sf001), new_name("bridge")
     since = "2015-01-01 00:00:00"
-    sinks.save_table(bridges.contact_bridge(saved._before_or_undated(tables, since)), name, path=f"{scratch_dir}/bridge")
+    saved.save_contact_bridge(bridges.contact_bridge(saved._before_or_undated(tables, since)), name, f"{scratch_dir}/bridge")
     assert saved.refresh_contact_bridge(tables, name, scratch_dir, since).count() > 0
-    assert rows_of_spark(spark.table(name)) == rows_of_spark(bridges.contact_bridge(tables))
+    assert rows_of_spark(spark.table(name).drop("party_part")) == rows_of_spark(bridges.contact_bridge(tables))
     assert saved.refresh_contact_bridge(tables, name, scratch_dir, since).count() == 0
 
 
+def test_a_refresh_writes_only_the_partitions_of_changed_parties(spark, scratch_dir):
+    name, people = new_name("bridge"), [(str(i), TIME, TIME) for i in range(20)]
+    saved.save_contact_bridge(bridges.contact_bridge(hub(spark, party=people)), name, f"{scratch_dir}/bridge", parts=16)
+
+    def files():
+        return {r[0] for r in spark.table(name).select(F.input_file_name()).distinct().collect()}
+
+    first = files()
+    later = hub(spark, party=people, household=[("h",)], household_prty_rel=[("l", "3", "h", TIME)])
+    assert saved.refresh_contact_bridge(later, name, scratch_dir, TIME).count() == 2
+    assert len(first) > 5 and len(first - files()) == 1 and len(files() - first) == 1
+    assert rows_of_spark(spark.table(name).drop("party_part")) == rows_of_spark(bridges.contact_bridge(later))
+
+
+def test_a_refresh_empties_and_fills_partitions(spark, scratch_dir):
+    name, link = new_name("bridge"), ("l", "1", "h", TIME)
+    one = hub(spark, party=[("1", TIME, TIME)], household_prty_rel=[link])
+    saved.save_contact_bridge(bridges.contact_bridge(one), name, f"{scratch_dir}/bridge", parts=4)
+    saved.refresh_contact_bridge(hub(spark, household_prty_rel=[link]), name, scratch_dir, TIME)
+    assert spark.table(name).count() == 0
+    saved.refresh_contact_bridge(one, name, scratch_dir, TIME)
+    assert [r.People_id for r in spark.table(name).collect()] == ["1"]
+
+
 def test_changes_set_the_number_of_copies(spark, monkeypatch):
     monkeypatch.setattr(saved, "COPY_BLOCK", 2)
     schema = ", ".join(f"{c} string" for c in bridges.BRIDGE_COLUMNS)
