@@ -110,6 +110,31 @@ def validity_periods(df: DataFrame, key: str, target: str, ts: str) -> DataFrame
     return joined.select(key, target, ts, "valid_to").distinct()
 
 
+def latest_before(moments: DataFrame, events: DataFrame, keys: list[str], time: str, found: str) -> DataFrame:
+    """Each distinct ``(keys, time)`` of ``moments`` with ``found``, the newest time of ``events`` before it, or NULL.
+
+    Both sides have the columns ``keys`` and ``time``, a text that begins with year and month.  Earlier months
+    are searched by a row per month, so that a key with very many times is spread by month.
+    """
+    stacked = (moments.select(*keys, time, F.lit(False).alias("_event"))
+               .unionByName(events.select(*keys, time, F.lit(True).alias("_event")))
+               .where(F.col(time).isNotNull()).distinct().withColumn("_month", F.substring(time, 1, 7)))
+    # An event at the moment itself sorts after it, so the rows above a moment are those before it.
+    above = (Window.unboundedPreceding, -1)
+    event_time = F.when(F.col("_event"), F.col(time))
+    inside = stacked.withColumn("_inside", F.max(event_time).over(
+        Window.partitionBy(*keys, "_month").orderBy(time, "_event").rowsBetween(*above)))
+    months = stacked.groupBy(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col("_month").alias("_m")).agg(
+        F.max(event_time).alias("_newest"))
+    earlier = Window.partitionBy(*[f"_m_{k}" for k in keys]).orderBy("_m").rowsBetween(*above)
+    months = months.withColumn("_earlier", F.max("_newest").over(earlier))
+    same = F.col("_month") == F.col("_m")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_m_{k}"))
+    return (inside.where(~F.col("_event")).join(months, same)
+            .select(*keys, time, F.coalesce("_inside", "_earlier").alias(found)))
+
+
 def current_version(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Each non-NULL key's rows at its latest non-NULL time, deduplicated on all columns.
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from hublink.functions.values import before
 from hublink.operators.components import require_checkpoint_dir
-from hublink.operators.links import CONTACT_LINKS
+from hublink.operators.links import CONTACT_LINKS, HOUSEHOLD
 from hublink.operators.recency import validity_periods
 from hublink.plans.asof import STANDARD_CUTOFF, bridge_as_of
+from hublink.plans.audit import EXAMPLE_PARTY
 from hublink.plans.bridges import (BRIDGE_COLUMNS, CONTACT_BRIDGE_SQL, EXAMPLE_MONTH, bridge_of_parties, contact_bridge,
                                    monthly_snapshot)
 from hublink.sources.branches import save_branches
+from hublink.sources.lookups import look_up_links, save_sorted_links
 from hublink.sources.sinks import publish_monthly_snapshots, read_monthly_snapshots, save_table
 from hublink.sources.tables import Tables, register_tables
 
@@ -179,6 +181,13 @@ def run_snapshot_from_saved_links(spark: SparkSession, path: str, month: str = E
     return monthly_snapshot(tables, month, branches=name)
 
 
+def run_link_lookup_in_sorted_copy(spark: SparkSession, path: str, party: str = EXAMPLE_PARTY) -> DataFrame:
+    """Save household links sorted by party, and fetch one party's rows from there."""
+    name, folder = _new_place(spark, "sorted_links")
+    save_sorted_links(Tables(spark, path), HOUSEHOLD, name, folder)
+    return look_up_links(spark, name, party).select("rowid_object", HOUSEHOLD.party_col, HOUSEHOLD.target_col, HOUSEHOLD.time_col)
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------
 
 CONTACT_LINK_HISTORY_SQL = """

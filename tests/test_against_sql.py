@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from hublink.plans import asof, audit, bridges, contacts, graphs, quality, saved, sketches
+from hublink.plans import asof, audit, bridges, contacts, graphs, quality, saved, sketches, timeline
 from hublink.streaming import jobs as streams
 
 from oracle import assert_same_rows, duckdb_views
@@ -88,6 +88,11 @@ CASES = [
     ("bridge_as_of_table", saved.run_bridge_as_of_table, asof.BRIDGE_AS_OF_SQL),
     ("contact_bridge_refresh", saved.run_contact_bridge_refresh, saved.CONTACT_BRIDGE_REFRESH_SQL),
     ("monthly_snapshot_tables", saved.run_monthly_snapshot_tables, saved.MONTHLY_SNAPSHOT_TABLES_SQL),
+    ("link_lookup_in_sorted_copy", saved.run_link_lookup_in_sorted_copy, audit.LINK_KEY_LOOKUP_SQL),
+    ("links_at", timeline.run_links_at, timeline.LINKS_AT_SQL),
+    ("party_version_contacts", timeline.run_party_version_contacts, timeline.PARTY_VERSION_CONTACTS_SQL),
+    ("contact_reach_over_time", timeline.run_contact_reach_over_time, timeline.CONTACT_REACH_OVER_TIME_SQL),
+    ("policy_change_log", timeline.run_policy_change_log, timeline.POLICY_CHANGE_LOG_SQL),
     ("streaming_latest_households", streams.run_streaming_latest_households,
      asof.LATEST_HOUSEHOLDS_AS_OF_SQL),
     ("streaming_link_dedup", streams.run_streaming_link_dedup, "SELECT DISTINCT * FROM prty_phone_contact"),
