@@ -137,19 +137,19 @@ def refresh_contact_bridge(tables: Tables, name: str, path: str, since: str) ->
 # -- runnable jobs: (spark, path) -> DataFrame ------------------------------------
 # Each run saves its tables under new names, with their files in a new folder of the checkpoint directory.
 
-def _new_place(spark: SparkSession, job: str) -> tuple[str, str]:
+def new_place(spark: SparkSession, job: str) -> tuple[str, str]:
     name = f"{job}_{uuid.uuid4().hex}"
     return name, f"{require_checkpoint_dir(spark.range(0)).rstrip('/')}/{name}"
 
 
 def run_contact_link_history(spark: SparkSession, path: str) -> DataFrame:
-    name, folder = _new_place(spark, "contact_link_history")
+    name, folder = new_place(spark, "contact_link_history")
     save_table(contact_link_history(Tables(spark, path)), name, path=folder)
     return spark.table(name)
 
 
 def run_bridge_as_of_table(spark: SparkSession, path: str, cutoff: str = STANDARD_CUTOFF) -> DataFrame:
-    name, folder = _new_place(spark, "bridge_as_of")
+    name, folder = new_place(spark, "bridge_as_of")
     save_table(bridge_as_of(Tables(spark, path), cutoff), name, path=folder)
     return spark.table(name)
 
@@ -157,14 +157,14 @@ def run_bridge_as_of_table(spark: SparkSession, path: str, cutoff: str = STANDAR
 def run_contact_bridge_refresh(spark: SparkSession, path: str, since: str = REFRESH_SINCE) -> DataFrame:
     """Save the bridge as it was before ``since``, refresh it, and return the changes."""
     tables = Tables(spark, path)
-    name, folder = _new_place(spark, "contact_bridge")
+    name, folder = new_place(spark, "contact_bridge")
     save_contact_bridge(contact_bridge(_before_or_undated(tables, since)), name, f"{folder}/bridge")
     return refresh_contact_bridge(tables, name, folder, since)
 
 
 def run_monthly_snapshot_tables(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     """Publish a table per month from database tables, publish one month again, and read all of them."""
-    name, folder = _new_place(spark, "snapshot")
+    name, folder = new_place(spark, "snapshot")
     register_tables(spark, path, f"{name}_hub_")
     tables = Tables(spark, catalog_prefix=f"{name}_hub_")
     published = publish_monthly_snapshots(tables, name, folder, months)
@@ -175,7 +175,7 @@ def run_monthly_snapshot_tables(spark: SparkSession, path: str, months: list[str
 
 def run_snapshot_from_saved_links(spark: SparkSession, path: str, month: str = EXAMPLE_MONTH) -> DataFrame:
     """Save all parties' resolved links once, and build a month's snapshot from them."""
-    name, folder = _new_place(spark, "links")
+    name, folder = new_place(spark, "links")
     tables = Tables(spark, path)
     save_branches(tables, name, folder)
     return monthly_snapshot(tables, month, branches=name)
@@ -183,7 +183,7 @@ def run_snapshot_from_saved_links(spark: SparkSession, path: str, month: str = E
 
 def run_link_lookup_in_sorted_copy(spark: SparkSession, path: str, party: str = EXAMPLE_PARTY) -> DataFrame:
     """Save household links sorted by party, and fetch one party's rows from there."""
-    name, folder = _new_place(spark, "sorted_links")
+    name, folder = new_place(spark, "sorted_links")
     save_sorted_links(Tables(spark, path), HOUSEHOLD, name, folder)
     return look_up_links(spark, name, party).select("rowid_object", HOUSEHOLD.party_col, HOUSEHOLD.target_col, HOUSEHOLD.time_col)
 

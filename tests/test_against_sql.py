@@ -11,9 +11,11 @@ import os
 
 import pytest
 
-from hublink.plans import asof, audit, bridges, contacts, graphs, quality, saved, sketches, timeline
+from hublink.plans import asof, audit, bridges, contacts, graphs, merging, quality, saved, sketches, timeline
 from hublink.streaming import jobs as streams
 
+from hublink.sources.tables import HUB_TABLES
+
 from oracle import assert_same_rows, duckdb_views
 
 CASES = [
@@ -93,6 +95,8 @@ CASES = [
     ("party_version_contacts", timeline.run_party_version_contacts, timeline.PARTY_VERSION_CONTACTS_SQL),
     ("contact_reach_over_time", timeline.run_contact_reach_over_time, timeline.CONTACT_REACH_OVER_TIME_SQL),
     ("policy_change_log", timeline.run_policy_change_log, timeline.POLICY_CHANGE_LOG_SQL),
+    ("customer_merge", merging.run_customer_merge, merging.CUSTOMER_MERGE_SQL),
+    ("contact_consolidation", merging.run_contact_consolidation, merging.CONTACT_CONSOLIDATION_SQL),
     ("streaming_latest_households", streams.run_streaming_latest_households,
      asof.LATEST_HOUSEHOLDS_AS_OF_SQL),
     ("streaming_link_dedup", streams.run_streaming_link_dedup, "SELECT DISTINCT * FROM prty_phone_contact"),
@@ -107,7 +111,7 @@ CASES = [
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def dataset(request, data_root):
     path = os.path.join(data_root, request.param)
-    return path, duckdb_views(path)
+    return path, duckdb_views(path, (*HUB_TABLES, "match_party", "match_contact", "match_review"))
 
 
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
