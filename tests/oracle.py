@@ -12,7 +12,10 @@ import duckdb
 from hublink.sources.tables import HUB_TABLES
 
 
-def duckdb_views(path: str, tables=HUB_TABLES) -> duckdb.DuckDBPyConnection:
+MATCH_TABLES = ("match_party", "match_contact", "match_review")
+
+
+def duckdb_views(path: str, tables=(*HUB_TABLES, *MATCH_TABLES)) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in tables:
         file = os.path.join(path, f"{name}.parquet")
