@@ -27,22 +27,25 @@ from hublink.operators.joins import DEFAULT_MAX_BROADCAST_KEYS
 from hublink.operators.recency import current_version, latest_distinct
 from hublink.operators.skew import DEFAULT_HOT_ROWS
 from hublink.plans.bridges import BRIDGE_COLUMNS, bridge_of_parties
-from hublink.sources.tables import DECLARED_DDL, Tables, declared_schema
+from hublink.sources.tables import DECLARED_DDL, Tables, declared_schema, table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read hub table ``name`` as a stream from the files of ``folder`` matching ``file_glob``.
+    """Read hub table ``name`` as a stream.
 
-    The declared schema is used, so no inference runs on the stream.  By
-    default the glob is ``<name>.parquet`` (one file per table in a shared
-    folder); a folder of part files uses ``*.parquet``.
+    By default the table is ``<folder>/<name>.parquet``, one file or a folder
+    of part files.  With ``file_glob`` it is the files of ``folder`` that match,
+    such as ``*.parquet``.  The declared schema is used, so no inference runs
+    on the stream.
     """
-    reader = (spark.readStream.schema(declared_schema(name))
-              .option("pathGlobFilter", file_glob or f"{name}.parquet"))
+    reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob is not None:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # Written as a pattern, since Spark streams a path without one only if it is a folder.
+    return reader.option("basePath", folder).parquet(table_path(folder, f"{{{name}}}"))
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hublink.plans import asof, bridges
-from hublink.sources.tables import Tables
+from hublink.sources.tables import Tables, declared_schema
 from hublink.streaming import jobs
 
 
@@ -139,7 +139,6 @@ def test_contact_bridge_stream_with_salted_hot_parties(spark, sf001, run_dirs):
 
 
 def test_latest_households_stream_hand_made(spark, run_dirs):
-    from hublink.sources.tables import declared_schema
     cutoff = "2013-01-01 00:00:00"
     schema = declared_schema("household_prty_rel")
     names = schema.fieldNames()
@@ -185,3 +184,27 @@ def test_state_survives_a_stop_while_the_marker_is_written(spark, scratch_dir):
     assert sorted(r.k for r in jobs.read_state_table(spark, table).collect()) == [0, 1]
     write(batches[2], 2)
     assert sorted(r.k for r in jobs.read_state_table(spark, table).collect()) == [0, 1, 2]
+
+
+def test_streams_read_tables_kept_as_folders_of_part_files(spark, scratch_dir):
+    # Made-up ids, numbers and times; each table lies in two part files.
+    known = {
+        "party": [{"rowid_object": p, "create_date": f"2010-0{p}-01 00:00:00"} for p in "1223"],
+        "household_prty_rel": [{"rowid_cdh_party": p, "rowid_cdh_household": "h", "last_update_date": t}
+                               for p, t in [("1", "2010-05-01 00:00:00"), ("2", "2011-06-01 00:00:00"), ("2", "2010-05-09 00:00:00")]],
+        "household": [{"rowid_object": "h"}] * 2,
+        "prty_phone_contact": [{"party_id": "1", "phone_contact_id": "c"}] * 3,
+        "phone_contact": [{"rowid_object": "c", "phone_area_cd": "202", "phone_num": "5550101"}],
+        "prty_email": [], "email": [],
+        "auto_policy_hist": [{"policy_num": "a", "updated_on": t} for t in ("2010-01-01", "2011-01-01")],
+    }
+    for name, rows in known.items():
+        schema = declared_schema(name)
+        full = [tuple(row.get(c) for c in schema.fieldNames()) for row in rows]
+        spark.createDataFrame(full, schema).repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
+    bridge = _rows(jobs.run_streaming_contact_bridge(spark, scratch_dir))
+    assert bridge == _rows(bridges.run_contact_bridge(spark, scratch_dir)) and bridge.total() == 2 * 3 + 2 * 4 + 1
+    assert jobs.run_streaming_link_dedup(spark, scratch_dir).count() == 1
+    assert _rows(jobs.run_streaming_latest_households(spark, scratch_dir)) == Counter(
+        {("h", "1", "2010-05-01 00:00:00"): 1, ("h", "2", "2011-06-01 00:00:00"): 1})
+    assert [r.updated_on for r in jobs.run_streaming_policy_current_state(spark, scratch_dir).collect()] == ["2011-01-01"]
