@@ -204,6 +204,7 @@ def test_streams_read_tables_kept_as_folders_of_part_files(spark, scratch_dir):
         spark.createDataFrame(full, schema).repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
     bridge = _rows(jobs.run_streaming_contact_bridge(spark, scratch_dir))
     assert bridge == _rows(bridges.run_contact_bridge(spark, scratch_dir)) and bridge.total() == 2 * 3 + 2 * 4 + 1
+    assert _rows(jobs.run_streaming_monthly_link_counts(spark, scratch_dir)) == Counter({("2010-05", 2): 1, ("2011-06", 1): 1})
     assert jobs.run_streaming_link_dedup(spark, scratch_dir).count() == 1
     assert _rows(jobs.run_streaming_latest_households(spark, scratch_dir)) == Counter(
         {("h", "1", "2010-05-01 00:00:00"): 1, ("h", "2", "2011-06-01 00:00:00"): 1})
