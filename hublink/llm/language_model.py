@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -41,14 +42,15 @@ WORD_ROWS = 1 << 14
 ROUNDS = 2
 RATE = 0.5
 BLOCK = 1 << 14
+TURNED = 256
 CHUNK_BYTES = 8 << 20
 # Not a word, as it is white space: the end of a text.
 END = b"\n"
 EMPTY = -30.0
 
 
-def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """All texts' tokens as places in a list of distinct ones, that list, and the tokens of each text.
+def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """All texts' tokens as places in an array of distinct ones, that array, and the tokens of each text.
 
     Words are cut at ASCII white space, A-Z in lower case, and every text ends in ``END``.
     """
@@ -59,7 +61,7 @@ def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, list[bytes], np.nd
         words += found
         words.append(END)
     coded = pa.array(words, pa.binary()).dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist(), sizes
+    return coded.indices.to_numpy(), coded.dictionary, sizes
 
 
 def ending_of(word: bytes) -> int:
@@ -76,9 +78,11 @@ class Model:
     class_weights: np.ndarray
     word_weights: np.ndarray
 
-    def contexts(self, distinct: list[bytes]) -> np.ndarray:
-        known = self.head.get
-        return np.array([i if (i := known(w)) is not None else HEAD_WORDS + ending_of(w) for w in distinct], dtype=np.int64)
+    def contexts(self, distinct: pa.Array) -> np.ndarray:
+        ranks = pc.fill_null(pc.index_in(distinct, pa.array(list(self.head), pa.binary())), -1).to_numpy().astype(np.int64)
+        coded = pc.binary_slice(distinct, -2).dictionary_encode()
+        endings = np.array([ending_of(e) for e in coded.dictionary.to_pylist()], dtype=np.int64)
+        return np.where(ranks < 0, HEAD_WORDS + endings[coded.indices.to_numpy()], ranks)
 
 
 def classes_of(contexts: np.ndarray) -> np.ndarray:
@@ -95,14 +99,21 @@ def features(contexts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([one, CONTEXTS + two, 2 * CONTEXTS + pair])
 
 
-def _softmax(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of each target, and all probabilities."""
-    logits = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    chances = np.exp(logits)
-    total = chances.sum(axis=1)
-    at = np.arange(len(target))
-    return logits[at, target] - np.log(total), chances / total[:, None]
+def _softmax(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Natural log probability of each target; and for each outcome a row of all tokens' chances, to be divided by the totals."""
+    by_token = weights.take(rows[0], axis=0)
+    by_token += weights.take(rows[1], axis=0)
+    by_token += weights.take(rows[2], axis=0)
+    by_token += bias
+    # Sums and maxima over few outcomes are much faster along the tokens.  Turning a part at a time stays in the cache.
+    logits = np.empty(by_token.shape[::-1], by_token.dtype)
+    for i in range(0, len(target), TURNED):
+        logits[:, i:i + TURNED] = by_token[i:i + TURNED].T
+    logits -= logits.max(axis=0)
+    own = logits[target, np.arange(len(target))]
+    chances = np.exp(logits, out=logits)
+    total = chances.sum(axis=0)
+    return own - np.log(total), chances, total
 
 
 def _word_rows(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -123,13 +134,14 @@ def context_scores(model: Model, contexts: np.ndarray, sizes: np.ndarray) -> np.
 
 def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, bias: np.ndarray, target: np.ndarray) -> None:
     """One gradient step; a feature moves by the mean error of its tokens, less if it has few."""
-    _, error = _softmax(weights, rows, bias, target)
-    error[np.arange(len(target)), target] -= 1
+    _, error, total = _softmax(weights, rows, bias, target)
+    error /= total
+    error[target, np.arange(len(target))] -= 1
     for feature in rows:
         used, where = np.unique(feature, return_inverse=True)
         counts = np.bincount(where, minlength=len(used))
-        total = np.stack([np.bincount(where, column, len(used)) for column in error.T], axis=1)
-        weights[used] -= RATE * total / (counts + 4)[:, None]
+        change = np.stack([np.bincount(where, outcome, len(used)) for outcome in error], axis=1)
+        weights[used] -= RATE * change / (counts + 4)[:, None]
         seen[used] += counts
 
 
@@ -207,12 +219,11 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
         for part in text_slices(batches, max_bytes=CHUNK_BYTES):
             indices, distinct, sizes = tokens_of(part["text"].cast(pa.binary()).to_pylist())
             train, chunk = (np.repeat(part[c].to_numpy(zero_copy_only=False), sizes) for c in ("_train", "_chunk"))
-            words = pa.array(distinct, pa.binary())
             for number in np.unique(chunk):
                 mine = chunk == number
                 asked = np.flatnonzero(np.bincount(indices[mine], minlength=len(distinct)))
                 n = np.bincount(indices[mine & train], minlength=len(distinct))[asked]
-                yield pa.RecordBatch.from_pydict({"word": words.take(pa.array(asked)), "_chunk": np.full(len(asked), number, np.int32), "n": n})
+                yield pa.RecordBatch.from_pydict({"word": distinct.take(pa.array(asked)), "_chunk": np.full(len(asked), number, np.int32), "n": n})
 
     asked = dealt.repartition(chunks, "_chunk").mapInArrow(count, "word binary, _chunk int, n long")
     counts = materialize(asked.withColumn("count", F.sum("n").over(Window.partitionBy("word"))), "word-counts")
@@ -239,11 +250,11 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        model, found = shared.value, dict(zip(answers["word"].to_pylist(), answers["count"].to_pylist(), strict=True))
+        model, words, counts = shared.value, answers["word"].combine_chunks(), answers["count"].to_numpy()
         results = []
         for part in text_slices(texts.select(["doc_id", "text"]).to_batches()):
             indices, distinct, sizes = tokens_of(part["text"].cast(pa.binary()).to_pylist())
-            known = np.array([found[w] for w in distinct], dtype=np.int64)
+            known = counts[pc.index_in(distinct, words).to_numpy()]
             contexts = model.contexts(distinct)
             base = np.log10(known + SMOOTHING)
             within = np.where(contexts < HEAD_WORDS, 0.0, base - tail_total[contexts % TAIL_CLASSES])

@@ -157,3 +157,21 @@ def test_license_notices_and_phrases(spark):
     assert [s.label for s in found[2].spans] == ["cc-by-nc"] and not found[2].phrases
     assert {s.label for s in found[3].spans} == {"bsd"}
     assert all(not found[i].phrases and not found[i].spans for i in range(4, 4 + len(ODD_TEXTS)))
+
+
+def test_context_scores_are_plain_softmaxes():
+    draw = np.random.default_rng(1)
+    lm, table = language_model, lambda *shape: draw.standard_normal(shape).astype(np.float32)
+    model = lm.Model({b"a": 0, b"b": 40}, table(lm.CLASSES), table(lm.HEAD_CLASSES, lm.MEMBERS), table(lm.CLASS_ROWS, lm.CLASSES), table(lm.WORD_ROWS, lm.MEMBERS))
+    contexts, sizes = draw.integers(0, lm.START, 700), np.array([1, 2, 697])
+    rows, classes = lm.features(contexts, sizes), lm.classes_of(contexts)
+
+    def chance(logits, target):
+        return float(logits[target] - np.log(np.exp(logits.astype(float)).sum()))
+
+    want = []
+    for i, (context, own) in enumerate(zip(contexts, classes, strict=True)):
+        want.append(chance(model.class_weights[rows[:, i]].sum(axis=0) + model.class_bias, own))
+        if context < lm.HEAD_WORDS:
+            want[-1] += chance(model.word_weights[lm._word_rows(rows[:, i], own)].sum(axis=0) + model.word_bias[own], context % lm.MEMBERS)
+    assert np.allclose(lm.context_scores(model, contexts, sizes), want, atol=1e-4)
