@@ -37,7 +37,9 @@ SEED = 42
 # Windows scored at once, and words whose inputs a worker keeps.
 BLOCK = 512
 MEMO_WORDS = 150_000
-# Words whose inputs are computed at once in training.
+# Text scored at once; its words and windows take many times its size.
+SLICE_BYTES = 1 << 20
+# Words whose inputs are computed at once.
 VOCABULARY_BLOCK = 20_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*_-"
 
@@ -170,7 +172,10 @@ class Network:
         new = list({w for words in split for w in words}.difference(self.memo))
         if new:
             self.memo.update(zip(new, range(len(self.memo) + 1, len(self.memo) + len(new) + 1), strict=True))
-            self.table = np.concatenate([self.table, self.gates(self.inputs(word_features(new)))], axis=1)
+            # A word has many n-grams, so a part of the words at a time keeps the worker small.  A word's last n-gram
+            # reaches into the next word, so each part ends in an empty one: scores don't depend on how words are dealt.
+            parts = [[*new[i:i + VOCABULARY_BLOCK - 1], ""] for i in range(0, len(new), VOCABULARY_BLOCK - 1)]
+            self.table = np.concatenate([self.table, *(self.gates(self.inputs(word_features(part)))[:, :-1] for part in parts)], axis=1)
         known, windows = self.memo.__getitem__, []
         for words in split:
             ids = np.fromiter(map(known, words), np.int64, len(words))
@@ -278,7 +283,7 @@ def append_scores(docs: DataFrame, network: Network, name: str) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not worker:
             worker.append(Network(shared.value))
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             yield part.append_column(name, pa.array(worker[0].score_texts(part["text"].to_pylist())))
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))

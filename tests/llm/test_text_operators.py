@@ -159,6 +159,16 @@ def test_license_notices_and_phrases(spark):
     assert all(not found[i].phrases and not found[i].spans for i in range(4, 4 + len(ODD_TEXTS)))
 
 
+def test_toxicity_scoring_computes_few_new_words_at_once(monkeypatch):
+    sizes, plain = [], toxicity.word_features
+    monkeypatch.setattr(toxicity, "word_features", lambda words: sizes.append(len(words)) or plain(words))
+    text = " ".join(f"word{i}" for i in range(50_000))
+    network = toxicity.Network.start()
+    whole = network.score_texts([text, "word7 word9"])
+    assert sum(sizes) >= 50_000 and max(sizes) <= toxicity.VOCABULARY_BLOCK
+    assert np.allclose(whole, [toxicity.Network(network.weights).score_texts([t])[0] for t in (text, "word7 word9")], atol=1e-5)
+
+
 def test_context_scores_are_plain_softmaxes():
     draw = np.random.default_rng(1)
     lm, table = language_model, lambda *shape: draw.standard_normal(shape).astype(np.float32)
