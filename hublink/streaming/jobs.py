@@ -272,9 +272,11 @@ def run_streaming_link_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_streaming_monthly_link_counts(spark: SparkSession, path: str) -> DataFrame:
-    root = _run_folder(spark, "monthly_link_counts")
+    root, schema = _run_folder(spark, "monthly_link_counts"), "month string, n_rows bigint"
+    # A stream that finds no file runs no batch, so the table is there, empty, from the start.
+    spark.createDataFrame([], schema).write.parquet(f"{root}/table")
     streaming_monthly_link_counts(spark, path, f"{root}/table", f"{root}/checkpoint")
-    return spark.read.schema("month string, n_rows bigint").parquet(f"{root}/table")
+    return spark.read.schema(schema).parquet(f"{root}/table")
 
 
 def run_streaming_contact_bridge(spark: SparkSession, path: str) -> DataFrame:

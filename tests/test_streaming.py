@@ -209,3 +209,9 @@ def test_streams_read_tables_kept_as_folders_of_part_files(spark, scratch_dir):
     assert _rows(jobs.run_streaming_latest_households(spark, scratch_dir)) == Counter(
         {("h", "1", "2010-05-01 00:00:00"): 1, ("h", "2", "2011-06-01 00:00:00"): 1})
     assert [r.updated_on for r in jobs.run_streaming_policy_current_state(spark, scratch_dir).collect()] == ["2011-01-01"]
+
+
+def test_monthly_link_counts_of_a_table_without_files(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/household_prty_rel.parquet")
+    counts = jobs.run_streaming_monthly_link_counts(spark, scratch_dir)
+    assert counts.columns == ["month", "n_rows"] and counts.collect() == []
