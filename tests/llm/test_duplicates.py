@@ -116,6 +116,24 @@ def test_repeated_rows_keep_a_passage_that_a_later_document_shares(spark):
         assert sorted((r.doc_id, shared in r.text, r.places) for r in left.collect()) == [(7, True, -1), (7, True, -1), (9, False, -1)]
 
 
+def test_repeats_shuffle_the_texts_once(spark, scratch_dir, capsys):
+    shared = prose(1, 60)
+    texts = [f"{prose(i, 30)} {shared} {prose(9 + i, 30)}" for i in range(4)]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    # Tables this small would be broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for left in (repeats.remove_repeats(docs, 200), repeats.rewrite_without_repeats(docs, 51, words=True)):
+            assert len(left.collect()) == 4
+            capsys.readouterr()
+            left.explain()
+            assert "ReusedExchange" in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def _vectors(spark, count=400):
     draw = np.random.default_rng(4)
     centres = draw.standard_normal((40, 16))
